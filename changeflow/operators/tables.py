@@ -201,3 +201,21 @@ def compact(records: DataFrame, key: list[str], order: list[str], keep_tombstone
     if not keep_tombstones and value is not None:
         out = out.where(F.col(value).isNotNull())
     return out
+
+
+def number_rows(df: DataFrame, order: list[str], name: str = "_row_number") -> DataFrame:
+    """Number rows from 1 in `order` without a window over the whole table.
+
+    Rows are range-partitioned and sorted on the order columns, each partition
+    counts its rows, the counts are summed over the small table of partitions, and
+    every row adds its partition's base to its place in the partition.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
+                           F.monotonically_increasing_id().alias("_mono"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    return tagged.join(F.broadcast(bases), "_part").select(
+        "*", (F.col("_base") + F.col("_mono") - F.col("_first") + 1).alias(name)
+    ).drop("_part", "_mono", "_first", "_base")

@@ -120,6 +120,27 @@ def _movie_candidates(history: DataFrame, actor: str) -> DataFrame:
     return flagged.where(F.col("_had_actor") == 1).drop("_had_actor")
 
 
+def positioned_rentals(rental_changes: DataFrame) -> DataFrame:
+    """Rental changes with a row and a source position, as the as-of join takes them."""
+    return rental_changes.where(
+        F.col("row").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull() & F.col("row_no").isNotNull()
+    ).select(
+        "partition", "offset", "file", "pos", "row_no", "row",
+        F.col("row.movie_id").alias("_movie_id"), F.col("row.customer_id").alias("_customer_id"),
+    )
+
+
+def as_of_rows(events: DataFrame, movie_history: DataFrame, customer_history: DataFrame,
+               actor: str = DEFAULT_ACTOR, keep_position: bool = False) -> DataFrame:
+    """As-of enrichment of positioned rental events against movie and customer version histories."""
+    movie_versions = _movie_candidates(movie_history, actor)
+    matched = joins.enrich_as_of(events, movie_versions, "_movie_id", "movie")
+    matched = matched.where(F.col("movie.main_actor") == actor)
+    matched = joins.enrich_as_of(matched, customer_history, "_customer_id", "customer")
+    extra = ["file", "pos", "row_no"] if keep_position else []
+    return decode.distinct_records(_output(matched, extra), OUTPUT_KEY)
+
+
 def enrich_as_of(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR, keep_position: bool = False) -> DataFrame:
     """Rental changes joined to the movie and customer versions in force at their position.
 
@@ -128,14 +149,8 @@ def enrich_as_of(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR, keep_position: bo
     applies to the chosen movie version. With `keep_position` the rental's
     position columns `file`, `pos`, `row_no` are kept for ordering the output.
     """
-    events = _rental_events(feeds).where(F.col("file").isNotNull() & F.col("pos").isNotNull()
-                                         & F.col("row_no").isNotNull())
-    movie_versions = _movie_candidates(feeds.history("movie"), actor)
-    matched = joins.enrich_as_of(events, movie_versions, "_movie_id", "movie")
-    matched = matched.where(F.col("movie.main_actor") == actor)
-    matched = joins.enrich_as_of(matched, feeds.history("customer"), "_customer_id", "customer")
-    extra = ["file", "pos", "row_no"] if keep_position else []
-    return decode.distinct_records(_output(matched, extra), OUTPUT_KEY)
+    events = positioned_rentals(feeds.changes("rental"))
+    return as_of_rows(events, feeds.history("movie"), feeds.history("customer"), actor, keep_position)
 
 
 def rental_outcomes(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
@@ -244,7 +259,12 @@ def publish_key(customer_id: Column) -> Column:
     return F.unhex(F.lpad(F.hex(low), 8, "0"))
 
 
+def enriched_json() -> Column:
+    """Compact JSON of an enriched row's rental, movie and customer, null fields written."""
+    return encode_json(F.struct("rental", "movie", "customer"))
+
+
 def encode_enriched(enriched: DataFrame) -> DataFrame:
     """Records ready to publish: 4-byte customer key and compact JSON value."""
-    value = encode_json(F.struct("rental", "movie", "customer"))
-    return enriched.select("partition", "offset", publish_key(F.col("customer_id")).alias("key"), value.alias("value"))
+    return enriched.select("partition", "offset", publish_key(F.col("customer_id")).alias("key"),
+                           enriched_json().alias("value"))
