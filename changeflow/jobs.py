@@ -20,7 +20,7 @@ from changeflow.operators import decode
 from changeflow.plans import notify, rentals, shop, topics
 from changeflow.plans.rentals import DEFAULT_ACTOR, ShopFeeds
 from changeflow.sinks import outputs
-from changeflow.sources.records import read_records, read_table_files, table_path
+from changeflow.sources.records import read_records, read_table_files
 from changeflow.streaming import jobs as streams
 
 SERVER = "shopdb"
@@ -292,10 +292,18 @@ def word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------------
 
+def _files(folder: str, names: list[str]) -> str:
+    """A glob naming the given tables of a folder, usable as a file stream source."""
+    return f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    schema = schema or read_table_files(spark, folder, name).schema
+    return spark.readStream.schema(schema).parquet(_files(folder, [name]))
+
+
 def _records_stream(spark: SparkSession, folder: str, tables: tuple[str, ...]) -> DataFrame:
-    names = ",".join(f"{t}_records" for t in tables)
-    pattern = f"{folder.rstrip('/')}/{{{names}}}.parquet" if len(tables) > 1 else table_path(folder, f"{tables[0]}_records")
-    return spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(pattern)
+    return spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(_files(folder, [f"{t}_records" for t in tables]))
 
 
 def _await(query) -> None:
@@ -332,8 +340,7 @@ def enrich_rentals_stream(spark: SparkSession, folder: str, actor: str = DEFAULT
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over the stream of text lines; the last count of each word."""
     work = streams.new_work_dir(spark, "word-counts")
-    lines = spark.readStream.schema(read_table_files(spark, folder, "text_lines").schema).parquet(
-        table_path(folder, "text_lines"))
+    lines = _table_stream(spark, folder, "text_lines")
     _await(streams.running_counts(lines, "value", work))
     return streams.read_latest_counts(spark, work)
 
@@ -341,8 +348,7 @@ def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
 def archive_chat_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Inbound chat updates archived once each; the archive read back."""
     work = streams.new_work_dir(spark, "chat-archive")
-    updates = spark.readStream.schema(read_table_files(spark, folder, "chat_updates").schema).parquet(
-        table_path(folder, "chat_updates"))
+    updates = _table_stream(spark, folder, "chat_updates")
     _await(streams.archive_updates(updates, f"{work}/archive", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/archive")
 
