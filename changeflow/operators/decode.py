@@ -55,7 +55,10 @@ def parse_values(records: DataFrame, table: str, value: str = "value") -> DataFr
     """Add `_w`, the value parsed against the wire schema of `table`, and `form`."""
     wire = schemas.wire_schema(table)
     w = F.from_json(F.col(value), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = records.withColumn("_w", w)
+    # The parse sits in a one-element explode: filters on decoded fields cannot be
+    # pushed below a generator, so they never copy the parse into the filter and
+    # each value is parsed exactly once.
+    out = records.select("*", F.explode(F.array(w)).alias("_w"))
     w = F.col("_w")
     raw = F.col(value)
     is_tombstone = raw.isNull() | (F.trim(raw) == "null")
