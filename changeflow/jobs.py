@@ -284,6 +284,20 @@ def tokenize_lines(spark: SparkSession, folder: str) -> DataFrame:
     return tokenize(read_table_files(spark, folder, "text_lines"), "value", keep=["line_id"])
 
 
+# Reference SQL (DuckDB) for the word count: Java-style split of lower-cased lines.
+WORD_COUNT_SQL = """
+WITH lines AS (
+  SELECT lower(value) AS l, regexp_replace(lower(value), '[^A-Za-z0-9_]+$', '') AS s
+  FROM text_lines WHERE value IS NOT NULL
+), toks AS (
+  SELECT CASE WHEN l = '' THEN [''] WHEN s = '' THEN []::VARCHAR[]
+              ELSE regexp_split_to_array(s, '[^A-Za-z0-9_]+') END AS words
+  FROM lines
+)
+SELECT word, count(*) AS count FROM (SELECT unnest(words) AS word FROM toks) GROUP BY word
+"""
+
+
 def word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word over all text lines."""
     lines = read_table_files(spark, folder, "text_lines").where(F.col("value").isNotNull())

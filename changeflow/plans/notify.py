@@ -18,6 +18,12 @@ from changeflow.sources.records import read_catalog
 DEFAULT_PREFIX = "Le saviez vous? "
 DEFAULT_CATALOG_FILE = "facts-fr.json"
 
+# Reference SQL (DuckDB) for the chat replies with the default text.
+REPLIES_SQL = """
+SELECT DISTINCT update_id, chat_id, message_id AS reply_to, 'Hello, it''s me: Valder Krossmann' AS text
+FROM chat_updates
+"""
+
 
 def fact_catalog(fact_files: DataFrame) -> DataFrame:
     """Elements of every catalogue file that is a valid JSON array."""
