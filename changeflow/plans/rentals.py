@@ -154,13 +154,14 @@ def enrich_as_of(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR, keep_position: bo
 
 
 def rental_outcomes(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Per distinct rental record: whether each enrichment mode emits it, and why not.
+    """Per rental record: whether each enrichment mode emits it, and why not.
 
     Each rental record is joined (left) to the current movie and customer and to
-    the versions in force at its position. Columns: partition, offset, rental_id,
+    the versions in force at its position. Repeated deliveries give equal rows;
+    callers remove them after filtering. Columns: partition, offset, rental_id,
     movie_id, customer_id, in_latest, in_as_of and the reason columns of both modes.
     """
-    events = decode.distinct_records(_rental_events(feeds), OUTPUT_KEY)
+    events = _rental_events(feeds)
     has_pos = F.col("file").isNotNull() & F.col("pos").isNotNull() & F.col("row_no").isNotNull()
     now = joins.enrich(events, feeds.current("movie"), "_movie_id", "movie_now", how="left")
     now = joins.enrich(now, feeds.current("customer"), "_customer_id", "customer_now", how="left")
@@ -201,7 +202,8 @@ def late_dimension_misses(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataF
     """Rental records that exactly one enrichment mode emits, with the reason."""
     outcomes = rental_outcomes(feeds, actor)
     latest_only = F.col("in_latest") & ~F.col("in_as_of")
-    return outcomes.where(F.col("in_latest") != F.col("in_as_of")).select(
+    differing = decode.distinct_records(outcomes.where(F.col("in_latest") != F.col("in_as_of")), OUTPUT_KEY)
+    return differing.select(
         "partition", "offset", "rental_id", "movie_id", "customer_id",
         F.when(latest_only, "latest_only").otherwise("as_of_only").alias("mode"),
         F.when(latest_only, F.col("movie_then_reason")).otherwise(F.col("movie_now_reason")).alias("movie_reason"),

@@ -62,7 +62,9 @@ def decode(rec, table):
     """None for malformed records; else a dict with row, position and ids."""
     v = rec["value"]
     out = {"partition": rec["partition"], "offset": rec["offset"], "topic": rec["topic"], "id": key_id(rec["key"]),
-           "row": None, "before": None, "file": None, "pos": None, "row_no": None, "envelope": False}
+           "timestamp": rec["timestamp"], "row": None, "before": None, "file": None, "pos": None, "row_no": None,
+           "envelope": False, "op": None, "ts_ms": None, "snapshot": None, "flat_delete": False, "form": "tombstone",
+           "version": None, "db": None, "table": None, "source_ms": None, "raw": None}
     if v is None or v.strip() == "null":
         pass
     else:
@@ -77,27 +79,46 @@ def decode(rec, table):
             env = obj["payload"]
             if env is None:
                 env = {}
+                out["form"] = "payload_null"
+            else:
+                out["form"] = "schema_envelope" if "schema" in obj else "envelope"
         elif any(k in obj for k in ("op", "source", "after", "before")):
             env = obj
+            out["form"] = "bare_envelope"
         if env is not None:
             out["envelope"] = bool(env)
+            out["raw"] = env
             out["row"] = typed(env.get("after"), table)
             out["before"] = typed(env.get("before"), table)
             src = env.get("source") or {}
             if env:
                 out["file"], out["pos"], out["row_no"] = src.get("file"), _int(src.get("pos")), _int(src.get("row"))
+                out["op"], out["ts_ms"] = env.get("op"), _int(env.get("ts_ms"))
+                snap = src.get("snapshot")
+                out["snapshot"] = snap is True or snap in ("true", "last")
+                out["version"], out["db"], out["table"] = src.get("version"), src.get("db"), src.get("table")
+                ms = _int(src.get("ts_ms"))
+                sec = _int(src.get("ts_sec"))
+                out["source_ms"] = ms if ms is not None else (sec * 1000 if sec is not None else None)
         else:
+            out["form"] = "flat"
+            out["raw"] = obj
             out["row"] = typed(obj, table)
+            out["flat_delete"] = obj.get("_eventType") == "DELETE"
     ids = [out["id"], (out["row"] or {}).get("id"), (out["before"] or {}).get("id")]
     out["entity"] = next((i for i in ids if i is not None), None)
     return out
 
 
+def raw(folder, table):
+    return pq.read_table(f"{folder}/{table}_records.parquet").to_pylist()
+
+
 def load(folder, table, topic="shopdb.inventory.{}"):
-    recs = pq.read_table(f"{folder}/{table}_records.parquet").to_pylist()
+    recs = raw(folder, table)
     seen = {}
     for r in recs:
-        if r["topic"] != topic.format(table):
+        if topic is not None and r["topic"] != topic.format(table):
             continue
         d = decode(r, table)
         if d is not None:
@@ -172,3 +193,11 @@ def enrich(folder, actor, mode):
             if m and c and m["main_actor"] == actor:
                 out[(r["partition"], r["offset"])] = (row["customer_id"], row["id"], m["id"], m["title"], c["id"])
     return out
+
+
+def event_type(c):
+    return "DELETE" if c["row"] is None or c["flat_delete"] else "UPSERT"
+
+
+def table_rows(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
