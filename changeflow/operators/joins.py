@@ -80,6 +80,22 @@ def enrich_as_of(events: DataFrame, history: DataFrame, on: str, name: str, how:
     )
 
 
+def enrich_from_db(events: DataFrame, spark, url: str, table: str, on: str, name: str,
+                   properties: dict[str, str] | None = None, key: str = "id", partition_by: str | None = None,
+                   num_partitions: int = 8) -> DataFrame:
+    """Left-join events to a database table read over JDBC; a missing row keeps the event.
+
+    The table is read once per call as a set (split across tasks by
+    `partition_by` when given) instead of one lookup per event; called from
+    `foreachBatch`, each batch sees the database as it is then.
+    """
+    from changeflow.sources.records import read_table
+
+    rows = read_table(spark, url, table, partition_by, num_partitions, properties)
+    return enrich(events, rows, on, name, how="left") if key == "id" else enrich(
+        events, rows.withColumnRenamed(key, "id"), on, name, how="left")
+
+
 def enrich_or_tombstone(events: DataFrame, table: DataFrame, on: str, name: str, key: str, event_row: str,
                         value_name: str = "value") -> DataFrame:
     """Left join that keeps misses; a DELETE event keeps its key and gets a null value."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import schemas
+from changeflow.functions.time import utc_day
 from changeflow.operators import decode, joins, tables
 from changeflow.plans.rentals import ShopFeeds
 
@@ -205,7 +206,7 @@ def display_labels(feeds: ShopFeeds) -> DataFrame:
     rentals = feeds.current("rental")
     with_movie = joins.enrich(rentals, feeds.current("movie"), "movie_id", "movie", how="left")
     full = joins.enrich(with_movie, feeds.current("customer"), "customer_id", "customer", how="left")
-    day = F.date_from_unix_date(F.floor(F.col("start_date") / F.lit(86_400_000)).cast("int"))
+    day = utc_day(F.col("start_date"))
     label = F.concat(F.lit("Rented on "), F.date_format(day, "dd-MMM-yyyy"), F.lit(" for "),
                      F.col("rental_duration").cast("string"), F.lit("days"))
     poster = F.concat(F.lit("/"), F.col("movie.title"), F.lit(".jpg"))
