@@ -41,15 +41,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -69,40 +60,54 @@ def _last_per_id(changes: DataFrame) -> DataFrame:
     return last.select("id", "_l.partition", "_l.offset", "_l.row")
 
 
-def stored_table_version(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/v={batch_id}"
-
-
 def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkpoint: str,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, compact_every: int = 10) -> StreamingQuery:
     """Keep a table current as its change records arrive on a stream.
 
-    The stored table keeps, per id, the last change with its partition and offset,
-    deletes included, so a delete stays in force and a change that arrives again
-    later with an older offset cannot bring an old row back. Batch `n` merges its
-    changes into version `n-1` and writes version `n`; a replay of batch `n`
-    rewrites version `n` from the same inputs. The merge is a union and a
-    `max_by` per id. `latest` in the folder names the last finished version.
+    Each batch writes only its own changes, reduced to the last change per id
+    with its partition and offset (deletes included), to `deltas/batch_id=<n>`.
+    Every `compact_every` batches the previous base and the deltas since are
+    folded into a new base `base/v=<n>`, so a batch costs the size of the batch
+    and the full table is rewritten only at compaction. Keeping deletes with
+    their offsets means a delete stays in force and a record delivered again
+    with an older offset cannot bring an old row back. Every write depends only
+    on the batch id and earlier batches, so a replayed batch rewrites the same
+    files. `latest` names the last finished batch and its base.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changes = decode.good_changes(decode.decode_changes(batch, table, topic)).where(
             F.col("entity_id").isNotNull())
-        incoming = _last_per_id(changes.select(*VERSION_COLUMNS))
-        previous = _read_or_none(spark, stored_table_version(path, batch_id - 1)) if batch_id > 0 else None
-        merged = incoming if previous is None else _last_per_id(
-            previous.withColumnRenamed("id", "entity_id").unionByName(
-                incoming.withColumnRenamed("id", "entity_id")))
-        merged.write.mode("overwrite").parquet(stored_table_version(path, batch_id))
-        spark.createDataFrame([(batch_id,)], "version BIGINT").write.mode("overwrite").json(f"{path}/latest")
+        _last_per_id(changes.select(*VERSION_COLUMNS)).write.mode("overwrite").parquet(
+            f"{path}/deltas/batch_id={batch_id}")
+        base = _base_before(batch_id + 1, compact_every)
+        if base == batch_id:
+            previous = _base_before(batch_id, compact_every)
+            folded = _last_per_id(_stored_changes(spark, path, previous, batch_id))
+            folded.write.mode("overwrite").parquet(f"{path}/base/v={batch_id}")
+        spark.createDataFrame([(batch_id, base)], "version BIGINT, base BIGINT").write.mode("overwrite").json(
+            f"{path}/latest")
 
     return _start(records, process, checkpoint, trigger, f"maintain_{table}")
 
 
+def _base_before(batch_id: int, every: int) -> int:
+    """The last compaction batch strictly before `batch_id` (-1 for none)."""
+    return ((batch_id // every) * every) - 1
+
+
+def _stored_changes(spark: SparkSession, path: str, base: int, upto: int) -> DataFrame:
+    deltas = spark.read.parquet(f"{path}/deltas").where(
+        (F.col("batch_id") > base) & (F.col("batch_id") <= upto)).drop("batch_id")
+    if base >= 0:
+        deltas = spark.read.parquet(f"{path}/base/v={base}").unionByName(deltas)
+    return deltas.withColumnRenamed("id", "entity_id")
+
+
 def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The current rows of a table kept by `maintain_table` (deletes left out)."""
-    version = spark.read.json(f"{path}/latest").first()["version"]
-    stored = spark.read.parquet(stored_table_version(path, version))
+    latest = spark.read.json(f"{path}/latest").first()
+    stored = _last_per_id(_stored_changes(spark, path, latest["base"], latest["version"]))
     return stored.where(F.col("row").isNotNull()).select("row.*").select(*schemas.columns(table))
 
 

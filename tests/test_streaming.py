@@ -1,5 +1,6 @@
 """Streams over landed record files equal their batch counterparts, across restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow import jobs, schemas
@@ -23,13 +24,14 @@ def _stream(spark, landing):
     return spark.readStream.schema(schemas.RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
 
 
-def test_kept_table_equals_fold_across_restart(spark, data_dir, work_dir):
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_kept_table_equals_fold_across_restart(spark, data_dir, work_dir, compact_every):
     source = f"{data_dir}/odd"
     landing = f"{work_dir}/landing"
     for before in (True, False):
         _land(spark, source, landing, ["movie"], before)
         q = streams.maintain_table(_stream(spark, landing), "movie", "shopdb.inventory.movie",
-                                   f"{work_dir}/table", f"{work_dir}/ckpt")
+                                   f"{work_dir}/table", f"{work_dir}/ckpt", compact_every=compact_every)
         q.awaitTermination()
     kept = {r["id"]: r.asDict() for r in streams.read_kept_table(spark, f"{work_dir}/table", "movie").collect()}
     folded = {r["id"]: r.asDict() for r in jobs.fold_latest_table(spark, source, "movie").collect()}
