@@ -121,22 +121,41 @@ def version_history(changes: DataFrame, table: str) -> DataFrame:
     Input: decoded changes with a source position. Records of one id at the same
     position (repeats, retries) make one version, the one with the highest offset.
     The next version's position bounds the interval; the last version is open.
+
+    A row changed very often must not land in one task, so the next position is
+    found in two steps: within each (id, log file) by a window, and across files
+    from the small table of each (id, file)'s first position. The main branch
+    has one shuffle on (id, file); the small branch reads the positions again.
     """
     positioned = changes.where(
         F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
         & F.col("row_no").isNotNull()
+    ).select(F.col("entity_id").alias("id"), "file", "pos", "row_no", "partition", "offset", "row")
+    by_file = positioned.repartition("id", "file")
+    per_position = by_file.groupBy("id", "file", "pos", "row_no").agg(
+        F.max_by(F.col("row"), F.struct("partition", "offset")).alias("row"))
+    in_file = Window.partitionBy("id", "file").orderBy("pos", "row_no")
+    versions = per_position.select(
+        "id", "file", "pos", "row_no", "row",
+        F.lead("pos").over(in_file).alias("_next_pos"),
+        F.lead("row_no").over(in_file).alias("_next_row_no"),
+    )
+    firsts = per_position.groupBy("id", "file").agg(F.min(F.struct("pos", "row_no")).alias("_first"))
+    across = Window.partitionBy("id").orderBy("file")
+    following = firsts.select(
+        "id", "file",
+        F.lead("file").over(across).alias("_next_file"),
+        F.lead("_first").over(across).alias("_next_first"),
     )
-    per_position = positioned.groupBy(
-        F.col("entity_id").alias("id"), "file", "pos", "row_no"
-    ).agg(F.max_by(F.col("row"), F.struct("partition", "offset")).alias("row"))
-    w = Window.partitionBy("id").orderBy("file", "pos", "row_no")
-    return per_position.select(
+    joined = versions.join(following, ["id", "file"], "left")
+    same_file = F.col("_next_pos").isNotNull()
+    return joined.select(
         "id", "file", "pos", "row_no",
         F.col("row").isNull().alias("is_delete"),
         "row",
-        F.lead("file").over(w).alias("next_file"),
-        F.lead("pos").over(w).alias("next_pos"),
-        F.lead("row_no").over(w).alias("next_row_no"),
+        F.when(same_file, F.col("file")).otherwise(F.col("_next_file")).alias("next_file"),
+        F.when(same_file, F.col("_next_pos")).otherwise(F.col("_next_first.pos")).alias("next_pos"),
+        F.when(same_file, F.col("_next_row_no")).otherwise(F.col("_next_first.row_no")).alias("next_row_no"),
     )
 
 

@@ -109,15 +109,11 @@ def enrich_latest(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
 def _movie_candidates(history: DataFrame, actor: str) -> DataFrame:
     """Version history of the movies that had `actor` in some version.
 
-    The flag is a window over the id, the same partitioning as the history's own
-    window, so it adds no shuffle; it keeps the as-of join's dimension side to the
-    movies that can match.
+    The ids are a small distinct set, semi-joined to the history, so the as-of
+    join's dimension side holds only the movies that can match.
     """
-    from pyspark.sql import Window
-
-    had_actor = F.max((F.col("row.main_actor") == actor).cast("int")).over(Window.partitionBy("id"))
-    flagged = history.withColumn("_had_actor", F.coalesce(had_actor, F.lit(0)))
-    return flagged.where(F.col("_had_actor") == 1).drop("_had_actor")
+    ids = history.where(F.col("row.main_actor") == actor).select(F.col("id").alias("_cand")).distinct()
+    return history.join(ids, history["id"] == ids["_cand"], "left_semi")
 
 
 def positioned_rentals(rental_changes: DataFrame) -> DataFrame:
