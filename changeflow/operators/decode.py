@@ -219,3 +219,27 @@ def split_rejects(
         good_records = checked.select(*schemas.RECORD_COLUMNS)
     good = distinct_records(decode_changes(good_records, table).select(*DECODED_COLUMNS))
     return good, bad
+
+
+_ID_SCHEMA = (
+    "payload STRUCT<before: STRUCT<id: STRING>, after: STRUCT<id: STRING>>, "
+    "before STRUCT<id: STRING>, after STRUCT<id: STRING>, id STRING"
+)
+
+
+def row_ids(records: DataFrame, value: str = "value", key: str = "key") -> Column:
+    """The largest row id a record names: its key's id and the ids of its row images.
+
+    The value is parsed against a schema of id fields only, so nothing else of the
+    record is built; malformed values add nothing.
+    """
+    ids = F.from_json(F.col(value), _ID_SCHEMA)
+    candidates = [
+        key_id(F.col(key)),
+        F.trim(ids["payload"]["after"]["id"]).try_cast("bigint"),
+        F.trim(ids["payload"]["before"]["id"]).try_cast("bigint"),
+        F.trim(ids["after"]["id"]).try_cast("bigint"),
+        F.trim(ids["before"]["id"]).try_cast("bigint"),
+        F.trim(ids["id"]).try_cast("bigint"),
+    ]
+    return F.greatest(*candidates)

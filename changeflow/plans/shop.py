@@ -271,10 +271,8 @@ def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7
         F.when(accepted & (F.col("channel") == "web"), F.lit(web_duration)).otherwise(F.col("rental_duration"))
         .cast("int").alias("rental_duration"),
     )
-    changes = feeds.records("rental")
-    rental_changes = decode.decode_changes(changes, "rental")
-    top = rental_changes.select(F.greatest(F.col("entity_id"), F.col("row.id"), F.col("before.id")).alias("i")) \
-        .agg(F.max("i")).first()[0]
+    records = feeds.records("rental")
+    top = records.select(decode.row_ids(records).alias("i")).agg(F.max("i")).first()[0]
     base = int(top or 0)
     numbered = tables.number_rows(decided.where(F.col("status") == "accepted"), ["request_id"])
     with_ids = numbered.select("request_id", (F.lit(base) + F.col("_row_number")).alias("rental_id"))
