@@ -115,17 +115,22 @@ def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAULT_ACTOR,
                    server: str = "shopdb", database: str = "inventory",
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
     """Run the as-of actor enrichment over one stream of all three topics.
 
-    Each batch appends its movie and customer versions (changes with a source
-    position) to `versions/<table>/batch_id=<n>`, then joins its rental changes to
-    the versions of batches up to and including its own, restricted to the ids
-    its rentals name, and writes the rows to `output/batch_id=<n>`. Rows already
-    written are never revisited, and a replayed batch overwrites its own folders.
+    Each batch stores its movie and customer versions (changes with a source
+    position) under `versions/<table>/batch_id=<n>`, split into `buckets` folders
+    by a hash of the id. It then joins its rental changes to the versions of
+    batches up to and including its own, reading only the id buckets its rentals
+    name (a set of at most `buckets` numbers), and writes the rows to
+    `output/batch_id=<n>`. Rows already written are never revisited, and a
+    replayed batch overwrites its own folders.
     """
     topic = {t: decode.topic_name(server, database, t) for t in ("rental", "movie", "customer")}
 
+    def bucket_of(col):
+        return F.pmod(F.xxhash64(col), F.lit(buckets))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
@@ -135,24 +140,40 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                 positioned = changes.where(
                     F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
                     & F.col("row_no").isNotNull())
-                positioned.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(
-                    f"{work_dir}/versions/{table}/batch_id={batch_id}")
+                (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
+                 .write.mode("overwrite").partitionBy("bucket")
+                 .parquet(f"{work_dir}/versions/{table}/batch_id={batch_id}"))
             rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"]))
-            events = rentals.positioned_rentals(rental_changes)
+            events = rentals.positioned_rentals(rental_changes).persist()
             histories = {}
             for table, key in (("movie", "_movie_id"), ("customer", "_customer_id")):
-                stored = spark.read.parquet(f"{work_dir}/versions/{table}").where(F.col("batch_id") <= batch_id)
-                wanted = events.select(F.col(key).alias("entity_id")).where(F.col("entity_id").isNotNull())
-                stored = stored.join(wanted.distinct(), "entity_id", "left_semi")
+                wanted = events.select(F.col(key).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
+                needed = [r[0] for r in wanted.select(bucket_of(F.col("entity_id"))).distinct().collect()]
+                stored = spark.read.schema(_version_schema(table)).parquet(f"{work_dir}/versions/{table}").where(
+                    (F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed)).drop("bucket")
+                stored = stored.join(wanted, "entity_id", "left_semi")
                 histories[table] = tables.version_history(stored, table)
             rows = rentals.as_of_rows(events, histories["movie"], histories["customer"], actor)
             rows.write.mode("overwrite").parquet(f"{work_dir}/output/batch_id={batch_id}")
+            events.unpersist()
         finally:
             batch.unpersist()
 
     return _start(records, process, f"{work_dir}/checkpoint", trigger, "enrichment")
 
 
+def _version_schema(table: str):
+    from pyspark.sql import types as T
+
+    return T.StructType([
+        T.StructField("entity_id", T.LongType()), T.StructField("file", T.StringType()),
+        T.StructField("pos", T.LongType()), T.StructField("row_no", T.IntegerType()),
+        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+        T.StructField("row", schemas.row_type(table)),
+        T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+    ])
+
+
 def read_enrichment_output(spark: SparkSession, work_dir: str) -> DataFrame:
     """All rows written by `run_enrichment` so far."""
     return spark.read.parquet(f"{work_dir}/output").drop("batch_id")
