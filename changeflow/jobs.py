@@ -402,11 +402,9 @@ def fan_out_enriched_stream(spark: SparkSession, folder: str, actor: str = DEFAU
 
     def contact_consumer(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("partition", "offset", "customer", "rental",
-                            F.lit(batch_id).cast("string").alias("file"), F.lit(0).cast("bigint").alias("pos"),
+                            F.lit(f"{batch_id:020d}").alias("file"), F.lit(0).cast("bigint").alias("pos"),
                             F.lit(0).cast("int").alias("row_no"))
-        previous = (spark.read.parquet(f"{work}/contacts/v={batch_id - 1}") if batch_id > 0 else None)
-        merged = outputs.upsert_by_key(previous, notify.contacts(rows), "email")
-        merged.write.mode("overwrite").parquet(f"{work}/contacts/v={batch_id}")
+        notify.contacts(rows).write.mode("overwrite").parquet(f"{work}/contacts/batch_id={batch_id}")
 
     def notification_consumer(batch: DataFrame, batch_id: int) -> None:
         outputs.archive(notify.outbox(batch, facts), f"{work}/outbox", batch_id=batch_id)
@@ -414,11 +412,11 @@ def fan_out_enriched_stream(spark: SparkSession, folder: str, actor: str = DEFAU
     consumers = {"archive": archive_consumer, "contacts": contact_consumer, "notifications": notification_consumer}
     for q in streams.fan_out(spark, f"{work}/output", output.schema, consumers, f"{work}/consumers"):
         _await(q)
-    contacts = spark.read.parquet(f"{work}/contacts")
-    latest = contacts.agg(F.max("v")).first()[0]
+    contact_deltas = spark.read.parquet(f"{work}/contacts")
+    contacts = contact_deltas.groupBy("email").agg(F.max_by(F.struct("customer_id", "last_rental_id"), "batch_id"))
     held = {
         "archive": spark.read.parquet(f"{work}/archive"),
-        "contacts": contacts.where(F.col("v") == latest),
+        "contacts": contacts,
         "outbox": spark.read.parquet(f"{work}/outbox"),
     }
     counts = None

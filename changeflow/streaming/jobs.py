@@ -141,6 +141,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                     F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
                     & F.col("row_no").isNotNull())
                 (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
+                 .repartition("bucket")
                  .write.mode("overwrite").partitionBy("bucket")
                  .parquet(f"{work_dir}/versions/{table}/batch_id={batch_id}"))
             rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"]))
