@@ -165,26 +165,23 @@ def flat_version_history(history: DataFrame, table: str) -> DataFrame:
     return history.select("id", "file", "pos", "row_no", "is_delete", *data, "next_file", "next_pos", "next_row_no")
 
 
-def rekey_table(changes: DataFrame, new_key: str, latest: DataFrame | None = None,
+def rekey_table(changes: DataFrame, new_key: str, keep_deleted: bool = False,
                 order: Column | None = None) -> DataFrame:
     """Regroup a table by a field of its rows: per new key, the row changed last.
 
-    With `latest` (the current table, one row per id) only rows still current count,
-    each at its last change; without it every non-null row counts, so rows of
-    deleted ids remain.
+    `order` ranks changes (default: timestamp, partition, offset). Without
+    `keep_deleted` only rows still current count, each at its id's last change
+    in log order; with it every non-null row counts, so rows of deleted ids
+    remain. Both steps are `max_by` aggregates, combined map-side.
     """
     order = order if order is not None else F.struct("timestamp", "partition", "offset")
-    live = changes.where(F.col("row").isNotNull())
-    if latest is not None:
-        last_change = live.groupBy("entity_id").agg(F.max_by(F.struct(order.alias("o"), F.col("row")), order).alias("lc"))
-        current_ids = latest.select(F.col("id").alias("entity_id"), F.struct(*[F.col(c) for c in latest.columns]).alias("cur"))
-        live = (
-            last_change.join(current_ids, "entity_id")
-            .select(F.col("lc.o").alias("_o"), F.col("cur").alias("row"))
-        )
+    if keep_deleted:
+        ranked = changes.where(F.col("row").isNotNull()).select(order.alias("_o"), "row")
     else:
-        live = live.select(order.alias("_o"), "row")
-    keyed = live.where(F.col("row")[new_key].isNotNull())
+        last = changes.where(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(
+            F.max_by(F.struct(order.alias("o"), F.col("row")), _log_order()).alias("_l"))
+        ranked = last.where(F.col("_l.row").isNotNull()).select(F.col("_l.o").alias("_o"), F.col("_l.row").alias("row"))
+    keyed = ranked.where(F.col("row")[new_key].isNotNull())
     return keyed.groupBy(F.col("row")[new_key].alias(new_key)).agg(F.max_by("row", "_o").alias("row"))
 
 

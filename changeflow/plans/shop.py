@@ -61,18 +61,8 @@ def rekey_rentals(feeds: ShopFeeds, new_key: str = "customer_id", keep_deleted:
     Changes are ordered by (timestamp, partition, offset). Without `keep_deleted`
     only current rentals count, each at its last change.
     """
-    changes = feeds.changes("rental")
-    order = F.struct("timestamp", "partition", "offset")
-    live = changes.where(F.col("row").isNotNull())
-    if keep_deleted:
-        ranked = live.select(order.alias("_o"), "row")
-    else:
-        last = changes.where(F.col("entity_id").isNotNull()).groupBy("entity_id").agg(
-            F.max_by(F.struct(order.alias("o"), F.col("row")), F.struct("partition", "offset")).alias("_l"))
-        ranked = last.where(F.col("_l.row").isNotNull()).select(F.col("_l.o").alias("_o"), F.col("_l.row").alias("row"))
-    keyed = ranked.where(F.col("row")[new_key].isNotNull())
-    out = keyed.groupBy(F.col("row")[new_key].alias(new_key)).agg(F.max_by("row", "_o").alias("rental"))
-    return out
+    out = tables.rekey_table(feeds.changes("rental"), new_key, keep_deleted)
+    return out.withColumnRenamed("row", "rental")
 
 
 def version_history(feeds: ShopFeeds, table: str = "movie") -> DataFrame:
