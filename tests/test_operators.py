@@ -1,6 +1,5 @@
 import random
 
-
 from changeflow.operators import tables
 from changeflow.sources.records import number_lines
 

@@ -67,3 +67,25 @@ def test_running_counts_equal_batch(spark, data_dir, work_dir):
     assert running == batch
     total = tokenize(lines.where(F.col("value").isNotNull()), "value").count()
     assert sum(batch.values()) == total
+
+
+def test_replayed_batch_overwrites_its_output(spark, data_dir, work_dir):
+    import os
+
+    source = f"{data_dir}/sf0.001"
+    landing = f"{work_dir}/landing"
+    _land(spark, source, landing, ["rental", "movie", "customer"], True)
+    streams.run_enrichment(_stream(spark, landing), work_dir, ACTOR).awaitTermination()
+    commits = f"{work_dir}/checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # Forget that the last batch finished, as after a crash between its writes and its commit.
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    _land(spark, source, landing, ["rental", "movie", "customer"], False)
+    streams.run_enrichment(_stream(spark, landing), work_dir, ACTOR).awaitTermination()
+    streamed = streams.read_enrichment_output(spark, work_dir)
+    batch = jobs.enrich_rentals_as_of(spark, source, ACTOR)
+    cols = ["partition", "offset", "customer_id", "rental", "movie", "customer"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
