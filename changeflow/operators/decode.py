@@ -23,7 +23,7 @@ from changeflow.functions.json import key_id
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Value forms, as reported by `value_form`.
+# Value forms, as `parse_values` reports them in `form`.
 FORMS = ("schema_envelope", "envelope", "bare_envelope", "flat", "tombstone", "payload_null", "malformed")
 
 _PAYLOAD_NULL = r'"payload"\s*:\s*null'

@@ -67,8 +67,8 @@ def archive(df: DataFrame, path: str, fmt: str = "parquet", batch_id: int | None
 def upsert_by_key(stored: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
     """Rows of `updates` replace stored rows with the same key; other stored rows stay.
 
-    The merge is a full outer join on the key, so running it again with the same
-    updates gives the same table.
+    Stored rows whose key is updated are removed with an anti-join and the updates
+    are added, so running it again with the same updates gives the same table.
     """
     if stored is None:
         return updates
