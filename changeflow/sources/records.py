@@ -21,9 +21,26 @@ def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_records(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Captured topic records of one table, stored as `<table>_records` in `folder`."""
-    return read_table_files(spark, folder, f"{table}_records").select(*schemas.RECORD_COLUMNS)
+def read_records(spark: SparkSession, folder: str, table: str, spread: bool = True) -> DataFrame:
+    """Captured topic records of one table, stored as `<table>_records` in `folder`.
+
+    Decoding JSON is the costly step of every job, and it runs in the scan's
+    tasks. A small table stored in few row groups gives fewer scan tasks than
+    there are cores; with `spread` such an input is spread round-robin over all
+    cores first. Large inputs give many splits and are never reshuffled.
+    """
+    records = read_table_files(spark, folder, f"{table}_records").select(*schemas.RECORD_COLUMNS)
+    if spread:
+        records = spread_small_input(records)
+    return records
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over all cores when its scan yields fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def select_from(records: DataFrame, topics: list[str], start: str | dict[tuple[str, int], int] = "earliest") -> DataFrame:
