@@ -57,6 +57,33 @@ def apply_changes(table: DataFrame, changes: DataFrame, table_name: str, key: st
     )
 
 
+def merge_into_table(changes: DataFrame, target: str, table_name: str, key: str = "entity_id",
+                     order: Column | None = None) -> None:
+    """Merge changes into a catalog table in place: the last change per key inserts,
+    replaces or deletes its row.
+
+    This needs a catalog table that supports row-level changes (for example Delta
+    Lake or Apache Iceberg). Only the changed keys are written, and running the
+    same changes again leaves the table as it was.
+    """
+    order = order if order is not None else _log_order()
+    cols = schemas.columns(table_name)
+    last = (
+        changes.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("_k"))
+        .agg(F.max_by(F.col("row"), order).alias("_new"))
+        .select("_k", (F.col("_new").isNull()).alias("_deleted"),
+                *[F.col("_new")[c].alias(c) for c in cols])
+    )
+    condition = F.expr(f"{target}.id = _k")
+    assignments = {c: F.col(c) for c in cols}
+    (last.mergeInto(target, condition)
+     .whenMatched(F.col("_deleted")).delete()
+     .whenMatched().update(assignments)
+     .whenNotMatched(~F.col("_deleted")).insert(assignments)
+     .merge())
+
+
 def row_struct(df: DataFrame, table: str) -> Column:
     return F.struct(*[F.col(c) for c in schemas.columns(table)])
 
