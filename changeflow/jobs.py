@@ -346,9 +346,8 @@ def _maintain(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def enrich_rentals_stream(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
     """The as-of enrichment run as a stream over the three topics; its final output."""
-    work = streams.new_work_dir(spark, "enrichment")
-    _await(streams.run_enrichment(_records_stream(spark, folder, CAPTURED), work, actor, SERVER, DATABASE))
-    return streams.read_enrichment_output(spark, work)
+    _, output = _enriched_stream_output(spark, folder, actor)
+    return output
 
 
 def word_count_running(spark: SparkSession, folder: str) -> DataFrame:
