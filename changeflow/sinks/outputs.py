@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def count_bytes(count_col) -> "F.Column":
+def count_bytes(count_col: Column) -> Column:
     """A 64-bit count as 8 big-endian bytes."""
     return F.unhex(F.lpad(F.hex(count_col.cast("bigint")), 16, "0"))
 

@@ -80,3 +80,13 @@ def test_rejects_and_strict(spark):
     assert {(r["offset"], r["reason"]) for r in bad.collect()} == {(1, "malformed"), (2, "unknown_field"),
                                                                    (4, "unknown_field")}
     assert {r["offset"] for r in good.collect()} == {0, 3}
+
+
+def test_rejects_can_fail_the_job(spark):
+    import pytest
+
+    # made-up truncated value, as a producer cut off mid-write would leave it
+    rows = [(key(1), envelope(MOVIE), 0, 0), (key(2), '{"payload":{"after":', 0, 1)]
+    good, _ = decode.split_rejects(records(spark, rows), "movie", on_error="fail")
+    with pytest.raises(Exception, match="rejected change record"):
+        good.collect()
