@@ -218,6 +218,18 @@ def archive_stream(stream: DataFrame, path: str, checkpoint: str, fmt: str = "pa
     return writer.start()
 
 
+def tap_stream(stream: DataFrame, checkpoint: str, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Show passing records on the console, at most `rows` per batch, counting all of them.
+
+    The count of each batch is an observed metric, reported in the query's
+    progress (`lastProgress["observedMetrics"]["tap"]["records"]`).
+    """
+    observed = stream.observe("tap", F.count(F.lit(1)).alias("records"))
+    writer = (observed.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
+    return writer.start()
+
+
 def archive_updates(updates: DataFrame, path: str, checkpoint: str, key: str = "update_id",
                     trigger: dict | None = None) -> StreamingQuery:
     """Archive inbound chat updates once per update id, however often each is delivered.

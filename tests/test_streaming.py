@@ -89,3 +89,29 @@ def test_replayed_batch_overwrites_its_output(spark, data_dir, work_dir):
     cols = ["partition", "offset", "customer_id", "rental", "movie", "customer"]
     assert streamed.count() == batch.count()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+
+
+def test_chat_archive_keeps_each_update_once(spark, data_dir, work_dir):
+    source = f"{data_dir}/odd"
+    updates = read_table_files(spark, source, "chat_updates")
+    landing = f"{work_dir}/updates"
+    updates.write.parquet(f"{landing}/a")
+    schema = updates.schema
+    for part in ("a", "b"):
+        if part == "b":
+            # deliver every update again, as a retrying feed would
+            updates.write.parquet(f"{landing}/b")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        streams.archive_updates(stream, f"{work_dir}/archive", f"{work_dir}/ckpt").awaitTermination()
+    archived = spark.read.parquet(f"{work_dir}/archive")
+    assert archived.count() == updates.select("update_id").distinct().count()
+    assert archived.exceptAll(updates.dropDuplicates(["update_id"])).count() == 0
+
+
+def test_tap_stream_counts_records(spark, data_dir, work_dir):
+    source = f"{data_dir}/sf0.001"
+    stream = spark.readStream.schema(schemas.RECORD_SCHEMA).parquet(f"{source}/{{rental_records}}.parquet")
+    q = streams.tap_stream(stream, f"{work_dir}/ckpt", rows=2)
+    q.awaitTermination()
+    counted = sum(p["observedMetrics"]["tap"]["records"] for p in q.recentProgress if p.get("observedMetrics"))
+    assert counted == read_records(spark, source, "rental").count()
