@@ -84,3 +84,24 @@ def test_modes_differ_on_late_padded_and_deleted_dimensions(spark):
         (11, "latest_only", "missing_then", None),
         (12, "as_of_only", "deleted_now", None),
     }
+
+
+def test_two_matches_for_one_customer(spark, work_dir):
+    from changeflow.plans import notify
+    from changeflow.plans.rentals import compact_enriched
+
+    movies = [(1, movie(1, ACTOR), None, "c", 10)]
+    customers = [(7, customer(7), None, "c", 10)]
+    rentals = [(20, rental(20, 7, 1), None, "c", 30), (21, rental(21, 7, 1), None, "c", 40)]
+    f = feeds(spark, movies, customers, rentals)
+    enriched = enrich_as_of(f, ACTOR, keep_position=True)
+    assert sorted(r["rental"]["id"] for r in enriched.collect()) == [20, 21]
+    compacted = compact_enriched(enriched).collect()
+    assert [(r["customer_id"], r["rental"]["id"]) for r in compacted] == [(7, 21)]
+    contacts = notify.contacts(enriched).collect()
+    assert [(r["email"], r["last_rental_id"]) for r in contacts] == [("h7@example.com", 21)]
+    # made-up catalogue file for the message texts
+    facts = spark.createDataFrame([("facts-fr.json", '[{"id":"1","fact":"un"},{"id":"2","fact":"deux"}]')],
+                                  "file_name string, body string")
+    box = notify.outbox(enriched, facts, chat_id=3).collect()
+    assert len(box) == 2 and len({r["message_id"] for r in box}) == 2
