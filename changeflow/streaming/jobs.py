@@ -24,6 +24,7 @@ from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
 from changeflow.plans import rentals
 from changeflow.sinks.outputs import count_bytes
+from changeflow.sources.records import spread_small_input
 
 VERSION_COLUMNS = ["entity_id", "file", "pos", "row_no", "partition", "offset", "row"]
 
@@ -115,7 +116,7 @@ def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAULT_ACTOR,
                    server: str = "shopdb", database: str = "inventory",
-                   trigger: dict | None = None, buckets: int = 64) -> StreamingQuery:
+                   trigger: dict | None = None, buckets: int = 16, spread: bool = True) -> StreamingQuery:
     """Run the as-of actor enrichment over one stream of all three topics.
 
     Each batch stores its movie and customer versions (changes with a source
@@ -124,7 +125,9 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     batches up to and including its own, reading only the id buckets its rentals
     name (a set of at most `buckets` numbers), and writes the rows to
     `output/batch_id=<n>`. Rows already written are never revisited, and a
-    replayed batch overwrites its own folders.
+    replayed batch overwrites its own folders. With `spread`, a batch read in
+    fewer partitions than there are cores is spread over all cores before its
+    records are decoded.
     """
     topic = {t: decode.topic_name(server, database, t) for t in ("rental", "movie", "customer")}
 
@@ -133,7 +136,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = (spread_small_input(batch) if spread else batch).persist()
         try:
             for table in ("movie", "customer"):
                 changes = decode.good_changes(decode.decode_changes(batch, table, topic[table]))
