@@ -21,7 +21,7 @@ def read_table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_records(spark: SparkSession, folder: str, table: str, spread: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
     """Captured topic records of one table, stored as `<table>_records` in `folder`.
 
     Decoding JSON is the costly step of every job, and it runs in the scan's
