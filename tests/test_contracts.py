@@ -361,3 +361,14 @@ def test_catalog_and_facts(spark, data_dir, folder):
         for p in picks:
             index = int(hashlib.md5(f"7:{p['identity']}".encode()).hexdigest()[:8], 16) % size
             assert p["index"] == index and p["fact_id"] == catalog[index][0]
+
+
+def test_page_descending_puts_nulls_last(spark, data_dir):
+    path = _path(data_dir, "odd")
+    cm = current(load(path, "movie"))
+    ordered = sorted(cm.values(), key=lambda m: (m["year"] is None, -(m["year"] or 0), m["id"]))
+    size = 9
+    for number in (0, 2):
+        got = _rows(jobs.page_sorted_rows(spark, path, sort=[("year", False)], number=number, size=size))
+        got_ids = [r["id"] for r in sorted(got, key=lambda r: r["rank"])]
+        assert got_ids == [m["id"] for m in ordered[number * size:(number + 1) * size]]
