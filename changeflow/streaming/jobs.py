@@ -62,7 +62,7 @@ def _last_per_id(changes: DataFrame) -> DataFrame:
 
 
 def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkpoint: str,
-                   trigger: dict | None = None, compact_every: int = 10) -> StreamingQuery:
+                   trigger: dict | None = None, compact_every: int = 10, spread: bool = True) -> StreamingQuery:
     """Keep a table current as its change records arrive on a stream.
 
     Each batch writes only its own changes, reduced to the last change per id
@@ -73,10 +73,14 @@ def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkp
     their offsets means a delete stays in force and a record delivered again
     with an older offset cannot bring an old row back. Every write depends only
     on the batch id and earlier batches, so a replayed batch rewrites the same
-    files. `latest` names the last finished batch and its base.
+    files. `latest` names the last finished batch and its base. With `spread`,
+    a batch read in fewer partitions than there are cores is spread over all
+    cores before decoding.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if spread:
+            batch = spread_small_input(batch)
         changes = decode.good_changes(decode.decode_changes(batch, table, topic)).where(
             F.col("entity_id").isNotNull())
         _last_per_id(changes.select(*VERSION_COLUMNS)).write.mode("overwrite").parquet(
