@@ -3,7 +3,9 @@
 The two halves of every vector are quantised separately, so K centroids per half
 give K x K cells. A query visits the cells in the order of its summed distance to
 their centroid pairs, taken from a heap, until they hold enough vectors, and these
-are ranked by their exact distance. Equal vectors share one entry.
+are ranked by their exact distance. The last cell's distance is all that a query has
+to carry: blocks of queries meet blocks of the index, and each pair of blocks ranks
+the entries within reach and returns only its nearest. Equal vectors share one entry.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.tables import stored
 
-CENTROIDS = 32
+CENTROIDS = 128
+#: Queries and index entries that one comparison holds in memory.
+QUERY_BLOCK, INDEX_BLOCK = 2_000, 20_000
 
 
 def fit_halves(sample: np.ndarray, centroids: int = CENTROIDS, rounds: int = 15) -> list[np.ndarray]:
@@ -56,14 +60,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, candidates: int = 4000,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, candidate_share: float = 0.4,
                        sample_size: int = 20_000) -> DataFrame:
     """For every query row its nearest other rows found: `query_id, rank, vec_id, score`.
 
     `score` is the Euclidean distance of the original vectors in double precision; ties go to
     the smaller vec_id. Centroids are fitted on up to `sample_size` vectors picked by hash; all
-    vectors are indexed, and a query ranks at least `candidates` distinct ones, or all there
-    are. Null and zero vectors, vectors with null or non-finite components and vectors whose
+    vectors are indexed, and a query ranks the nearest cells' entries until they are
+    `candidate_share` of all, or 1000. Vectors in clear clusters need a far smaller share than
+    evenly spread ones for the same recall. Null and zero vectors, vectors with null or non-finite components and vectors whose
     length is not the table's usual one take no part. Rows without a vec_id are left out; rows
     that repeat a vec_id with the same vector count once.
     """
@@ -92,31 +97,52 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
 
     index = stored(entries.mapInArrow(place, f"embedding {item_type}, ids array<{id_type}>, cell int"), "multi-index")
     held = dict(index.groupBy("cell").count().toPandas().itertuples(index=False))
+    entry_count = sum(held.values())
+    least = max(1000, candidate_share * entry_count)
 
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column("wanted"))
-            ways = zip(square_distances(x[:, :half], books[0]), square_distances(x[:, half:], books[1]))
-            rows, cells = [], []
-            for row, (first, second) in enumerate(ways):
+            limits = []
+            for x in _matrix(batch.column("wanted")):
+                (first,), (second,) = (square_distances(x[None, part], book) for part, book in zip((slice(half), slice(half, None)), books))
                 found = 0
                 for a, b in visiting_order(first, second):
-                    if size := held.get(a * width + b, 0):
-                        rows.append(row)
-                        cells.append(a * width + b)
-                        found += size
-                    if found >= candidates:
+                    found += held.get(a * width + b, 0)
+                    if found >= least:
                         break
-            yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows, pa.int64())).columns, pa.array(cells, pa.int32())],
-                                             names=["first_id", "wanted", "cell"])
+                limits.append(first[a] + second[b])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limits, pa.float64())], names=[*batch.schema.names, "limit"])
+
+    def rank_blocks(found: pa.Table, asked: pa.Table) -> pa.Table:
+        x, cells = _matrix(found.column("embedding").combine_chunks()), found.column("cell").to_numpy()
+        ids, rows, picks, scores = found.column("ids"), [], [], []
+        smallest = np.array([i[0].as_py() for i in ids])
+        wanted = _matrix(asked.column("wanted").combine_chunks()) if len(found) else []
+        for row, (q, limit) in enumerate(zip(wanted, asked.column("limit").to_numpy())):
+            (first,), (second,) = (square_distances(q[None, part], book) for part, book in zip((slice(half), slice(half, None)), books))
+            near = np.flatnonzero(first[cells // width] + second[cells % width] <= limit + 1e-9)
+            score = np.sqrt(((x[near] - q) ** 2).sum(axis=1))
+            best = np.lexsort((smallest[near], score))[:neighbours + 1]
+            rows += [row] * len(best)
+            picks.append(near[best])
+            scores.append(score[best])
+        taken = pa.array(np.concatenate(picks) if picks else [], pa.int64())
+        return pa.table({"first_id": asked.column("first_id").take(pa.array(rows, pa.int64())), "ids": ids.take(taken),
+                         "score": pa.array(np.concatenate(scores) if scores else [], pa.float64())})
 
     queries = (valid.filter("_query").select(F.col("vec_id").alias("query_id"), "embedding")
                .join(entries, "embedding").select("query_id", F.col("ids")[0].alias("first_id"), "embedding"))
     wanted = queries.select("first_id", F.col("embedding").alias("wanted")).dropDuplicates(["first_id"])
-    distance = F.sqrt(F.aggregate(
-        F.zip_with("wanted", "embedding", lambda a, b: a.cast("double") - b.cast("double")), F.lit(0.0), lambda s, d: s + d * d))
-    ranked = (wanted.mapInArrow(visit, f"first_id {id_type}, wanted {item_type}, cell int").join(index, "cell")
-              .select("first_id", "ids", distance.alias("score")))
+    asked = stored(wanted.mapInArrow(reach, f"first_id {id_type}, wanted {item_type}, limit double"), "queries")
+    index_blocks, query_blocks = -(-entry_count // INDEX_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1
+
+    def dealt(rows: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>"))).groupBy("i", "q"))
+
+    ranked = (dealt(index, "embedding", "i", index_blocks, "q", query_blocks)
+              .cogroup(dealt(asked, "first_id", "q", query_blocks, "i", index_blocks))
+              .applyInArrow(rank_blocks, f"first_id {id_type}, ids array<{id_type}>, score double"))
     nearest = Window.partitionBy("first_id").orderBy("score", F.col("ids")[0])
     ranked = ranked.withColumn("_n", F.row_number().over(nearest)).filter(F.col("_n") <= neighbours + 1)
     answers = (queries.select("query_id", "first_id").join(ranked, "first_id")

@@ -10,6 +10,8 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ ROUNDS = 8
 
 #: What may be personal; each match is then validated by its kind.
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "key": r"\b(?=[0-9a-f]*[0-9])[0-9a-f]{32,}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
@@ -25,30 +27,38 @@ KINDS = {
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Any of them. Words without a digit or sign inside are passed over at their first letter.
+ANY = (r"(?<![A-Za-z0-9])(?=[(+]?[A-Za-z]*+(?:[0-9_%+@-]|\.\w))(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")")
 
 #: Digits and letters that an e-mail name may hold, in the order they are permuted.
 ALPHANUMERIC = "0123456789abcdefghijklmnopqrstuvwxyz"
 #: Days in 400 years of the Gregorian calendar, as the product of the two radices that number them.
 DATE_RADICES = (189, 773)
 FIRST_DAY = "1700-01-01"
+DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy")
+
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
-def permute(digits: Column, radices: Column, key: str, kind: str) -> Column:
+
+def permute(digits: Column, radices: Column, key: str, kind: Column) -> Column:
     """Keyed permutation of an array of digits, each below the radix at its place.
 
     Rounds alternate between the even and the odd places: one half is shifted, modulo
     its radices, by numbers derived from the key and the other half.
     """
-    def shifted(state: Column, turn: Column) -> Column:
+    def shifted(state: Column, turn: Column, sizes: Column) -> Column:
         other = F.concat_ws(",", F.transform(F.filter(state, lambda _, i: i % 2 != turn % 2), lambda x: x.cast("string")))
-        secret = F.sha2(F.concat(F.lit(f"{key}\0{kind}\0"), turn.cast("string"), F.lit("\0"), F.size(state).cast("string"), F.lit("\0"), other), 256)
-        return F.transform(F.array(secret), lambda s: F.transform(state, lambda x, i: F.when(
+        secret = F.sha2(F.concat_ws("/", F.lit(key), kind, turn.cast("string"), F.size(state).cast("string"), other), 256)
+        return once(secret, lambda s: F.transform(state, lambda x, i: F.when(
             i % 2 == turn % 2,
-            F.pmod(x + F.conv(F.substr(s, (i / 2).cast("int") % 8 * 8 + 1, F.lit(8)), 16, 10).cast("bigint"), F.get(radices, i)))
-            .otherwise(x)))[0]
+            F.pmod(x + F.conv(F.substr(s, (i / 2).cast("int") % 8 * 8 + 1, F.lit(8)), 16, 10).cast("bigint"), F.get(sizes, i)))
+            .otherwise(x)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), digits, shifted)
+    return once(F.struct(digits.alias("d"), radices.alias("r")), lambda v: F.aggregate(
+        F.sequence(F.lit(0), F.lit(ROUNDS - 1)), v["d"], lambda state, turn: shifted(state, turn, v["r"])))
 
 
 def _digits(text: Column) -> Column:
@@ -57,8 +67,8 @@ def _digits(text: Column) -> Column:
 
 def _refill(text: Column, pattern: str, values: Column) -> Column:
     """`text` with its characters that match `pattern` replaced, in order, by `values`."""
-    parts = F.split(text, pattern)
-    return F.concat_ws("", F.transform(parts, lambda p, i: F.concat(p, F.coalesce(F.get(values, i), F.lit("")))))
+    return once(values, lambda new: F.concat_ws("", F.transform(
+        F.split(text, pattern), lambda p, i: F.concat(p, F.coalesce(F.get(new, i), F.lit(""))))))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -68,66 +78,91 @@ def luhn_sum(digits: Column) -> Column:
                        F.lit(0).cast("bigint"), lambda a, d: a + d)
 
 
-def _even(size: Column, radix: int) -> Column:
-    return F.array_repeat(F.lit(radix).cast("bigint"), size)
+def _bigints(*values: int) -> Column:
+    return F.array(*[F.lit(v).cast("bigint") for v in values])
+
+
+def _strings(digits: Column) -> Column:
+    return F.transform(digits, lambda d: d.cast("string"))
+
+
+def _signs(pattern: str) -> Callable[[Column], Column]:
+    """Digits of the letters and digits that match `pattern`, by their place in `ALPHANUMERIC`."""
+    return lambda v: F.transform(F.regexp_extract_all(v, F.lit(f"({pattern})"), F.lit(1)),
+                                 lambda c: (F.instr(F.lit(ALPHANUMERIC), c) - 1).cast("bigint"))
+
+
+def _letters(new: Column) -> Column:
+    return F.transform(new, lambda d: F.substr(F.lit(ALPHANUMERIC), d.cast("int") + 1, F.lit(1)))
+
+
+def _with_check_digit(body: Column) -> Column:
+    return F.concat(body, F.array(F.pmod(-luhn_sum(F.concat(body, _bigints(0))), F.lit(10))))
+
+
+def _country(v: Column) -> Column:
+    return F.regexp_extract(v, r"^\+\d{1,3}(?=[ .(-])", 0)
+
+
+def _after(v: Column, start: Column) -> Column:
+    return F.substr(v, F.length(start) + 1)
+
+
+def _day(v: Column) -> Column:
+    """Days since `FIRST_DAY` of a valid date in one of the three formats."""
+    parsed = F.coalesce(*[F.try_to_timestamp(v, F.lit(form)) for form in DATE_FORMATS]).cast("date")
+    return F.datediff(parsed, F.lit(FIRST_DAY).cast("date")).cast("bigint")
+
+
+def _date_like(v: Column, new: Column) -> Column:
+    date = F.date_add(F.lit(FIRST_DAY).cast("date"), (new[1] * DATE_RADICES[0] + new[0]).cast("int"))
+    return F.coalesce(*[F.when(F.try_to_timestamp(v, F.lit(form)).isNotNull(), F.date_format(date, form)) for form in DATE_FORMATS])
+
+
+def _social(v: Column) -> Column:
+    """Area, group and serial number, each counted from 0 over its valid values."""
+    area, group, serial = (F.substr(v, F.lit(a), F.lit(n)).cast("bigint") for a, n in ((1, 3), (5, 2), (8, 4)))
+    valid = (area > 0) & (area != 666) & (area < 900) & (group > 0) & (serial > 0)
+    return F.when(valid, F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1))
+
+
+#: By kind: the digits of a valid value (null for others), their radices (one for all, or one each)
+#: and the text made from the value and its permuted digits.
+FORMS: dict[str, tuple[Callable[[Column], Column], int | tuple[int, ...], Callable[[Column, Column], Column]]] = {
+    "email": (lambda v: _signs("[0-9a-z]")(F.lower(F.substring_index(v, "@", 1))), 36, lambda v, new: F.concat(
+        _refill(F.lower(F.substring_index(v, "@", 1)), "[0-9a-z]", _letters(new)), _after(v, F.substring_index(v, "@", 1)))),
+    "key": (_signs("[0-9a-f]"), 16, lambda v, new: _refill(v, "[0-9a-f]", _letters(new))),
+    "address": (lambda v: once(F.transform(F.split(v, r"\."), lambda x: x.cast("bigint")), lambda d: F.when(F.array_max(d) < 256, d)),
+                256, lambda v, new: F.concat_ws(".", _strings(new))),
+    "date": (lambda v: once(_day(v), lambda d: F.when(
+        (d >= 0) & (d < DATE_RADICES[0] * DATE_RADICES[1]), F.array(d % DATE_RADICES[0], F.floor(d / DATE_RADICES[0])))), DATE_RADICES, _date_like),
+    "phone": (lambda v: _digits(_after(v, _country(v))), 10,
+              lambda v, new: F.concat(_country(v), _refill(_after(v, _country(v)), r"\d", _strings(new)))),
+    "social": (_social, (898, 99, 9999), lambda v, new: F.format_string(
+        "%03d-%02d-%04d", new[0] + F.when(new[0] > 664, 2).otherwise(1), new[1] + 1, new[2] + 1)),
+    "card": (lambda v: once(_digits(v), lambda d: F.when(luhn_sum(d) % 10 == 0, F.slice(d, 1, F.size(d) - 1))), 10,
+             lambda v, new: _refill(v, r"\d", _strings(_with_check_digit(new)))),
+}
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; the value itself when it fails its kind's validation."""
-    def strings(digits: Column) -> Column:
-        return F.transform(digits, lambda d: d.cast("string"))
-
-    def card(v: Column) -> Column:
-        digits = _digits(v)
-        body = permute(F.slice(digits, 1, F.size(digits) - 1), _even(F.size(digits) - 1, 10), key, "card")
-        check = F.pmod(-luhn_sum(F.concat(body, F.array(F.lit(0).cast("bigint")))), F.lit(10)).cast("bigint")
-        return F.when(luhn_sum(digits) % 10 == 0, _refill(v, r"\d", strings(F.concat(body, F.array(check))))).otherwise(v)
-
-    def phone(v: Column) -> Column:
-        country = F.regexp_extract(v, r"^\+\d{1,3}(?=[ .(-])", 0)
-        rest = F.substr(v, F.length(country) + 1)
-        digits = _digits(rest)
-        return F.concat(country, _refill(rest, r"\d", strings(permute(digits, _even(F.size(digits), 10), key, "phone"))))
-
-    def address(v: Column) -> Column:
-        octets = F.transform(F.split(v, r"\."), lambda x: x.cast("bigint"))
-        return F.when(F.array_max(octets) < 256, F.concat_ws(".", strings(permute(octets, _even(F.lit(4), 256), key, "address")))).otherwise(v)
-
-    def social(v: Column) -> Column:
-        area, group, serial = (F.substr(v, F.lit(a), F.lit(n)).cast("bigint") for a, n in ((1, 3), (5, 2), (8, 4)))
-        valid = (area > 0) & (area != 666) & (area < 900) & (group > 0) & (serial > 0)
-        digits = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
-        radices = F.array(*[F.lit(r).cast("bigint") for r in (898, 99, 9999)])
-        new = F.transform(F.array(permute(digits, radices, key, "social")), lambda d: F.format_string(
-            "%03d-%02d-%04d", d[0] + F.when(d[0] > 664, 2).otherwise(1), d[1] + 1, d[2] + 1))[0]
-        return F.when(valid, new).otherwise(v)
-
-    def date(v: Column) -> Column:
-        def moved(shape: str) -> Column:
-            first = F.lit(FIRST_DAY).cast("date")
-            number = F.datediff(F.try_to_timestamp(v, F.lit(shape)).cast("date"), first).cast("bigint")
-            low, high = DATE_RADICES
-            new = permute(F.array(number % low, F.floor(number / low)), F.array(F.lit(low).cast("bigint"), F.lit(high).cast("bigint")),
-                          key, "date")
-            new = F.transform(F.array(new), lambda d: F.date_add(first, (d[1] * low + d[0]).cast("int")))[0]
-            return F.when((number >= 0) & (number < low * high), F.date_format(new, shape))
-
-        return F.coalesce(F.when(v.contains("-"), moved("yyyy-MM-dd")).when(v.contains("/"), moved("dd/MM/yyyy"))
-                          .otherwise(moved("dd.MM.yyyy")), v)
-
-    def letters(v: Column, pattern: str, radix: int, kind: str) -> Column:
-        signs = F.regexp_extract_all(v, F.lit(f"({pattern})"), F.lit(1))
-        digits = F.transform(signs, lambda c: (F.instr(F.lit(ALPHANUMERIC), c) - 1).cast("bigint"))
-        new = permute(digits, _even(F.size(digits), radix), key, kind)
-        return _refill(v, pattern, F.transform(new, lambda d: F.substr(F.lit(ALPHANUMERIC), d.cast("int") + 1, F.lit(1))))
-
-    def email(v: Column) -> Column:
-        name = F.substring_index(v, "@", 1)
-        return F.concat(letters(F.lower(name), "[0-9a-z]", 36, "email"), F.substr(v, F.length(name) + 1))
-
-    made = {"email": email(value), "key": letters(value, "[0-9a-f]", 16, "key"), "address": address(value), "date": date(value),
-            "phone": phone(value), "social": social(value), "card": card(value)}
-    return F.coalesce(*[F.when(value.rlike(f"^(?:{pattern})$"), made[kind]) for kind, pattern in KINDS.items()], value)
+    def by_kind(kind: Column, of: Callable[[str], Column]) -> Column:
+        return F.coalesce(*[F.when(kind == name, of(name)) for name in FORMS])
+
+    def radices(name: str, size: Column) -> Column:
+        each = FORMS[name][1]
+        return _bigints(*each) if isinstance(each, tuple) else F.array_repeat(F.lit(each).cast("bigint"), size)
+
+    kind = F.coalesce(*[F.when(value.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in KINDS.items()])
+
+    def replaced(v: Column) -> Column:
+        new = permute(v["digits"], by_kind(v["kind"], lambda name: radices(name, F.size(v["digits"]))), key, v["kind"])
+        return F.when(v["digits"].isNull(), v["value"]).otherwise(
+            once(new, lambda digits: by_kind(v["kind"], lambda name: FORMS[name][2](v["value"], digits))))
+
+    return once(kind, lambda k: once(F.struct(
+        value.alias("value"), k.alias("kind"), by_kind(k, lambda name: FORMS[name][0](value)).alias("digits")), replaced))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -137,14 +172,14 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     security numbers and payment cards (Luhn-checked). Text around them stays as it is; null
     and empty texts give 0. A column named `replaced_values` is replaced.
     """
+    names = [c for c in documents.columns if c != "replaced_values"]
     text = F.col("text")
-    found = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))
-    new = F.transform("_found", lambda v: pseudonym(v, key))
-    rest = F.split(text, ANY)
-    put = F.concat_ws("", F.transform(rest, lambda part, i: F.concat(part, F.coalesce(F.get("_new", i), F.lit("")))))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
-    marked = (documents.withColumn("_found", F.when(text.rlike(ANY), found))
-              .withColumn("_new", F.when(F.col("_found").isNotNull(), new)))
-    return (marked.withColumn("text", F.when(F.col("_new").isNull(), text).otherwise(put))
-            .withColumn("replaced_values", F.when(F.col("_new").isNull(), 0).otherwise(changed))
-            .drop("_found", "_new"))
+    new = once(F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)), lambda found: F.transform(
+        found, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new"))))
+    filled = once(new, lambda values: F.struct(
+        F.concat_ws("", F.transform(F.split(text, ANY), lambda part, i: F.concat(part, F.coalesce(F.get(values, i)["new"], F.lit(""))))).alias("text"),
+        F.size(F.filter(values, lambda v: v["old"] != v["new"])).alias("count")))
+    result = F.when(text.rlike(ANY), filled).otherwise(F.struct(text.alias("text"), F.lit(0).alias("count")))
+    marked = documents.select(*[c for c in names if c != "text"], result.alias("_result"))
+    return marked.select(*[F.col("_result.text").alias("text") if c == "text" else F.col(c) for c in names],
+                         F.col("_result.count").alias("replaced_values"))
