@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -67,7 +68,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         changed = np.zeros(batch.num_rows - 1, bool)
         for key in keys:
             column = batch.column(key)
-            changed |= np.asarray(pa.compute.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False), bool)
+            changed |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
         starts = [0, *(np.flatnonzero(changed) + 1)]
         same = held and all(held[-1].column(k)[-1] == batch.column(k)[0] for k in keys)
         if held and not same:

@@ -12,7 +12,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ class Encoder:
 
     A byte-level tokenizer always starts a token at a single space, so such pieces
     can be encoded apart. Texts with wider white space, and tokenizers of other
-    kinds, are encoded in one go. Control tokens spelt out in a text stay ordinary text.
+    kinds, are encoded whole. Control tokens spelt out in a text stay ordinary text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -41,24 +41,42 @@ class Encoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and not parts.get("normalizer"))
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
+        newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.newline = newline[0] if len(newline) == 1 else None
+        self.by_piece = self.by_piece and self.newline is not None
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces that follow a space, all plain ones encoded in one call, a line each."""
+        plain = [p for p in pieces if p and "\n" not in p and not p[0].isspace() and not p[-1].isspace()]
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + "\n ".join(plain) + "\n"], add_special_tokens=False)[0].ids, np.int32)
+            stops = np.flatnonzero(ids == self.newline)
+            raw = ids.tobytes()
+            self.pieces.update(zip(plain, (raw[a:b] for a, b in zip([0, *(4 * stops[:-1] + 4).tolist()], (4 * stops).tolist()))))
+        for piece in pieces.difference(plain):
+            self.pieces[piece] = self._whole(" " + piece)
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers in the machine's byte order."""
+        if not self.by_piece:
+            return [self._whole(t) for t in texts]
+        split = [None if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
+        known = self.pieces
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        self._learn({piece for parts in split if parts for piece in parts[1:] if piece not in known})
+        return [b"".join([self._whole(parts[0]), *map(known.__getitem__, parts[1:])]) if parts else self._whole(text)
+                for text, parts in zip(texts, split)]
 
-    def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_piece or _WIDE_SPACE.search(text):
-            return np.array(self._whole(text), np.int32)
-        first, *rest = text.split(" ")
-        known = self.pieces
-        new = [p for p in set(rest) if p not in known]
-        if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(rest))
-            for piece, ids in zip(new, self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)):
-                known[piece] = ids.ids
-        return np.fromiter(chain(self._whole(first), chain.from_iterable(map(known.__getitem__, rest))), np.int32)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder of this Python worker, kept from task to task."""
+    return Encoder(definition)
 
 
 def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, files: int | None = None,
@@ -75,15 +93,15 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(tokenizer_json), 0
+        encoder, start, end = _encoder(tokenizer_json), 0, np.int32(end_id).tobytes()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [np.append(encoder.encode(t.as_py()), np.int32(end_id)) for t in part.column("text")]
-                sizes = np.array([len(x) for x in ids], np.int64)
+                ids = [x + end for x in encoder.encode_all(part.column("text").to_pylist())]
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("file"), pa.array(start + bounds[:-1]), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(ids)))],
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))],
                     names=["doc_id", "file", "start_in_file", "n_tokens", "ids"])
                 start += int(bounds[-1])
 
