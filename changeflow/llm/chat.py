@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,9 @@ def fingerprint(kind: StructType) -> str:
     return hashlib.sha256(shape(kind).encode()).hexdigest()
 
 
-BY_FINGERPRINT = {fingerprint(StructType.fromDDL(x.fields)): x for x in LAYOUTS}
+@cache
+def layouts_by_fingerprint() -> dict[str, Layout]:
+    return {fingerprint(StructType.fromDDL(x.fields)): x for x in LAYOUTS}
 
 
 def layout_of(schema: StructType) -> Layout:
@@ -97,7 +100,7 @@ def layout_of(schema: StructType) -> Layout:
     that are all there, the first of equals.
     """
     used = {f.name for x in LAYOUTS for f in StructType.fromDDL(x.fields)}
-    exact = BY_FINGERPRINT.get(fingerprint(StructType([f for f in schema if f.name in used])))
+    exact = layouts_by_fingerprint().get(fingerprint(StructType([f for f in schema if f.name in used])))
     if exact:
         return exact
     there = {shape(StructType([f])) for f in schema}
@@ -129,7 +132,7 @@ def turns_of_json(record: Column) -> Column:
     paths = F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r"(: )?\b(?!ARRAY<|OBJECT<)[A-Z]+(\(\d+,\d+\))?(?=[,>])", "")
     found = F.sha2(paths, 256)
     return F.coalesce(*[
-        F.when(found == mark, F.transform(F.array(F.from_json(record, x.fields)), x.turns)[0]) for mark, x in BY_FINGERPRINT.items()])
+        F.when(found == mark, F.transform(F.array(F.from_json(record, x.fields)), x.turns)[0]) for mark, x in layouts_by_fingerprint().items()])
 
 
 def escape(text: Column) -> Column:

@@ -75,7 +75,7 @@ class LanguageModels:
         if not len(missing):
             return result
         if order == 1:
-            result[missing] = self.unseen
+            result[missing] = self.unseen + self.backoff[0][0]
             return result
         tail = np.lib.stride_tricks.sliding_window_view(codes, order)[missing]
         lower = np.concatenate([self._single(row_codes) for row_codes in np.array_split(tail[:, 1:], len(tail) // SLICE + 1)])
