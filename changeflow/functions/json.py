@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BARE_NUMBER = r'^"?-?[0-9]+"?$'
+_BARE_NUMBER = r'^(-?[0-9]+|"-?[0-9]+")$'
 _KEY_SCHEMA = "payload STRUCT<id: STRING>, id STRING"
 
 
@@ -20,7 +20,7 @@ def key_id(key: Column) -> Column:
     object, otherwise its plain `id`. Anything that is not a whole number, a
     null key and malformed text give null. White space around the text is ignored.
     """
-    text = F.trim(key)
+    text = F.regexp_replace(key, r"^\s+|\s+$", "")
     bare = F.when(text.rlike(_BARE_NUMBER), F.regexp_replace(text, '"', "").try_cast("bigint"))
     parsed = F.from_json(F.when(text.startswith("{"), text), _KEY_SCHEMA)
     return F.coalesce(

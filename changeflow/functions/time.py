@@ -2,7 +2,8 @@
 
 Whole numbers, quoted or not, are epoch values in the given unit; other text is
 read as ISO-8601 (a date, or a date and time; the session time zone applies
-when no offset is given). All are built-in expressions.
+when no offset is given). A time without a date, other text and numbers beyond the
+range of a timestamp give null. All are built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ _EPOCH = {
     "micros": F.timestamp_micros,
 }
 
+#: Largest epoch numbers that a timestamp can hold, in whole years before its limit.
+_LARGEST = {"seconds": 9_000_000_000_000, "millis": 9_000_000_000_000_000, "micros": 9_000_000_000_000_000_000}
+
 
 def to_timestamp(value: Column, unit: str = "millis") -> Column:
     """A timestamp from an epoch number (as number or text) or ISO-8601 text."""
     text = F.trim(value.cast("string"))
     whole = text.rlike(r"^-?[0-9]+$")
-    return F.when(whole, _EPOCH[unit](text.try_cast("bigint"))).otherwise(F.try_to_timestamp(text))
+    number = text.try_cast("bigint")
+    fits = F.when(number.between(-_LARGEST[unit], _LARGEST[unit]), number)
+    return F.when(whole, _EPOCH[unit](fits)).when(text.rlike(r"^[0-9]{4}-"), F.try_to_timestamp(text))
 
 
 def to_epoch(ts: Column, unit: str = "millis") -> Column:

@@ -374,8 +374,8 @@ def _enriched_stream_output(spark: SparkSession, folder: str, actor: str) -> tup
 
 def archive_enriched_rentals(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
     """Enriched rentals archived from the output stream; the archive read back."""
-    work, output = _enriched_stream_output(spark, folder, actor)
-    schema = output.schema
+    work, _ = _enriched_stream_output(spark, folder, actor)
+    schema = streams.read_enrichment_output(spark, work, keep_position=True).schema
 
     def to_archive(batch: DataFrame, batch_id: int) -> None:
         encoded = batch.select("partition", "offset", "customer_id", rentals.enriched_json().alias("value"))
@@ -393,26 +393,24 @@ def fan_out_enriched_stream(spark: SparkSession, folder: str, actor: str = DEFAU
     Returns one row per consumer with the number of records it holds when all
     of them have caught up.
     """
-    work, output = _enriched_stream_output(spark, folder, actor)
+    work, _ = _enriched_stream_output(spark, folder, actor)
+    schema = streams.read_enrichment_output(spark, work, keep_position=True).schema
     facts = read_table_files(spark, folder, "fact_files")
 
     def archive_consumer(batch: DataFrame, batch_id: int) -> None:
         outputs.archive(rentals.encode_enriched(batch), f"{work}/archive", batch_id=batch_id)
 
     def contact_consumer(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("partition", "offset", "customer", "rental",
-                            F.lit(f"{batch_id:020d}").alias("file"), F.lit(0).cast("bigint").alias("pos"),
-                            F.lit(0).cast("int").alias("row_no"))
-        notify.contacts(rows).write.mode("overwrite").parquet(f"{work}/contacts/batch_id={batch_id}")
+        notify.contacts(batch, keep_position=True).write.mode("overwrite").parquet(f"{work}/contacts/batch_id={batch_id}")
 
     def notification_consumer(batch: DataFrame, batch_id: int) -> None:
         outputs.archive(notify.outbox(batch, facts), f"{work}/outbox", batch_id=batch_id)
 
     consumers = {"archive": archive_consumer, "contacts": contact_consumer, "notifications": notification_consumer}
-    for q in streams.fan_out(spark, f"{work}/output", output.schema, consumers, f"{work}/consumers"):
+    for q in streams.fan_out(spark, f"{work}/output", schema, consumers, f"{work}/consumers"):
         _await(q)
     contact_deltas = spark.read.parquet(f"{work}/contacts")
-    contacts = contact_deltas.groupBy("email").agg(F.max_by(F.struct("customer_id", "last_rental_id"), "batch_id"))
+    contacts = contact_deltas.groupBy("email").agg(F.max_by(F.struct("customer_id", "last_rental_id"), "position"))
     held = {
         "archive": spark.read.parquet(f"{work}/archive"),
         "contacts": contacts,

@@ -72,13 +72,14 @@ def outbox(enriched: DataFrame, fact_files: DataFrame, chat_id: int = 0, prefix:
     )
 
 
-def contacts(enriched: DataFrame, suffix: str = "@example.com") -> DataFrame:
+def contacts(enriched: DataFrame, suffix: str = "@example.com", keep_position: bool = False) -> DataFrame:
     """CRM contacts by email from the enriched rows, the last row per email winning.
 
     `enriched` carries the rental's position (`file`, `pos`, `row_no`). The email is
     the chat handle without one leading '@' plus `suffix`; rows without a handle
     give no contact. The last row per email is a `max_by`, combined map-side, so a
-    customer with many rentals is never gathered in one task.
+    customer with many rentals is never gathered in one task. With `keep_position`
+    the last row's `position` is kept, so contacts of several batches can be merged.
     """
     handle = F.col("customer.twitter_handle")
     local = F.regexp_replace(handle, "^@", "")
@@ -92,8 +93,8 @@ def contacts(enriched: DataFrame, suffix: str = "@example.com") -> DataFrame:
         F.col("rental.id").alias("last_rental_id"),
     )
     rows = enriched.select(email.alias("email"), order.alias("_o"), contact.alias("_c")).where(F.col("email").isNotNull())
-    last = rows.groupBy("email").agg(F.max_by("_c", "_o").alias("_c"))
-    return last.select("email", "_c.*")
+    last = rows.groupBy("email").agg(F.max_by("_c", "_o").alias("_c"), F.max("_o").alias("position"))
+    return last.select("email", "_c.*", *(["position"] if keep_position else []))
 
 
 def replies(updates: DataFrame, text: str) -> DataFrame:

@@ -24,7 +24,6 @@ from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
 from changeflow.plans import rentals
 from changeflow.sinks.outputs import count_bytes
-from changeflow.sources.records import spread_small_input
 
 VERSION_COLUMNS = ["entity_id", "file", "pos", "row_no", "partition", "offset", "row"]
 
@@ -62,7 +61,7 @@ def _last_per_id(changes: DataFrame) -> DataFrame:
 
 
 def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkpoint: str,
-                   trigger: dict | None = None, compact_every: int = 10, spread: bool = True) -> StreamingQuery:
+                   trigger: dict | None = None, compact_every: int = 10, partitions: int | None = None) -> StreamingQuery:
     """Keep a table current as its change records arrive on a stream.
 
     Each batch writes only its own changes, reduced to the last change per id
@@ -73,14 +72,13 @@ def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkp
     their offsets means a delete stays in force and a record delivered again
     with an older offset cannot bring an old row back. Every write depends only
     on the batch id and earlier batches, so a replayed batch rewrites the same
-    files. `latest` names the last finished batch and its base. With `spread`,
-    a batch read in fewer partitions than there are cores is spread over all
-    cores before decoding.
+    files. `latest` names the last finished batch and its base. `partitions`, when
+    given, is the number of tasks over which each batch is dealt before decoding.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if spread:
-            batch = spread_small_input(batch)
+        if partitions:
+            batch = batch.repartition(partitions)
         changes = decode.good_changes(decode.decode_changes(batch, table, topic)).where(
             F.col("entity_id").isNotNull())
         _last_per_id(changes.select(*VERSION_COLUMNS)).write.mode("overwrite").parquet(
@@ -120,7 +118,7 @@ def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAULT_ACTOR,
                    server: str = "shopdb", database: str = "inventory",
-                   trigger: dict | None = None, buckets: int = 16, spread: bool = True) -> StreamingQuery:
+                   trigger: dict | None = None, buckets: int = 16, partitions: int | None = None) -> StreamingQuery:
     """Run the as-of actor enrichment over one stream of all three topics.
 
     Each batch stores its movie and customer versions (changes with a source
@@ -128,10 +126,11 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     by a hash of the id. It then joins its rental changes to the versions of
     batches up to and including its own, reading only the id buckets its rentals
     name (a set of at most `buckets` numbers), and writes the rows to
-    `output/batch_id=<n>`. Rows already written are never revisited, and a
-    replayed batch overwrites its own folders. With `spread`, a batch read in
-    fewer partitions than there are cores is spread over all cores before its
-    records are decoded.
+    `output/batch_id=<n>`. Rows already written are never revisited: a replayed
+    batch whose output is complete is skipped, so consumers of the output folder
+    never see its rows in new files, and an incomplete one overwrites its own
+    folders. `partitions`, when given, is the number of tasks over which each batch
+    is dealt before its records are decoded.
     """
     topic = {t: decode.topic_name(server, database, t) for t in ("rental", "movie", "customer")}
 
@@ -140,7 +139,9 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = (spread_small_input(batch) if spread else batch).persist()
+        if _is_complete(spark, f"{work_dir}/output/batch_id={batch_id}"):
+            return
+        batch = (batch.repartition(partitions) if partitions else batch).persist()
         try:
             for table in ("movie", "customer"):
                 changes = decode.good_changes(decode.decode_changes(batch, table, topic[table]))
@@ -148,7 +149,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                     F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
                     & F.col("row_no").isNotNull())
                 (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
-                 .repartition("bucket")
+                 .repartition("entity_id")
                  .write.mode("overwrite").partitionBy("bucket")
                  .parquet(f"{work_dir}/versions/{table}/batch_id={batch_id}"))
             rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"]))
@@ -161,7 +162,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                     (F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed)).drop("bucket")
                 stored = stored.join(wanted, "entity_id", "left_semi")
                 histories[table] = tables.version_history(stored, table)
-            rows = rentals.as_of_rows(events, histories["movie"], histories["customer"], actor)
+            rows = rentals.as_of_rows(events, histories["movie"], histories["customer"], actor, keep_position=True)
             rows.write.mode("overwrite").parquet(f"{work_dir}/output/batch_id={batch_id}")
             events.unpersist()
         finally:
@@ -170,6 +171,12 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     return _start(records, process, f"{work_dir}/checkpoint", trigger, "enrichment")
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` was committed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _version_schema(table: str):
     from pyspark.sql import types as T
 
@@ -182,9 +189,10 @@ def _version_schema(table: str):
     ])
 
 
-def read_enrichment_output(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All rows written by `run_enrichment` so far."""
-    return spark.read.parquet(f"{work_dir}/output").drop("batch_id")
+def read_enrichment_output(spark: SparkSession, work_dir: str, keep_position: bool = False) -> DataFrame:
+    """All rows written by `run_enrichment` so far, on request with their source position."""
+    rows = spark.read.parquet(f"{work_dir}/output").drop("batch_id")
+    return rows if keep_position else rows.drop("file", "pos", "row_no")
 
 
 # Running word counts ---------------------------------------------------------

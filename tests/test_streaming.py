@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow import jobs, schemas
 from changeflow.functions.text import tokenize
+from changeflow.sinks import outputs
 from changeflow.sources.records import read_records, read_table_files
 from changeflow.streaming import jobs as streams
 
@@ -69,13 +70,24 @@ def test_running_counts_equal_batch(spark, data_dir, work_dir):
     assert sum(batch.values()) == total
 
 
-def test_replayed_batch_overwrites_its_output(spark, data_dir, work_dir):
+def test_replayed_batch_reaches_consumers_once(spark, data_dir, work_dir):
     import os
 
     source = f"{data_dir}/sf0.001"
     landing = f"{work_dir}/landing"
     _land(spark, source, landing, ["rental", "movie", "customer"], True)
     streams.run_enrichment(_stream(spark, landing), work_dir, ACTOR).awaitTermination()
+    schema = streams.read_enrichment_output(spark, work_dir, keep_position=True).schema
+
+    def archive(batch, batch_id):
+        outputs.archive(batch, f"{work_dir}/archive", batch_id=batch_id)
+
+    def consume():
+        for query in streams.fan_out(spark, f"{work_dir}/output", schema, {"archive": archive}, f"{work_dir}/consumers"):
+            query.awaitTermination()
+        return spark.read.parquet(f"{work_dir}/archive").count()
+
+    assert consume() == streams.read_enrichment_output(spark, work_dir).count()
     commits = f"{work_dir}/checkpoint/commits"
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
     # Forget that the last batch finished, as after a crash between its writes and its commit.
@@ -87,7 +99,7 @@ def test_replayed_batch_overwrites_its_output(spark, data_dir, work_dir):
     streamed = streams.read_enrichment_output(spark, work_dir)
     batch = jobs.enrich_rentals_as_of(spark, source, ACTOR)
     cols = ["partition", "offset", "customer_id", "rental", "movie", "customer"]
-    assert streamed.count() == batch.count()
+    assert streamed.count() == batch.count() == consume()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
 
 
