@@ -69,17 +69,19 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """`doc_id, first_line` of every chunk that repeats an earlier one byte for byte.
 
     The first occurrence is that with the smallest (doc_id, line). Hashes alone travel
-    until it is known which repeat; only those chunks' texts are then compared.
+    until it is known which repeat; only those chunks' texts are then compared. Repeats
+    grow with the documents, so joins with them sort and merge at every size.
     """
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, first_line int, hash bigint"
     firsts = stored(texts.mapInArrow(_passages(False), schema).groupBy("hash")
                     .agg(F.min(F.struct("doc_id", "first_line")).alias("first"), F.count("*").alias("n"))
                     .filter("n > 1").select("hash", "first"), "repeated-chunks")
-    found = stored(texts.mapInArrow(_passages(True), f"{schema}, chunk string").join(firsts, "hash"), "repeated-texts")
+    found = stored(texts.mapInArrow(_passages(True), f"{schema}, chunk string").join(firsts.hint("merge"), "hash"),
+                   "repeated-texts")
     is_first = F.struct("doc_id", "first_line") == F.col("first")
     kept = found.filter(is_first).select("hash", F.col("chunk").alias("first_chunk")).dropDuplicates(["hash"])
-    return (found.filter(~is_first).join(kept, "hash").filter(F.col("chunk") == F.col("first_chunk"))
+    return (found.filter(~is_first).join(kept.hint("merge"), "hash").filter(F.col("chunk") == F.col("first_chunk"))
             .select("doc_id", "first_line").distinct())
 
 
@@ -93,7 +95,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                .agg(F.sort_array(F.collect_list("first_line")).alias("_removed")))
     fields = [f for f in documents.schema.fields if f.name != "removed_chunks"]
     names = [f.name for f in fields]
-    joined = documents.select(*names).join(stored(removed, "removed-chunks"), "doc_id", "left").select(*names, "_removed")
+    joined = (documents.select(*names).join(stored(removed, "removed-chunks").hint("merge"), "doc_id", "left")
+              .select(*names, "_removed"))
     schema = documents.select(*names, F.lit(0).alias("removed_chunks")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
