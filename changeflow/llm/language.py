@@ -193,16 +193,19 @@ def kneser_ney(languages: list[str], counts: list[dict[tuple[int, ...], int]]) -
 def fit_languages(labelled: DataFrame, texts_per_language: int = 500) -> LanguageModels:
     """Models for every non-null `lang` of `labelled`, learnt from its `text`.
 
-    Up to `texts_per_language` texts of a language are picked by a hash of the text:
+    Up to `texts_per_language` different texts of a language are picked by a hash of the text:
     four in five teach its model, the fifth calibrates its rejection limit. A language
     with fewer than five texts rejects nothing. Null texts and texts without letters
     are ignored; without any usable text there are no models and every text is
     undetermined.
     """
-    usable = labelled.filter("lang is not null").filter(F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    picked = stored(usable.withColumn("n", F.row_number().over(order))
-                    .filter(F.col("n") <= texts_per_language), "language-sample")
+    texts = labelled.filter("lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    # Only hashes are ranked: whole texts of one language would all meet in one task.
+    hashes = texts.filter(F.col("text").rlike(r"\p{L}")).select("lang", "hash").distinct()
+    chosen = (hashes.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+              .filter(F.col("n") <= texts_per_language))
+    picked = stored(texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")),
+                    "language-sample")
     rows = (picked.filter("n % 5 <> 0").select("lang", "text").mapInArrow(_count_ngrams, "lang string, gram array<int>, n bigint")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     counts: dict[str, dict[tuple[int, ...], int]] = {}
