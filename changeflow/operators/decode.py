@@ -54,7 +54,8 @@ def _any_not_null(cols: list[Column]) -> Column:
 def parse_values(records: DataFrame, table: str, value: str = "value") -> DataFrame:
     """Add `_w`, the value parsed against the wire schema of `table`, and `form`."""
     wire = schemas.wire_schema(table)
-    w = F.from_json(F.col(value), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    w = F.from_json(F.col(value), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
+                                         "allowSingleQuotes": "false"})
     # The parse sits in a one-element explode: filters on decoded fields cannot be
     # pushed below a generator, so they never copy the parse into the filter and
     # each value is parsed exactly once.
@@ -62,7 +63,9 @@ def parse_values(records: DataFrame, table: str, value: str = "value") -> DataFr
     w = F.col("_w")
     raw = F.col(value)
     is_tombstone = raw.isNull() | (F.trim(raw) == "null")
-    is_malformed = w.isNull() | w["_corrupt"].isNotNull()
+    # The parser stops at the end of the first JSON value, so text after it has to be looked for.
+    text = F.rtrim(raw, F.lit(" \t\r\n"))
+    is_malformed = w.isNull() | w["_corrupt"].isNotNull() | ~(text.endswith("}") | text.endswith("]"))
     is_bare = _any_not_null([w["op"], w["source"], w["after"], w["before"]])
     is_flat = _any_not_null([w[c] for c in schemas.columns(table)] + [w[schemas.EVENT_TYPE_FIELD]])
     form = (
@@ -121,7 +124,7 @@ def decode_changes(records: DataFrame, table: str, topic: str | None = None, kee
         F.when(is_env, source["file"]).alias("file"),
         F.when(is_env, F.trim(source["pos"]).try_cast("bigint")).alias("pos"),
         F.when(is_env, F.trim(source["row"]).try_cast("int")).alias("row_no"),
-        F.when(is_env, F.lower(F.trim(source["snapshot"])).isin("true", "last")).alias("snapshot"),
+        F.when(is_env, F.coalesce(F.lower(F.trim(source["snapshot"])).isin("true", "last"), F.lit(False))).alias("snapshot"),
         before.alias("before"),
         row.alias("row"),
         F.when(is_env, source["version"]).alias("version"),

@@ -32,11 +32,9 @@ TABLE_COLUMNS: dict[str, list[tuple[str, T.DataType]]] = {
     ],
 }
 
-# Fields of the connector's `source` block, across connector versions 0.8 to 1.x.
-SOURCE_FIELDS = [
-    "version", "connector", "name", "server_id", "ts_sec", "ts_ms", "gtid", "file",
-    "pos", "row", "snapshot", "thread", "db", "table", "query", "sequence",
-]
+# Fields read from the connector's `source` block, across connector versions 0.8 to 1.x;
+# the parser skips the others.
+SOURCE_FIELDS = ["version", "ts_sec", "ts_ms", "file", "pos", "row", "snapshot", "db", "table"]
 
 # Marker field that older flat-row producers add to a row.
 EVENT_TYPE_FIELD = "_eventType"

@@ -6,12 +6,18 @@ Records follow the column layout of Spark's Kafka source:
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import schemas
 
 
+#: What Kafka's start offsets call the earliest record of a partition.
+EARLIEST_OFFSET = -2
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -49,9 +55,11 @@ def select_from(records: DataFrame, topics: list[str], start: str | dict[tuple[s
 
 
 def kafka_options(bootstrap: str, topics: list[str], start: str | dict[tuple[str, int], int] = "earliest",
-                  security: dict[str, str] | None = None) -> dict[str, str]:
+                  security: dict[str, str] | None = None, partition_counts: dict[str, int] | None = None) -> dict[str, str]:
     """Options of Spark's Kafka source for the same start rules, with security settings passed through.
 
+    Kafka wants a start offset for every partition. With offsets as `start`, give each topic's
+    number of partitions in `partition_counts`; those without an offset start at their earliest record.
     Security settings (TLS or SCRAM) are given without the `kafka.` prefix, such as
     `security.protocol` or `sasl.jaas.config`, and are prefixed here.
     """
@@ -63,7 +71,11 @@ def kafka_options(bootstrap: str, topics: list[str], start: str | dict[tuple[str
         for (topic, partition), offset in start.items():
             per_topic.setdefault(topic, {})[str(partition)] = offset
         for topic in topics:
-            per_topic.setdefault(topic, {})
+            named = per_topic.setdefault(topic, {})
+            for partition in range((partition_counts or {}).get(topic, 0)):
+                named.setdefault(str(partition), EARLIEST_OFFSET)
+            if not named:
+                raise ValueError(f"partition_counts must give the number of partitions of topic {topic}")
         opts["startingOffsets"] = json.dumps(per_topic)
     else:
         opts["startingOffsets"] = start
@@ -73,15 +85,19 @@ def kafka_options(bootstrap: str, topics: list[str], start: str | dict[tuple[str
 
 
 def read_topics(spark: SparkSession, topics: list[str], source: str, start="earliest",
-                options: dict[str, str] | None = None, stream: bool = False) -> DataFrame:
+                options: dict[str, str] | None = None, stream: bool = False,
+                partition_counts: dict[str, int] | None = None) -> DataFrame:
     """Subscribe to keyed topics.
 
     `source` is a broker address (read with Spark's Kafka source) or a folder of
     record files with the same columns (a replay copy). Key and value are cast to
-    text as the decoders expect.
+    text as the decoders expect. A stream from 'latest' over a folder takes the files
+    written after this call. When such a stream is started again on its checkpoint, give
+    the time of its first start as `start`, so that files written in between count.
+    `partition_counts` is explained at `kafka_options`.
     """
     if source.startswith("kafka://"):
-        opts = kafka_options(source[len("kafka://"):], topics, start, options)
+        opts = kafka_options(source[len("kafka://"):], topics, start, options, partition_counts)
         reader = spark.readStream if stream else spark.read
         raw = reader.format("kafka").options(**opts).load()
         return raw.select(
@@ -90,6 +106,10 @@ def read_topics(spark: SparkSession, topics: list[str], source: str, start="earl
         )
     if stream:
         raw = spark.readStream.schema(schemas.RECORD_SCHEMA).options(**(options or {})).parquet(source)
+        if start == "latest":
+            start = datetime.now(timezone.utc)
+        if isinstance(start, datetime):
+            raw, start = raw.where(F.col("_metadata.file_modification_time") > F.lit(start)), "earliest"
     else:
         raw = spark.read.parquet(source)
     return select_from(raw.select(*schemas.RECORD_COLUMNS), topics, start)
@@ -153,18 +173,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
 def read_catalog(bodies: DataFrame, name_col: str = "file_name", body_col: str = "body") -> tuple[DataFrame, DataFrame]:
     """Fact catalogue files to one row per array element, keeping its position.
 
-    Returns (elements, failed files). A body that is not a valid JSON array of
-    objects gives no elements and is reported with the reason.
+    Returns (elements, failed files). A body that is not a valid JSON array gives no
+    elements and is reported with the reason; an element that is not an object has
+    null fields.
     """
-    element = "ARRAY<MAP<STRING, STRING>>"
+    body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
     parsed = bodies.select(
         F.col(name_col).alias("file_name"),
-        F.from_json(F.col(body_col), element).alias("_items"),
-        F.trim(F.col(body_col)).startswith("[").alias("_is_array"),
+        F.from_json(body, "ARRAY<STRING>", {"allowSingleQuotes": "false"}).alias("_items"),
+        (body.startswith("[") & body.endswith("]")).alias("_is_array"),
     )
     # from_json returns null for text that is not a complete JSON array.
     ok = F.col("_items").isNotNull() & F.col("_is_array")
-    elements = parsed.where(ok).select("file_name", F.posexplode("_items").alias("position", "_e"))
+    elements = parsed.where(ok).select("file_name", F.posexplode("_items").alias("position", "_text"))
+    elements = elements.withColumn("_e", F.from_json("_text", "MAP<STRING, STRING>"))
     date = F.col("_e")["date"]
     rows = elements.select(
         "file_name",

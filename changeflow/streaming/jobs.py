@@ -72,7 +72,8 @@ def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkp
     their offsets means a delete stays in force and a record delivered again
     with an older offset cannot bring an old row back. Every write depends only
     on the batch id and earlier batches, so a replayed batch rewrites the same
-    files. `latest` names the last finished batch and its base. `partitions`, when
+    files. `finished/batch_id=<n>` marks each finished batch and names its base, and no
+    marker is ever replaced by another batch's, so readers always find one. `partitions`, when
     given, is the number of tasks over which each batch is dealt before decoding.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -89,7 +90,7 @@ def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkp
             folded = _last_per_id(_stored_changes(spark, path, previous, batch_id))
             folded.write.mode("overwrite").parquet(f"{path}/base/v={batch_id}")
         spark.createDataFrame([(batch_id, base)], "version BIGINT, base BIGINT").write.mode("overwrite").json(
-            f"{path}/latest")
+            f"{path}/finished/batch_id={batch_id}")
 
     return _start(records, process, checkpoint, trigger, f"maintain_{table}")
 
@@ -109,7 +110,8 @@ def _stored_changes(spark: SparkSession, path: str, base: int, upto: int) -> Dat
 
 def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The current rows of a table kept by `maintain_table` (deletes left out)."""
-    latest = spark.read.json(f"{path}/latest").first()
+    finished = spark.read.schema("version BIGINT, base BIGINT").json(f"{path}/finished")
+    latest = finished.orderBy(F.desc("version")).first()
     stored = _last_per_id(_stored_changes(spark, path, latest["base"], latest["version"]))
     return stored.where(F.col("row").isNotNull()).select("row.*").select(*schemas.columns(table))
 

@@ -2,7 +2,9 @@
 
 import json
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow import schemas
@@ -13,7 +15,7 @@ from changeflow.operators import joins
 from changeflow.operators.transforms import embed, rekey
 from changeflow.plans import notify, shop
 from changeflow.sinks import outputs
-from changeflow.sources.records import read_messages, read_topics
+from changeflow.sources.records import kafka_options, read_messages, read_topics
 from records import envelope, key, records
 
 
@@ -97,10 +99,31 @@ def test_catalog_failures_and_sources(spark, work_dir):
     assert [r["offset"] for r in got.collect()] == [1]
     stream = read_topics(spark, ["shopdb.inventory.movie"], f"{work_dir}/topic", stream=True)
     assert stream.isStreaming
+    newest = read_topics(spark, ["shopdb.inventory.movie"], f"{work_dir}/topic", start="latest", stream=True)
+    time.sleep(1.1)
+    records(spark, [(key(3), envelope({"id": 3}), 0, 2)]).write.mode("append").parquet(f"{work_dir}/topic")
+    query = (newest.writeStream.format("memory").queryName("newest").trigger(availableNow=True)
+             .option("checkpointLocation", f"{work_dir}/newest").start())
+    query.awaitTermination()
+    assert [r["offset"] for r in spark.table("newest").collect()] == [2]
     messages = read_messages(spark, f"{work_dir}/topic", schema=schemas.RECORD_SCHEMA)
     assert messages.isStreaming
 
 
+def test_catalog_elements_that_are_not_objects(spark):
+    files = spark.createDataFrame([("mixed.json", '\n[{"id":"1"}, 7]\n'), ("trailing.json", '[{"id":"1"}] x')],
+                                  "file_name string, body string")
+    assert [(r["position"], r["id"]) for r in notify.fact_catalog(files).orderBy("position").collect()] == [(0, "1"), (1, None)]
+    assert [r["file_name"] for r in notify.failed_catalog_files(files).collect()] == ["trailing.json"]
+
+
+def test_kafka_start_offsets_name_every_partition():
+    options = kafka_options("broker:9092", ["a", "b"], {("a", 1): 7}, partition_counts={"a": 3, "b": 1})
+    assert json.loads(options["startingOffsets"]) == {"a": {"0": -2, "1": 7, "2": -2}, "b": {"0": -2}}
+    with pytest.raises(ValueError, match="topic b"):
+        kafka_options("broker:9092", ["a", "b"], {("a", 0): 7})
+
+
 def test_enrich_from_an_in_process_database(spark):
     import uuid
 

@@ -90,3 +90,16 @@ def test_rejects_can_fail_the_job(spark):
     good, _ = decode.split_rejects(records(spark, rows), "movie", on_error="fail")
     with pytest.raises(Exception, match="rejected change record"):
         good.collect()
+
+
+def test_text_that_is_almost_json_is_malformed(spark):
+    # made-up values: single quotes, text after the closing brace, and a source block without a snapshot flag
+    rows = [
+        (key(1), "{'id': 1, 'title': 'T'}", 0, 0),
+        (key(1), json.dumps(MOVIE) + " trailing", 0, 1),
+        (key(1), json.dumps(MOVIE) + " \n", 0, 2),
+        (key(1), json.dumps({"payload": {"after": MOVIE, "op": "u", "source": {"file": "f"}}}), 0, 3),
+    ]
+    d = _decoded(spark, rows)
+    assert [d[i]["form"] for i in range(4)] == ["malformed", "malformed", "flat", "envelope"]
+    assert d[3]["snapshot"] is False
