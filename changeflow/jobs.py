@@ -5,21 +5,24 @@ records (`rental_records`, `movie_records`, `customer_records`) and the other
 tables (`rental_requests`, `fact_files`, `text_lines`, `chat_updates`) as
 Parquet, plus the job's parameters with their defaults, and returns a
 DataFrame. Streaming jobs run their stream over the files available now and
-return what the stream wrote; they keep their state under a fresh folder below
-`spark.checkpoint.dir`.
+return what the stream wrote. Streams keep their state, and jobs that publish or
+store rows their output, under a fresh folder below `spark.checkpoint.dir`
+unless a parameter names another target.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import schemas
 from changeflow.functions.text import tokenize
-from changeflow.operators import decode
+from changeflow.operators import decode, tables
 from changeflow.plans import notify, rentals, shop, topics
 from changeflow.plans.rentals import DEFAULT_ACTOR, ShopFeeds
-from changeflow.sinks import outputs
+from changeflow.sinks import outputs, stored
 from changeflow.sources.records import read_records, read_table_files
 from changeflow.streaming import jobs as streams
 
@@ -27,6 +30,7 @@ SERVER = "shopdb"
 DATABASE = "inventory"
 CAPTURED = ("rental", "movie", "customer")
 DEFAULT_REPLY = f"Hello, it's me: {DEFAULT_ACTOR}"
+OUTPUT_TOPIC = "enriched-rentals"
 
 
 def _feeds(spark: SparkSession, folder: str) -> ShopFeeds:
@@ -50,8 +54,12 @@ def decode_record_keys(spark: SparkSession, folder: str, table: str = "rental")
 
 
 def split_rejected_changes(spark: SparkSession, folder: str, table: str = "rental", strict: bool = False) -> DataFrame:
-    """Records of a table's topic set aside as malformed (or, when strict, with unknown fields)."""
-    return topics.rejected_changes(read_records(spark, folder, table), table, _topic(table), strict)
+    """Records of a table's topic set aside as malformed (or, when strict, with unknown fields).
+
+    They are written to a quarantine table and returned from it.
+    """
+    rejected = topics.rejected_changes(read_records(spark, folder, table), table, _topic(table), strict)
+    return stored.keep(rejected, f"{streams.new_work_dir(spark, 'rejected-changes')}/quarantine")
 
 
 def route_change_topics(spark: SparkSession, folder: str, table: str = "rental", server: str = SERVER,
@@ -107,8 +115,10 @@ def capture_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tap_record_counts(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
-    """Rental records passed through unchanged, showing a few and counting all."""
-    passed, _ = outputs.tap(read_records(spark, folder, "rental"), rows)
+    """Rental records passed through unchanged, showing a few and reporting the count of all."""
+    records = read_records(spark, folder, "rental")
+    passed, _ = outputs.tap(records, rows)
+    print(f"{records.count()} records")
     return passed
 
 
@@ -133,8 +143,10 @@ def diff_table_versions(spark: SparkSession, folder: str,
 
 
 def apply_changes_to_table(spark: SparkSession, folder: str, cut: str = "2026-03-01 00:00:00") -> DataFrame:
-    """The movie table stored before `cut` merged with the changes from `cut` on."""
-    return shop.apply_batch(_feeds(spark, folder), "movie", cut)
+    """The movie table stored before `cut`, replaced by its merge with the changes from `cut` on."""
+    path = f"{streams.new_work_dir(spark, 'movies')}/table"
+    before, changes = shop.table_and_changes(_feeds(spark, folder), "movie", cut)
+    return stored.write_version(tables.apply_changes(stored.write_version(before, path), changes, "movie"), path)
 
 
 def rekey_table_by_field(spark: SparkSession, folder: str, new_key: str = "customer_id",
@@ -201,30 +213,64 @@ def resolve_customer_by_login(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_rental_references(spark: SparkSession, folder: str) -> DataFrame:
-    """REST requests flagged by whether their movie and customer exist."""
-    return shop.check_requests(_feeds(spark, folder), read_table_files(spark, folder, "rental_requests"))
+    """REST requests flagged by whether their movie and customer exist.
+
+    Good and bad requests are two outputs, the subfolders `ok=true` and `ok=false`.
+    """
+    checked = shop.check_requests(_feeds(spark, folder), read_table_files(spark, folder, "rental_requests"))
+    return stored.keep(checked, f"{streams.new_work_dir(spark, 'checked-requests')}/requests", split_by="ok")
+
 
+def accept_rental_requests(spark: SparkSession, folder: str, rental_table: str | None = None) -> DataFrame:
+    """Every rental request accepted with a new rental id or rejected with a reason.
 
-def accept_rental_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rental request accepted with a new rental id or rejected with a reason."""
-    return shop.accept_requests(_feeds(spark, folder), read_table_files(spark, folder, "rental_requests"))
+    Accepted requests are appended to the rental table at `rental_table`, whose ids
+    are never given again; the decisions, with the reasons of the rejected ones, are kept.
+    """
+    work = streams.new_work_dir(spark, "rental-requests")
+    rental_table = rental_table or f"{work}/rentals"
+    rented = spark.read.parquet(rental_table) if stored.is_complete(spark, rental_table) else None
+    requests = read_table_files(spark, folder, "rental_requests")
+    decisions = stored.keep(shop.accept_requests(_feeds(spark, folder), requests, rented=rented), f"{work}/decisions")
+    shop.append_rows(shop.accepted_rentals(decisions), rental_table)
+    return decisions
 
 
 # Enrichment ----------------------------------------------------------------------
 
-def enrich_rentals_latest(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """The actor's rental changes with the current movie and customer."""
-    return rentals.enrich_latest(_feeds(spark, folder), actor)
+def _published(spark: SparkSession, enriched: DataFrame, target: str | None) -> DataFrame:
+    """Store enriched rentals, publish them from there to the output topic and return them."""
+    work = streams.new_work_dir(spark, "published")
+    rows = stored.keep(enriched, f"{work}/rows")
+    outputs.write_topic(rentals.encode_enriched(rows), OUTPUT_TOPIC, target or f"{work}/topic")
+    return rows
 
 
-def enrich_rentals_as_of(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """The actor's rental changes with the movie and customer versions in force then."""
-    return rentals.enrich_as_of(_feeds(spark, folder), actor)
+def enrich_rentals_latest(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR,
+                          target: str | None = None) -> DataFrame:
+    """The actor's rental changes with the current movie and customer, published to the topic at `target`."""
+    return _published(spark, rentals.enrich_latest(_feeds(spark, folder), actor), target)
 
 
-def enrich_rentals_db_lookup(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Rental envelopes with movie and customer looked up, routed by actor."""
-    return rentals.enrich_db_lookup(_feeds(spark, folder), actor)
+def enrich_rentals_as_of(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR,
+                         target: str | None = None) -> DataFrame:
+    """The actor's rental changes with the versions in force then, published to the topic at `target`."""
+    return _published(spark, rentals.enrich_as_of(_feeds(spark, folder), actor), target)
+
+
+def enrich_rentals_db_lookup(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR,
+                             target: str | None = None) -> DataFrame:
+    """Rental envelopes with movie and customer looked up, routed by actor.
+
+    Matches are published to the topic at `target`; the others are logged in a table of their own.
+    """
+    work = streams.new_work_dir(spark, "looked-up")
+    rows = stored.keep(rentals.enrich_db_lookup(_feeds(spark, folder), actor), f"{work}/rows")
+    matches = rows.where(F.col("route") == "match")
+    outputs.write_topic(matches.select(rentals.publish_key(F.col("customer_id")).alias("key"), F.col("body").alias("value")),
+                        OUTPUT_TOPIC, target or f"{work}/topic")
+    outputs.archive(rows.where(F.col("route") == "other").select("partition", "offset", "id"), f"{work}/others")
+    return rows
 
 
 def late_dimension_misses(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
@@ -238,16 +284,19 @@ def compact_enriched_topic(spark: SparkSession, folder: str, actor: str = DEFAUL
     return rentals.compact_enriched(enriched)
 
 
-def encode_enriched_records(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Enriched rentals encoded with a 4-byte key and a JSON value."""
-    return rentals.encode_enriched(rentals.enrich_as_of(_feeds(spark, folder), actor))
+def encode_enriched_records(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR,
+                            target: str | None = None) -> DataFrame:
+    """Enriched rentals as published to the topic at `target`, with a 4-byte key and a JSON value."""
+    return rentals.encode_enriched(_published(spark, rentals.enrich_as_of(_feeds(spark, folder), actor), target))
 
 
 # Delivery ---------------------------------------------------------------------------
 
 def load_fact_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact catalogue elements with their position."""
-    return notify.fact_catalog(read_table_files(spark, folder, "fact_files"))
+    """Fact catalogue elements with their position; files that fail to parse are reported in a table."""
+    files = read_table_files(spark, folder, "fact_files")
+    outputs.archive(notify.failed_catalog_files(files), f"{streams.new_work_dir(spark, 'fact-catalog')}/failed")
+    return notify.fact_catalog(files)
 
 
 def attach_random_fact(spark: SparkSession, folder: str, file_name: str = notify.DEFAULT_CATALOG_FILE,
@@ -259,22 +308,35 @@ def attach_random_fact(spark: SparkSession, folder: str, file_name: str = notify
 
 def deliver_fact_notifications(spark: SparkSession, folder: str, chat_id: int = 0,
                                prefix: str = notify.DEFAULT_PREFIX, seed: int = 0,
-                               bound: int | None = None) -> DataFrame:
-    """The outbox of fact messages, one per enriched rental."""
+                               bound: int | None = None, client: Callable[[], object] | None = None) -> DataFrame:
+    """The stored outbox of fact messages, one per enriched rental, sent through `client` when given."""
     enriched = rentals.enrich_as_of(_feeds(spark, folder))
-    return notify.outbox(enriched, read_table_files(spark, folder, "fact_files"), chat_id, prefix,
-                         seed=seed, bound=bound)
+    messages = notify.outbox(enriched, read_table_files(spark, folder, "fact_files"), chat_id, prefix,
+                             seed=seed, bound=bound)
+    return _sent(spark, messages, client)
 
 
-def upsert_crm_contacts(spark: SparkSession, folder: str, suffix: str = "@example.com") -> DataFrame:
-    """CRM contacts of the customers with matching rentals, one per email."""
+def _sent(spark: SparkSession, messages: DataFrame, client: Callable[[], object] | None) -> DataFrame:
+    """Store messages and send them from there, so that a resend keeps their ids and texts."""
+    outbox = stored.keep(messages, f"{streams.new_work_dir(spark, 'messages')}/outbox")
+    if client is not None:
+        outputs.deliver(notify.addressed(outbox), client)
+    return outbox
+
+
+def upsert_crm_contacts(spark: SparkSession, folder: str, suffix: str = "@example.com",
+                        contact_table: str | None = None) -> DataFrame:
+    """The contact table at `contact_table` after an upsert of the customers with matching rentals, by email."""
+    work = streams.new_work_dir(spark, "contacts")
     enriched = rentals.enrich_as_of(_feeds(spark, folder), keep_position=True)
-    return notify.contacts(enriched, suffix)
+    updates = stored.keep(notify.contacts(enriched, suffix), f"{work}/updates")
+    return stored.upsert_version(updates, contact_table or f"{work}/table", "email")
 
 
-def reply_to_chat_updates(spark: SparkSession, folder: str, text: str = DEFAULT_REPLY) -> DataFrame:
-    """A fixed reply to each distinct inbound chat update."""
-    return notify.replies(read_table_files(spark, folder, "chat_updates"), text)
+def reply_to_chat_updates(spark: SparkSession, folder: str, text: str = DEFAULT_REPLY,
+                          client: Callable[[], object] | None = None) -> DataFrame:
+    """A fixed reply to each distinct inbound chat update, sent through `client` when given."""
+    return _sent(spark, notify.replies(read_table_files(spark, folder, "chat_updates"), text), client)
 
 
 # Words ------------------------------------------------------------------------------
@@ -345,8 +407,14 @@ def _maintain(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def enrich_rentals_stream(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """The as-of enrichment run as a stream over the three topics; its final output."""
-    _, output = _enriched_stream_output(spark, folder, actor)
+    """The as-of enrichment run as a stream over the three topics, published as it grows; its final output."""
+    work, output = _enriched_stream_output(spark, folder, actor)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        outputs.write_topic(rentals.encode_enriched(batch), OUTPUT_TOPIC, f"{work}/topic/batch_id={batch_id}", "overwrite")
+
+    for query in streams.fan_out(spark, f"{work}/output", output.schema, {"topic": publish}, f"{work}/consumers"):
+        _await(query)
     return output
 
 

@@ -33,10 +33,12 @@ def topic_name(server: str, database: str, table: str) -> str:
     return f"{server}.{database}.{table}"
 
 
-def _typed(text_row: Column, table: str) -> Column:
-    """Cast a row read as text to the table's types; a null row stays null."""
+def _typed(text_row: Column, table: str, names: list[str] | None = None) -> Column:
+    """Cast a row read as text, or its columns `names`, to the table's types; a null row stays null."""
     fields = []
     for name, dtype in schemas.TABLE_COLUMNS[table]:
+        if names and name not in names:
+            continue
         field = text_row[name]
         if dtype.typeName() != "string":
             field = F.trim(field).try_cast(dtype)
@@ -51,9 +53,9 @@ def _any_not_null(cols: list[Column]) -> Column:
     return cond
 
 
-def parse_values(records: DataFrame, table: str, value: str = "value") -> DataFrame:
+def parse_values(records: DataFrame, table: str, value: str = "value", before: list[str] | None = None) -> DataFrame:
     """Add `_w`, the value parsed against the wire schema of `table`, and `form`."""
-    wire = schemas.wire_schema(table)
+    wire = schemas.wire_schema(table, before)
     w = F.from_json(F.col(value), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                                          "allowSingleQuotes": "false"})
     # The parse sits in a one-element explode: filters on decoded fields cannot be
@@ -65,7 +67,9 @@ def parse_values(records: DataFrame, table: str, value: str = "value") -> DataFr
     is_tombstone = raw.isNull() | (F.trim(raw) == "null")
     # The parser stops at the end of the first JSON value, so text after it has to be looked for.
     text = F.rtrim(raw, F.lit(" \t\r\n"))
-    is_malformed = w.isNull() | w["_corrupt"].isNotNull() | ~(text.endswith("}") | text.endswith("]"))
+    # A field of another type than expected is flagged too, such as a flat row's text field named `source`.
+    is_json = F.try_parse_json(raw).isNotNull()
+    is_malformed = w.isNull() | (w["_corrupt"].isNotNull() & ~is_json) | ~(text.endswith("}") | text.endswith("]"))
     is_bare = _any_not_null([w["op"], w["source"], w["after"], w["before"]])
     is_flat = _any_not_null([w[c] for c in schemas.columns(table)] + [w[schemas.EVENT_TYPE_FIELD]])
     form = (
@@ -86,7 +90,8 @@ def _envelope_part(name: str) -> Column:
     return F.when(F.col("form") == "bare_envelope", w[name]).otherwise(w["payload"][name])
 
 
-def decode_changes(records: DataFrame, table: str, topic: str | None = None, keep: list[str] | None = None) -> DataFrame:
+def decode_changes(records: DataFrame, table: str, topic: str | None = None, keep: list[str] | None = None,
+                   before: list[str] | None = None) -> DataFrame:
     """Typed changes of one table, one row per input record (repeats kept).
 
     Columns: the record's topic, partition, offset and timestamp; `id` (the key's
@@ -94,12 +99,13 @@ def decode_changes(records: DataFrame, table: str, topic: str | None = None, kee
     `form`, `op`, `event_type`, `ts_ms`, `file`, `pos`, `row_no`, `snapshot`,
     `before`, `row`, plus the source's `version`, `db`, `source_table` and
     `source_ms` (capture time at the database), and any input columns named in
-    `keep`. Malformed values are kept with form 'malformed' and a null row;
+    `keep`. `before`, when given, names the only columns that before images are parsed
+    for, `id` among them. Malformed values are kept with form 'malformed' and a null row;
     callers set them aside with `good_changes`.
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    parsed = parse_values(records, table)
+    parsed = parse_values(records, table, before=before)
     w = F.col("_w")
     form = F.col("form")
     is_env = form.isin("schema_envelope", "envelope", "bare_envelope")
@@ -109,7 +115,7 @@ def decode_changes(records: DataFrame, table: str, topic: str | None = None, kee
         F.when(is_env, _typed(_envelope_part("after"), table))
         .when(form == "flat", _typed(flat_text, table))
     )
-    before = F.when(is_env, _typed(_envelope_part("before"), table))
+    before_image = F.when(is_env, _typed(_envelope_part("before"), table, before))
     flat_delete = (form == "flat") & (w[schemas.EVENT_TYPE_FIELD] == "DELETE")
     src_ms = F.coalesce(
         F.trim(source["ts_ms"]).try_cast("bigint"),
@@ -125,7 +131,7 @@ def decode_changes(records: DataFrame, table: str, topic: str | None = None, kee
         F.when(is_env, F.trim(source["pos"]).try_cast("bigint")).alias("pos"),
         F.when(is_env, F.trim(source["row"]).try_cast("int")).alias("row_no"),
         F.when(is_env, F.coalesce(F.lower(F.trim(source["snapshot"])).isin("true", "last"), F.lit(False))).alias("snapshot"),
-        before.alias("before"),
+        before_image.alias("before"),
         row.alias("row"),
         F.when(is_env, source["version"]).alias("version"),
         F.when(is_env, source["db"]).alias("db"),

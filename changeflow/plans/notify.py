@@ -72,18 +72,24 @@ def outbox(enriched: DataFrame, fact_files: DataFrame, chat_id: int = 0, prefix:
     )
 
 
+def addressed(messages: DataFrame, method: str = "POST", destination: str = "chat") -> DataFrame:
+    """Messages with the `headers` of their request: its method and destination, and no inbound header."""
+    return messages.withColumn("headers", F.create_map(
+        F.lit("method"), F.lit(method), F.lit("destination"), F.lit(destination)))
+
+
 def contacts(enriched: DataFrame, suffix: str = "@example.com", keep_position: bool = False) -> DataFrame:
     """CRM contacts by email from the enriched rows, the last row per email winning.
 
     `enriched` carries the rental's position (`file`, `pos`, `row_no`). The email is
-    the chat handle without one leading '@' plus `suffix`; rows without a handle
-    give no contact. The last row per email is a `max_by`, combined map-side, so a
+    the chat handle without one leading '@' plus `suffix`; rows without a handle, or
+    with nothing but the '@', give no contact. The last row per email is a `max_by`, combined map-side, so a
     customer with many rentals is never gathered in one task. With `keep_position`
     the last row's `position` is kept, so contacts of several batches can be merged.
     """
     handle = F.col("customer.twitter_handle")
     local = F.regexp_replace(handle, "^@", "")
-    email = F.when(handle.isNotNull() & (handle != ""), F.concat(local, F.lit(suffix)))
+    email = F.when(local != "", F.concat(local, F.lit(suffix)))
     order = F.struct("file", "pos", "row_no", "partition", "offset")
     contact = F.struct(
         F.col("customer.id").alias("customer_id"),

@@ -59,8 +59,8 @@ class ShopFeeds:
         return decode.topic_name(self.server, self.database, table)
 
     def changes(self, table: str) -> DataFrame:
-        """Decoded, well-formed changes of one table's topic (repeats kept)."""
-        return decode.good_changes(decode.decode_changes(self.records(table), table, self.topic(table)))
+        """Decoded, well-formed changes of one table's topic (repeats kept), before images cut to their id."""
+        return decode.good_changes(decode.decode_changes(self.records(table), table, self.topic(table), before=["id"]))
 
     def current(self, table: str) -> DataFrame:
         return tables.latest_table(self.changes(table), table)
@@ -150,14 +150,16 @@ def enrich_as_of(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR, keep_position: bo
 
 
 def rental_outcomes(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Per rental record: whether each enrichment mode emits it, and why not.
+    """Per rental record whose movie ever had `actor`: whether each enrichment mode emits it, and why not.
 
-    Each rental record is joined (left) to the current movie and customer and to
-    the versions in force at its position. Repeated deliveries give equal rows;
-    callers remove them after filtering. Columns: partition, offset, rental_id,
+    No mode emits the others, so they are left out before the joins. Each record is
+    joined (left) to the current movie and customer and to the versions in force at
+    its position. Repeated deliveries give equal rows; callers remove them after filtering. Columns: partition, offset, rental_id,
     movie_id, customer_id, in_latest, in_as_of and the reason columns of both modes.
     """
-    events = _rental_events(feeds)
+    starred = feeds.changes("movie").where(F.col("row.main_actor") == actor).select(
+        F.explode(F.array("entity_id", "row.id")).alias("_movie_id"))
+    events = _rental_events(feeds).join(starred.distinct(), "_movie_id", "left_semi")
     has_pos = F.col("file").isNotNull() & F.col("pos").isNotNull() & F.col("row_no").isNotNull()
     now = joins.enrich(events, feeds.current("movie"), "_movie_id", "movie_now", how="left")
     now = joins.enrich(now, feeds.current("customer"), "_customer_id", "customer_now", how="left")

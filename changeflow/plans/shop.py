@@ -47,12 +47,13 @@ def diff_versions(feeds: ShopFeeds, table: str = "movie",
     return tables.diff_changes(old, new, table)
 
 
-def apply_batch(feeds: ShopFeeds, table: str = "movie", cut: str = "2026-03-01 00:00:00") -> DataFrame:
-    """A stored table (changes before `cut`) merged with the changes received from `cut` on."""
+def table_and_changes(feeds: ShopFeeds, table: str = "movie",
+                      cut: str = "2026-03-01 00:00:00") -> tuple[DataFrame, DataFrame]:
+    """The table as its changes before `cut` left it, and the changes received from `cut` on."""
     changes = feeds.changes(table)
     cut_ts = F.to_timestamp(F.lit(cut))
-    stored = tables.latest_table(changes.where(F.col("timestamp") < cut_ts), table)
-    return tables.apply_changes(stored, changes.where(F.col("timestamp") >= cut_ts), table)
+    before = tables.latest_table(changes.where(F.col("timestamp") < cut_ts), table)
+    return before, changes.where(F.col("timestamp") >= cut_ts)
 
 
 def rekey_rentals(feeds: ShopFeeds, new_key: str = "customer_id", keep_deleted: bool = False) -> DataFrame:
@@ -221,15 +222,16 @@ def check_requests(feeds: ShopFeeds, requests: DataFrame) -> DataFrame:
         "movie_id_ok", "movie_ok").withColumnRenamed("customer_id_ok", "customer_ok")
 
 
-def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7) -> DataFrame:
+def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7,
+                    rented: DataFrame | None = None) -> DataFrame:
     """Validate rental requests and give accepted ones new rental ids.
 
     Web requests find their customer by login; REST requests name it. A request is
     rejected for an unknown customer, an ambiguous login or an unknown movie, in
     that order. Accepted web requests start when received and last `web_duration`
     days; REST requests keep their own values. New ids are consecutive from the
-    highest rental id in the records, numbered in request id order without a
-    single-task window (see `tables.number_rows`).
+    highest rental id in the records and in the stored rentals `rented`, numbered in
+    request id order without a single-task window (see `tables.number_rows`).
     """
     customers = feeds.current("customer")
     movies = feeds.current("movie")
@@ -262,8 +264,10 @@ def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7
         .cast("int").alias("rental_duration"),
     )
     records = feeds.records("rental")
-    top = records.select(decode.row_ids(records).alias("i")).agg(F.max("i")).first()[0]
-    base = int(top or 0)
+    taken = records.select(decode.row_ids(records).alias("i"))
+    if rented is not None:
+        taken = taken.unionByName(rented.select(F.col("id").alias("i")))
+    base = int(taken.agg(F.max("i")).first()[0] or 0)
     numbered = tables.number_rows(decided.where(F.col("status") == "accepted"), ["request_id"])
     with_ids = numbered.select("request_id", (F.lit(base) + F.col("_row_number")).alias("rental_id"))
     out = decided.join(with_ids, "request_id", "left")

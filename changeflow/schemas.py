@@ -64,26 +64,27 @@ def row_type(table: str, event_type: bool = False) -> T.StructType:
     return T.StructType(fields)
 
 
-def text_row_type(table: str) -> T.StructType:
-    """Row struct with every column read as text (numbers may be quoted on the wire)."""
-    return T.StructType([T.StructField(name, T.StringType()) for name in columns(table)])
+def text_row_type(names: list[str]) -> T.StructType:
+    """Row struct with the named columns read as text (numbers may be quoted on the wire)."""
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
 def source_type() -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in SOURCE_FIELDS])
 
 
-def wire_schema(table: str) -> T.StructType:
+def wire_schema(table: str, before: list[str] | None = None) -> T.StructType:
     """One parse schema that covers every value form of a topic.
 
     Envelopes nest under `payload` (with or without the `schema` block), bare
     envelopes carry the same fields at the top, and flat rows put the table's
     columns at the top. Only the `type` of the schema block is read, so the long
-    block is skipped by the parser rather than copied.
+    block is skipped by the parser rather than copied. Of before images, the columns
+    `before` are read (all by default).
     """
     envelope = [
-        T.StructField("before", text_row_type(table)),
-        T.StructField("after", text_row_type(table)),
+        T.StructField("before", text_row_type(before or columns(table))),
+        T.StructField("after", text_row_type(columns(table))),
         T.StructField("source", source_type()),
         T.StructField("op", T.StringType()),
         T.StructField("ts_ms", T.StringType()),

@@ -12,6 +12,7 @@ Working folders must be on storage that every executor and the driver share;
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -24,13 +25,20 @@ from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
 from changeflow.plans import rentals
 from changeflow.sinks.outputs import count_bytes
+from changeflow.sinks.stored import is_complete
 
 VERSION_COLUMNS = ["entity_id", "file", "pos", "row_no", "partition", "offset", "row"]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; an error when it is not set."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    When it is not set, a session on one machine gets a temporary folder; on a cluster it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir must name a folder shared by the driver and all executors")
     return root.rstrip("/")
@@ -80,7 +88,7 @@ def maintain_table(records: DataFrame, table: str, topic: str, path: str, checkp
         spark = batch.sparkSession
         if partitions:
             batch = batch.repartition(partitions)
-        changes = decode.good_changes(decode.decode_changes(batch, table, topic)).where(
+        changes = decode.good_changes(decode.decode_changes(batch, table, topic, before=["id"])).where(
             F.col("entity_id").isNotNull())
         _last_per_id(changes.select(*VERSION_COLUMNS)).write.mode("overwrite").parquet(
             f"{path}/deltas/batch_id={batch_id}")
@@ -141,12 +149,12 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _is_complete(spark, f"{work_dir}/output/batch_id={batch_id}"):
+        if is_complete(spark, f"{work_dir}/output/batch_id={batch_id}"):
             return
         batch = (batch.repartition(partitions) if partitions else batch).persist()
         try:
             for table in ("movie", "customer"):
-                changes = decode.good_changes(decode.decode_changes(batch, table, topic[table]))
+                changes = decode.good_changes(decode.decode_changes(batch, table, topic[table], before=["id"]))
                 positioned = changes.where(
                     F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
                     & F.col("row_no").isNotNull())
@@ -154,7 +162,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                  .repartition("entity_id")
                  .write.mode("overwrite").partitionBy("bucket")
                  .parquet(f"{work_dir}/versions/{table}/batch_id={batch_id}"))
-            rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"]))
+            rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"], before=["id"]))
             events = rentals.positioned_rentals(rental_changes).persist()
             histories = {}
             for table, key in (("movie", "_movie_id"), ("customer", "_customer_id")):
@@ -173,12 +181,6 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     return _start(records, process, f"{work_dir}/checkpoint", trigger, "enrichment")
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` was committed."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 def _version_schema(table: str):
     from pyspark.sql import types as T
 

@@ -103,3 +103,14 @@ def test_text_that_is_almost_json_is_malformed(spark):
     d = _decoded(spark, rows)
     assert [d[i]["form"] for i in range(4)] == ["malformed", "malformed", "flat", "envelope"]
     assert d[3]["snapshot"] is False
+
+
+def test_text_fields_named_like_envelope_blocks_are_ignored(spark):
+    # made-up flat rows with unknown text fields called `source`, `schema` and `payload`
+    rows = [
+        (key(1), json.dumps({"source": "web", **MOVIE}), 0, 0),
+        (key(1), json.dumps({**MOVIE, "schema": "v2"}), 0, 1),
+        (key(1), json.dumps({"payload": "none", **MOVIE}), 0, 2),
+    ]
+    d = _decoded(spark, rows)
+    assert [(d[i]["form"], d[i]["row"].asDict()) for i in range(3)] == [("flat", MOVIE)] * 3

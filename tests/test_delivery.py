@@ -51,7 +51,7 @@ def test_compact_contacts_and_outbox(spark, data_dir, folder):
     for k in order:
         c = rows[k][3]
         h = c["twitter_handle"]
-        if h is None or h == "":
+        if h in (None, "", "@"):
             continue
         email = (h[1:] if h.startswith("@") else h) + "@example.com"
         contacts[email] = (c["id"], rows[k][1]["id"])
