@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 
 from changeflow import jobs
 from changeflow.operators import tables
+from changeflow.plans import rentals, shop
+from changeflow.sources.records import read_table_files
 
 MOVIE = "id long, main_actor string, title string, year int"
 
@@ -32,11 +34,22 @@ def test_applying_a_diff_to_old_gives_new(spark, old, new):
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
 
+def _stays_on_the_jvm(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return not any(node in plan for node in PYTHON_NODES)
+
+
 @pytest.mark.parametrize("job", [
-    jobs.enrich_rentals_latest, jobs.enrich_rentals_as_of, jobs.late_dimension_misses, jobs.fold_latest_table,
-    jobs.decode_change_values, jobs.word_count_batch, jobs.accept_rental_requests, jobs.capture_lag_percentiles,
-    jobs.dimension_version_history, jobs.enrich_rentals_db_lookup,
+    jobs.late_dimension_misses, jobs.fold_latest_table, jobs.decode_change_values, jobs.word_count_batch,
+    jobs.capture_lag_percentiles, jobs.dimension_version_history,
 ])
 def test_core_plans_stay_on_the_jvm(spark, data_dir, job):
-    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert _stays_on_the_jvm(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_plans_of_stored_results_stay_on_the_jvm(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    feeds = rentals.ShopFeeds.load(spark, folder)
+    for plan in (rentals.enrich_latest, rentals.enrich_as_of, rentals.enrich_db_lookup):
+        assert _stays_on_the_jvm(plan(feeds))
+    assert _stays_on_the_jvm(shop.accept_requests(feeds, read_table_files(spark, folder, "rental_requests")))
