@@ -1,11 +1,11 @@
-"""Removal of passages that many documents share, found as content-defined line chunks.
-
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends,
-so a shared passage is cut at the same lines wherever it stands, also after lines
-were added or removed before it. A line of 50 words or more is a passage by
-itself and forms its own chunk. Chunks of several lines, and such long lines, are
-removed everywhere but at their first occurrence once their bytes are known to
-be equal.
+"""Removal of passages that stand in an earlier document, found as content-defined chunks of lines.
+
+A passage is a run of lines with `PASSAGE_WORDS` words or more. From every line on, and
+up to every line, the shortest run of that many words is one chunk. Its ends depend on
+nothing but its own lines, so a shared passage holds the same chunks wherever it stands,
+and they cover all of its lines. Chunks are removed everywhere but at their first
+occurrence once their bytes are known to be equal. The first occurrence of a line is
+never removed, as no earlier chunk can hold it.
 """
 
 from __future__ import annotations
@@ -17,82 +17,118 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import WordHashes, stored, window_hashes
-
-#: Lines whose hashes decide on a boundary.
-ROLLING_LINES = 2
-#: One boundary in so many lines.
-MEAN_LINES = 3
-LONG_LINE_WORDS = 50
-
-
-def line_chunks(text: str, hashes: WordHashes) -> list[tuple[int, int]]:
-    """(first line, line after the last) of each chunk of a text's lines."""
-    lines = text.split("\n")
-    codes = hashes.of(lines)
-    ends = np.zeros(len(lines), bool)
-    ends[ROLLING_LINES - 1:] = window_hashes(codes, ROLLING_LINES) % np.uint64(MEAN_LINES) == 0
-    for i, line in enumerate(lines):
-        if len(line) >= 2 * LONG_LINE_WORDS - 1 and len(line.split()) >= LONG_LINE_WORDS:
-            ends[max(0, i - 1)] = ends[i] = True
-    ends[-1] = True
-    stops = (np.flatnonzero(ends) + 1).tolist()
-    return list(zip([0, *stops[:-1]], stops))
-
-
-def _passages(with_text: bool):
-    """A mapInArrow function that emits the chunks that may be removed."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            ids, starts, keys, texts = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                value = text.as_py()
-                lines = value.split("\n")
-                for first, stop in line_chunks(value, hashes):
-                    chunk = "\n".join(lines[first:stop])
-                    if chunk.strip() and (stop - first > 1 or len(chunk.split()) >= LONG_LINE_WORDS):
-                        ids.append(doc_id)
-                        starts.append(first)
-                        keys.append(chunk)
-            digests = pa.array(WordHashes().of(keys).view(np.int64), pa.int64())
-            columns = [pa.array(ids, batch.column("doc_id").type), pa.array(starts, pa.int32()), digests]
-            names = ["doc_id", "first_line", "hash"]
-            if with_text:
-                columns.append(pa.array(keys, pa.string()))
-                names.append("chunk")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-    return emit
+from changeflow.llm.tables import WordHashes, mix, stored
+
+PASSAGE_WORDS = 50
+#: Odd factor between the places of a chunk's lines in its hash, and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count + 1, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors, dtype=np.uint64)
+
+
+def line_chunks(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last, and hash of each chunk; neighbouring chunks overlap."""
+    words = np.fromiter((len(line.split()) for line in lines), np.int64, len(lines))
+    before = np.concatenate([[0], np.cumsum(words)])
+    if before[-1] < PASSAGE_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    filled = np.flatnonzero(words)
+    stops = np.searchsorted(before, before[filled] + PASSAGE_WORDS)
+    starts = np.searchsorted(before, before[filled + 1] - PASSAGE_WORDS, side="right") - 1
+    ahead, back = stops <= len(lines), starts >= 0
+    spans = np.unique(np.concatenate([filled[ahead] << 32 | stops[ahead], starts[back] << 32 | filled[back] + 1]))
+    first, stop = spans >> 32, spans & 0xFFFFFFFF
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.of(lines) * _powers(FACTOR, len(lines) - 1), dtype=np.uint64)])
+    return first, stop, mix((sums[stop] - sums[first]) * _powers(INVERSE, len(lines))[first])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = WordHashes()
+    for batch in batches:
+        found = [line_chunks(text.as_py().split("\n"), hashes) for text in batch.column("text")]
+        rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        first, stop, codes = (np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(first.astype(np.int32)),
+             pa.array(stop.astype(np.int32)), pa.array(codes.view(np.int64))], names=["doc_id", "first_line", "stop_line", "hash"])
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of the chunks listed in `wanted`, as far as the row's text holds them."""
+    hashes = WordHashes()
+    for batch in batches:
+        for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column("wanted").to_pylist()):
+            lines = text.as_py().split("\n")
+            first, stop, codes = line_chunks(lines, hashes)
+            held = {(a, c): b for a, b, c in zip(first.tolist(), stop.tolist(), codes.view(np.int64).tolist())}
+            known = [w for w in wanted if (w["first_line"], w["hash"]) in held]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([doc_id.as_py()] * len(known), batch.column("doc_id").type),
+                 pa.array([w["first_line"] for w in known], pa.int32()), pa.array([w["hash"] for w in known], pa.int64()),
+                 pa.array([w["is_first"] for w in known], pa.bool_()),
+                 pa.array(["\n".join(lines[w["first_line"]:held[w["first_line"], w["hash"]]]) for w in known], pa.string())],
+                names=["doc_id", "first_line", "hash", "is_first", "chunk"])
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
-    """`doc_id, first_line` of every chunk that repeats an earlier one byte for byte.
+    """`doc_id, first_line, hash` of every chunk that repeats an earlier one byte for byte.
 
-    The first occurrence is that with the smallest (doc_id, line). Hashes alone travel
-    until it is known which repeat; only those chunks' texts are then compared. Repeats
-    grow with the documents, so joins with them sort and merge at every size.
+    The first occurrence is that with the smallest (doc_id, line); chunks that overlap it
+    are no repeats. Hashes alone travel until it is known which repeat; only those chunks'
+    texts are then compared. Repeats grow with the documents, so joins with them sort and
+    merge at every size.
     """
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, first_line int, hash bigint"
-    firsts = stored(texts.mapInArrow(_passages(False), schema).groupBy("hash")
-                    .agg(F.min(F.struct("doc_id", "first_line")).alias("first"), F.count("*").alias("n"))
-                    .filter("n > 1").select("hash", "first"), "repeated-chunks")
-    found = stored(texts.mapInArrow(_passages(True), f"{schema}, chunk string").join(firsts.hint("merge"), "hash"),
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    chunks = stored(texts.mapInArrow(_chunks, f"doc_id {id_type}, first_line int, stop_line int, hash bigint"), "chunks")
+    firsts = (chunks.groupBy("hash")
+              .agg(F.min(F.struct("doc_id", "first_line", "stop_line")).alias("first"), F.count("*").alias("n"))
+              .filter("n > 1").select("hash", "first"))
+    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("first_line") == F.col("first.first_line"))
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("first_line") >= F.col("first.stop_line"))
+    wanted = (chunks.join(firsts.hint("merge"), "hash").filter(is_first | apart)
+              .groupBy("doc_id").agg(F.collect_set(F.struct("first_line", "hash", is_first.alias("is_first"))).alias("wanted")))
+    found = stored(texts.join(stored(wanted, "repeated-chunks").hint("merge"), "doc_id")
+                   .mapInArrow(_texts, f"doc_id {id_type}, first_line int, hash bigint, is_first boolean, chunk string"),
                    "repeated-texts")
-    is_first = F.struct("doc_id", "first_line") == F.col("first")
-    kept = found.filter(is_first).select("hash", F.col("chunk").alias("first_chunk")).dropDuplicates(["hash"])
-    return (found.filter(~is_first).join(kept.hint("merge"), "hash").filter(F.col("chunk") == F.col("first_chunk"))
-            .select("doc_id", "first_line").distinct())
+    kept = found.filter("is_first").select("hash", F.col("chunk").alias("first_chunk")).dropDuplicates(["hash"])
+    return (found.filter("not is_first").join(kept.hint("merge"), "hash").filter(F.col("chunk") == F.col("first_chunk"))
+            .select("doc_id", "first_line", "hash").distinct())
+
+
+def without_chunks(text: str, gone: set[tuple[int, int]], hashes: WordHashes) -> tuple[str, int]:
+    """`text` without the chunks in `gone`, as (first line, hash), and the number of passages they made up.
+
+    Lines without words between two removed lines go with them.
+    """
+    lines = text.split("\n")
+    first, stop, codes = line_chunks(lines, hashes)
+    cut = np.zeros(len(lines), bool)
+    for a, b, code in zip(first.tolist(), stop.tolist(), codes.view(np.int64).tolist()):
+        if (a, code) in gone:
+            cut[a:b] = True
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    for a, b in zip(filled, filled[1:]):
+        if cut[a] and cut[b]:
+            cut[a:b] = True
+    count = int(cut[0]) + int((cut[1:] & ~cut[:-1]).sum())
+    return "\n".join(line for line, out in zip(lines, cut.tolist()) if not out), count
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """All rows of `documents` with repeated passages cut from `text`, and `removed_chunks`, their number.
 
-    Null and empty texts, and rows without a doc_id, stay as they are. Rows that repeat a
-    doc_id are treated alike. A column named `removed_chunks` is replaced.
+    Every run of equal lines with `PASSAGE_WORDS` words or more that stands in an earlier
+    document, or earlier in the same one, is cut. Null and empty texts, and rows without a
+    doc_id, stay as they are. A column named `removed_chunks` is replaced.
     """
     removed = (repeated_passages(documents).groupBy("doc_id")
-               .agg(F.sort_array(F.collect_list("first_line")).alias("_removed")))
+               .agg(F.collect_list(F.struct("first_line", "hash")).alias("_removed")))
     fields = [f for f in documents.schema.fields if f.name != "removed_chunks"]
     names = [f.name for f in fields]
     joined = (documents.select(*names).join(stored(removed, "removed-chunks").hint("merge"), "doc_id", "left")
@@ -105,10 +141,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
             texts, counts = [], []
             for text, gone in zip(batch.column("text").to_pylist(), batch.column("_removed").to_pylist()):
                 count = 0
-                if gone:
-                    lines, chunks = text.split("\n"), line_chunks(text, hashes)
-                    keep = [lines[a:b] for a, b in chunks if a not in set(gone)]
-                    text, count = "\n".join(line for part in keep for line in part), len(chunks) - len(keep)
+                if gone and text is not None:
+                    text, count = without_chunks(text, {(g["first_line"], g["hash"]) for g in gone}, hashes)
                 texts.append(text)
                 counts.append(count)
             columns = [pa.array(texts, batch.column("text").type) if n == "text" else batch.column(n) for n in names]

@@ -199,6 +199,23 @@ def test_repeated_passages_stay_once(spark, documents, nothing):
     assert line_chunks.remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_of_short_lines_are_cut_whole(spark):
+    rows = []
+    for size in (2, 3, 4, 5, 6, 8):
+        for k in range(10):
+            passage = "\n".join(prose(1000 * size + 10 * k + i, -(-54 // size)) for i in range(size))
+            rows += [(len(rows) + j, f"start {size} {k} {j}\n{passage}\nend {size} {k} {j}") for j in range(2)]
+    song = "\n".join(["la la la la la"] * 25)
+    rows += [(900, song), (901, "\n".join(prose(9000 + i, 12) for i in range(4))), (902, "\n".join(prose(9000 + i, 12) for i in range(4)))]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc_id, text in rows[:-3]:
+        lines = text.split("\n")
+        assert got[doc_id].text == (text if doc_id % 2 == 0 else f"{lines[0]}\n{lines[-1]}")
+        assert got[doc_id].removed_chunks == doc_id % 2
+    assert got[900].text == "\n".join(["la la la la la"] * 10)
+    assert got[902].text == rows[-1][1]
+
+
 def test_pseudonyms_keep_format_and_links(spark, nothing):
     # Made-up personal values, valid and invalid ones.
     good = ["4929348385146306", "4929-3483-8514-6306", "1987-05-23", "23/05/1987", "+1 (017) 555-7713", "97.51.17.173", "078-05-1120", "a.b7@example.com", "0f" * 20]
