@@ -189,15 +189,8 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """One row per document: `doc_id`, `text_id` and its near-duplicate class `class_id`.
-
-    `class_id` is the smallest doc_id of the class; a document like no other is a
-    class of its own. A null text counts as empty, and all empty texts are exact
-    copies. Texts without words, and texts found only in rows without a doc_id,
-    link only to exact copies. Rows that repeat a doc_id are kept and classed by
-    their own text. Other columns are ignored.
-    """
+def _rooted(documents: DataFrame) -> DataFrame:
+    """`doc_id`, the hash `node` of its text and the hash `root` that names its class, one row per document."""
     texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("node", F.unhex(F.md5("text"))))
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -219,12 +212,27 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
 
     firsts = copies.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    named = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    bodies = (texts.filter("doc_id is not null").unionByName(texts.filter("doc_id is null").dropDuplicates(["node"]))
+              .select("node", named.alias("name"), "text"))
+    firsts = firsts.select("node", named.alias("name"))
     ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(firsts, "node")
-    pairs = (ends.join(texts, ["doc_id", "node"]).groupBy("a", "b")
+    pairs = (ends.join(bodies, ["name", "node"]).groupBy("a", "b")
              .agg(F.min("text").alias("text_a"), F.max("text").alias("text_b")))
     roots = components(pairs.mapInArrow(_similar, "a binary, b binary"))
 
-    classed = copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicate_classes(documents: DataFrame) -> DataFrame:
+    """One row per document: `doc_id`, `text_id` and its near-duplicate class `class_id`.
+
+    `class_id` is the smallest doc_id of the class, null when none of its rows has one; a
+    document like no other is a class of its own. A null text counts as empty, and all
+    empty texts are exact copies. Texts without words link only to exact copies. Rows that
+    repeat a doc_id are kept and classed by their own text. Other columns are ignored.
+    """
+    classed = _rooted(documents)
     named = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return classed.join(named, "root").select("doc_id", F.hex("node").alias("text_id"), "class_id")
 
@@ -232,11 +240,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 def keep_one_per_class(documents: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate class, with all its columns.
 
-    Rows that repeat both its id and its text count once.
+    Classes are told apart by their texts, so unrelated documents that share a doc_id, or
+    have none, are all kept. Rows that repeat both id and text count once.
     """
-    first = (near_duplicate_classes(documents).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-             .groupBy("class_id").agg(F.min("text_id").alias("text_id")))
-    text_id = F.upper(F.md5(F.coalesce("text", F.lit(""))))
+    first = _rooted(documents).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
+    text_id = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     marked = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).withColumn("_text", text_id)
-    first = first.select(F.coalesce(F.col("class_id").cast("string"), F.lit("")).alias("_id"), F.col("text_id").alias("_text"))
+    first = first.select(F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("_id"), F.col("first.node").alias("_text"))
     return marked.join(first, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")

@@ -50,6 +50,13 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_unrelated_texts_without_own_id_are_kept(spark):
+    texts = [prose(2000 + i, 60) for i in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0] + " end")]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 8 and {r.text.removesuffix(" end") for r in kept} == set(texts)
+
+
 def test_dart_signatures_estimate_weighted_jaccard():
     pick = np.random.default_rng(5)
     elements = np.sort(pick.integers(1, 1 << 62, 400).astype(np.uint64))
