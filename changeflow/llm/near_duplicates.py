@@ -13,8 +13,10 @@ of such links.
 3. Texts that agree on all coordinates of a band share a bucket. Inside a
    bucket, signatures are compared in blocks of bounded size, and only the
    strongest links that join its members into trees leave the task.
-4. The links are checked on the whole texts, and the classes are the connected
-   components of those that hold.
+4. The links are checked on the whole texts. Where one fails, it may have taken the
+   place of a true link, so in those buckets all alike texts that are still apart
+   are compared in whole.
+5. The classes are the connected components of the links that hold.
 """
 
 from __future__ import annotations
@@ -145,7 +147,66 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         links = strongest_links(np.cumsum(new), marks)
         node = table.column("node").combine_chunks()
         a, b = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
-        yield pa.RecordBatch.from_arrays([node.take(a), node.take(b)], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([node.take(a), node.take(b), table.column("band").combine_chunks().take(a)],
+                                         names=["a", "b", "band"])
+
+
+def apart(band: int, labels: np.ndarray, marks: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a bucket with the later rows that look alike but have another label.
+
+    A pair is left to the first bucket that it shares. `labels` may change between steps.
+    """
+    for x in range(len(labels) - 1):
+        rest = np.flatnonzero(labels[x + 1:] != labels[x]) + x + 1
+        agree = (marks[rest] == marks[x]).mean(axis=1)
+        rest = rest[(agree - 1 / 256) / (1 - 1 / 256) >= LEAST_ESTIMATE]
+        if len(rest):
+            rest = rest[bands[x][(bands[rest] == bands[x]).argmax(axis=1)] == band]
+        if len(rest):
+            yield x, rest
+
+
+def true_links(texts: list[str], labels: np.ndarray, pairs: Iterator[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Those of `pairs` that are near copies and join two labels; joined labels become one."""
+    hashes = WordHashes()
+    sets = [shingle_weights(text, hashes) for text in texts]
+    known, places = np.unique(np.concatenate([e for e, _ in sets]), return_inverse=True)
+    places = np.split(places, np.cumsum([len(e) for e, _ in sets])[:-1])
+    totals, row, links = np.array([w.sum() for _, w in sets]), np.zeros(len(known)), []
+    for x, others in pairs:
+        row[places[x]] = sets[x][1]
+        for y in others.tolist():
+            if labels[x] != labels[y]:
+                shared = np.minimum(row[places[y]], sets[y][1]).sum()
+                if shared / (totals[x] + totals[y] - shared) >= SIMILARITY:
+                    links.append((x, y))
+                    labels[labels == labels[y]] = labels[x]
+        row[places[x]] = 0
+    return links
+
+
+def _bucket_rest(with_text: bool):
+    """A mapInArrow function that emits the members of buckets that have pairs apart, or the true links among them."""
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["band", "low", "high"]):
+            keys = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("band", "low", "high")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows]):
+                group = table.slice(start, stop - start).combine_chunks()
+                labels = np.unique(np.array([x.hex() for x in group.column("root").to_pylist()]), return_inverse=True)[1]
+                marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+                bands = np.array(group.column("bands").to_pylist(), np.int64)
+                pairs = apart(int(keys[0, start]), labels, marks, bands)
+                if with_text:
+                    links = true_links(group.column("text").to_pylist(), labels, pairs)
+                    a, b = (group.column("node").take(pa.array([x[k] for x in links], pa.int64())) for k in (0, 1))
+                    yield from pa.table({"a": a, "b": b}).to_batches()
+                else:
+                    found = np.zeros(len(labels), bool)
+                    for x, others in pairs:
+                        found[x] = found[others] = True
+                    yield from group.filter(pa.array(found)).to_batches()
+    return emit
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,24 +264,40 @@ def _rooted(documents: DataFrame) -> DataFrame:
     shared = member.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (member.join(shared, "band")
-             .select("node", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-             .join(distinct.select("node", "marks"), "node"))
-    links = (dealt.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "node")
-             .mapInArrow(_bucket_links, "a binary, b binary"))
-    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+    bucket = ["band", "low", "high"]
+
+    def dealt(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The members of `buckets` in blocks, with the columns of `nodes`, sorted by block."""
+        return (member.join(buckets, "band")
+                .select("node", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+                .select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+                .join(nodes, "node").repartition(*bucket).sortWithinPartitions(*bucket, "node"))
+
+    links = dealt(shared, distinct.select("node", "marks")).mapInArrow(_bucket_links, "a binary, b binary, band bigint")
+    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct(), "candidates")
 
     firsts = copies.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     named = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     bodies = (texts.filter("doc_id is not null").unionByName(texts.filter("doc_id is null").dropDuplicates(["node"]))
               .select("node", named.alias("name"), "text"))
     firsts = firsts.select("node", named.alias("name"))
-    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(firsts, "node")
+    ends = links.select("a", "b").distinct().select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(firsts, "node")
     pairs = (ends.join(bodies, ["name", "node"]).groupBy("a", "b")
              .agg(F.min("text").alias("text_a"), F.max("text").alias("text_b")))
-    roots = components(pairs.mapInArrow(_similar, "a binary, b binary"))
-
+    held = stored(pairs.mapInArrow(_similar, "a binary, b binary"), "true-links")
+    roots = components(held)
+
+    doubtful = links.join(held, ["a", "b"], "left_anti").select("band").distinct().join(shared, "band")
+    labelled = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rest = dealt(doubtful, labelled)
+    rest = stored(rest.mapInArrow(_bucket_rest(False), rest.schema), "texts-apart")
+    whole = (rest.select("node").distinct().join(firsts, "node").join(bodies, ["name", "node"])
+             .groupBy("node").agg(F.min("text").alias("text")))
+    more = (rest.join(whole, "node").repartition(*bucket).sortWithinPartitions(*bucket, "node")
+            .mapInArrow(_bucket_rest(True), "a binary, b binary"))
+    more = stored(more, "more-links")
+    if not more.isEmpty():
+        roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     return copies.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

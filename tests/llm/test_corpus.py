@@ -57,6 +57,18 @@ def test_unrelated_texts_without_own_id_are_kept(spark):
     assert len(kept) == 8 and {r.text.removesuffix(" end") for r in kept} == set(texts)
 
 
+def near_pairs(count):
+    """Texts in pairs at a similarity of 0.81; all other texts are at 0.79."""
+    base = " ".join(f"w{i}" for i in range(154))
+    return [" ".join([base, f"p{k}a p{k}b", *(f"t{k}x{side}x{i}" for i in range(18))]) for k in range(count) for side in (0, 1)]
+
+
+def test_true_links_survive_among_texts_just_below(spark):
+    rows = list(enumerate(near_pairs(60)))
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_dart_signatures_estimate_weighted_jaccard():
     pick = np.random.default_rng(5)
     elements = np.sort(pick.integers(1, 1 << 62, 400).astype(np.uint64))
