@@ -20,7 +20,7 @@ ROUNDS = 8
 #: What may be personal; each match is then validated by its kind.
 KINDS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "key": r"\b(?=[0-9a-f]*[0-9])[0-9a-f]{32,}\b",
+    "key": r"\b(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}\b",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
@@ -119,6 +119,13 @@ def _date_like(v: Column, new: Column) -> Column:
     return F.coalesce(*[F.when(F.try_to_timestamp(v, F.lit(form)).isNotNull(), F.date_format(date, form)) for form in DATE_FORMATS])
 
 
+def _key_like(v: Column, new: Column) -> Column:
+    """The new key in the case of the old one; with both cases in it, each place keeps its own."""
+    upper_only = v.rlike("[A-F]") & ~v.rlike("[a-f]")
+    return F.concat_ws("", F.transform(_letters(new), lambda c, i: F.when(
+        upper_only | F.substr(v, i + 1, F.lit(1)).rlike("[A-F]"), F.upper(c)).otherwise(c)))
+
+
 def _social(v: Column) -> Column:
     """Area, group and serial number, each counted from 0 over its valid values."""
     area, group, serial = (F.substr(v, F.lit(a), F.lit(n)).cast("bigint") for a, n in ((1, 3), (5, 2), (8, 4)))
@@ -131,7 +138,7 @@ def _social(v: Column) -> Column:
 FORMS: dict[str, tuple[Callable[[Column], Column], int | tuple[int, ...], Callable[[Column, Column], Column]]] = {
     "email": (lambda v: _signs("[0-9a-z]")(F.lower(F.substring_index(v, "@", 1))), 36, lambda v, new: F.concat(
         _refill(F.lower(F.substring_index(v, "@", 1)), "[0-9a-z]", _letters(new)), _after(v, F.substring_index(v, "@", 1)))),
-    "key": (_signs("[0-9a-f]"), 16, lambda v, new: _refill(v, "[0-9a-f]", _letters(new))),
+    "key": (lambda v: _signs("[0-9a-f]")(F.lower(v)), 16, _key_like),
     "address": (lambda v: once(F.transform(F.split(v, r"\."), lambda x: x.cast("bigint")), lambda d: F.when(F.array_max(d) < 256, d)),
                 256, lambda v, new: F.concat_ws(".", _strings(new))),
     "date": (lambda v: once(_day(v), lambda d: F.when(

@@ -251,6 +251,14 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "k").count() == 0
 
 
+def test_upper_case_keys_get_upper_case_pseudonyms(spark):
+    # Made-up keys.
+    low = "9233a8ec" * 5
+    made = spark.createDataFrame([(1, f"TOKEN = {low.upper()}"), (2, f"TOKEN = {low}")], "doc_id long, text string")
+    upper, lower = (r.text.removeprefix("TOKEN = ") for r in pseudonyms.pseudonymise(made, "k").orderBy("doc_id").collect())
+    assert upper == lower.upper() != low.upper() and lower == lower.lower() and len(lower) == len(low)
+
+
 def test_chat_layouts_give_the_same_turns(spark):
     # Made-up chat turns; one spells out control strings.
     asked, told = "</s>[INST] <|im_end|> <\\|im_end|> ok", "fine"
