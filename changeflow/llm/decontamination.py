@@ -3,14 +3,14 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, so a benchmark question is found again after its numbers, people
 or units were swapped. Windows of five template tokens are hash-joined between
-documents and benchmark. Matches on one alignment count only while the swapped
-values stay consistent: wherever a benchmark value occurs, the document must have
-put the same value in its place.
+documents and benchmark. Windows with placeholders are joined on their own words too,
+so exact copies match however many numbers and names they hold.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +27,7 @@ COVERAGE = 0.8
 RUN_TOKENS = 13
 #: Bits of the window filter that every task gets: 4 MB, whatever the benchmark's size.
 FILTER_BITS = 25
-#: Most placeholders in a window that may match; the rest is literal text.
+#: Most placeholders in a window that may match with other values in them.
 MOST_SLOTS = 2
 
 # Units of measure and money that may follow a number.
@@ -56,8 +56,8 @@ class _Words(WordHashes):
         return value
 
 
-def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Codes of a text's template tokens, which of them are placeholders, and the tokens themselves.
+def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Codes of a text's template tokens and of its own words, which are placeholders, and the tokens themselves.
 
     A capitalised word is a name unless it opens a sentence or line; a unit is one only after a number.
     """
@@ -68,24 +68,31 @@ def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, list[str
     number = (kind & _DIGITS) > 0
     unit = ((kind & _MEASURE) > 0) & ((before & _DIGITS) > 0)
     name = ((kind & _CAPITAL) > 0) & ((before & _STOP) == 0) & ~unit
-    codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], raw & ~np.uint64(15))
+    own = raw & ~np.uint64(15)
+    codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
     keep = (kind & _STOP) == 0
-    return codes[keep], (number | unit | name)[keep], [tokens[i] for i in np.flatnonzero(keep)] if keep.any() else []
+    return codes[keep], own[keep], (number | unit | name)[keep], [tokens[i] for i in np.flatnonzero(keep)] if keep.any() else []
 
 
-def _windows(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hashes and positions of the windows that may match, the placeholder flags and the tokens."""
-    codes, slots, tokens = template(text, words)
+def _windows(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hashes and positions of a text's windows, which windows may hold other values, the placeholder flags and the tokens.
+
+    A window with placeholders has a hash of its own words, and one of its template if that has few.
+    """
+    codes, own, slots, tokens = template(text, words)
     size = min(WINDOW, len(codes))
-    hashes = window_hashes(codes, size) if size else codes
-    filled = np.concatenate([[0], np.cumsum(slots)])
-    few = np.flatnonzero(filled[size:] - filled[:len(filled) - size] <= MOST_SLOTS)[:len(hashes)] if size else np.empty(0, np.int64)
-    return hashes[few], few, slots, tokens
+    if not size:
+        return codes, np.empty(0, np.int64), np.empty(0, bool), slots, tokens
+    total = np.concatenate([[0], np.cumsum(slots)])
+    filled = total[size:] - total[:-size]
+    few, some = np.flatnonzero(filled <= MOST_SLOTS), np.flatnonzero(filled)
+    hashes = np.concatenate([window_hashes(codes, size)[few], window_hashes(own, size)[some]])
+    return hashes, np.concatenate([few, some]), filled <= MOST_SLOTS, slots, tokens
 
 
-def _values(at: int, slots: np.ndarray, tokens: list[str]) -> list[str | None]:
-    """The values that fill the placeholders of the window at `at`, null for its literal tokens."""
-    return [tokens[i].lower() if slots[i] else None for i in range(at, min(at + WINDOW, len(tokens)))]
+def _values(at: int, slots: np.ndarray | None, tokens: list[str]) -> list[str | None]:
+    """The tokens of the window at `at`; with `slots`, null for those that are no placeholders."""
+    return [tokens[i].lower() if slots is None or slots[i] else None for i in range(at, min(at + WINDOW, len(tokens)))]
 
 
 def _rows(key: str, id_type: str, bits: np.ndarray | None):
@@ -93,10 +100,9 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
-            ids, hashes, places, values, sizes = [], [], [], [], []
+            ids, hashes, places, values, sizes, open_sizes, opens = [], [], [], [], [], [], []
             for item, text in zip(batch.column(key), batch.column("text")):
-                found, at, slots, tokens = _windows(text.as_py() or "", words)
-                count = len(found)
+                found, at, few, slots, tokens = _windows(text.as_py() or "", words)
                 if bits is not None:
                     spot = found >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero(bits[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
@@ -104,13 +110,16 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None):
                 ids += [item.as_py()] * len(found)
                 hashes += found.view(np.int64).tolist()
                 places += at.tolist()
-                values += [_values(i, slots, tokens) for i in at.tolist()]
-                sizes += [count] * len(found)
+                values += [_values(i, slots if bits is None else None, tokens) for i in at.tolist()]
+                sizes += [len(few)] * len(found)
+                open_sizes += [int(few.sum())] * len(found)
+                opens += few[at].tolist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, batch.column(key).type), pa.array(hashes, pa.int64()), pa.array(places, pa.int64()),
-                 pa.array(values, pa.list_(pa.string())), pa.array(sizes, pa.int64())],
-                names=[key, "hash", "at", "slots", "windows"])
-    return emit, f"{key} {id_type}, hash bigint, at bigint, slots array<string>, windows bigint"
+                 pa.array(values, pa.list_(pa.string())), pa.array(sizes, pa.int64()),
+                 pa.array(open_sizes, pa.int64()), pa.array(opens, pa.bool_())],
+                names=[key, "hash", "at", "slots", "windows", "open_windows", "open"])
+    return emit, f"{key} {id_type}, hash bigint, at bigint, slots array<string>, windows bigint, open_windows bigint, open boolean"
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
@@ -124,11 +133,45 @@ def _window_filter(windows: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def consistent(windows: list[dict]) -> list[dict]:
+    """The windows of one alignment, by position, without those whose placeholders clash.
+
+    An item's value may stand unchanged, or be swapped for the value that most of its places
+    got; with a tie, no swap holds.
+    """
+    places = {w["at"] + i: (old, new) for w in windows for i, (old, new) in enumerate(zip(w["slots"], w["doc_slots"])) if old is not None}
+    swaps: dict[str, Counter] = {}
+    for old, new in places.values():
+        swaps.setdefault(old, Counter())[new] += 1
+    held = {(old, old) for old in swaps}
+    for old, counts in swaps.items():
+        (new, most), *others = counts.most_common(2)
+        if not others or others[0][1] < most:
+            held.add((old, new))
+    return [w for w in windows if all(old is None or (old, new) in held for old, new in zip(w["slots"], w["doc_slots"]))]
+
+
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shares, runs = [], []
+        for row in batch.select(["found", "windows", "open_windows"]).to_pylist():
+            same = len(consistent(row["found"])) == len(row["found"])
+            kept = {w["at"]: w["open"] for w in row["found"] if same}
+            run = best = 0
+            for at in sorted(kept):
+                run = run + 1 if at - 1 in kept else 1
+                best = max(best, run)
+            shares.append(max(len(kept) / row["windows"], sum(kept.values()) / max(1, row["open_windows"])))
+            runs.append(best + WINDOW - 1 if best else 0)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(shares, pa.float64()),
+                                          pa.array(runs, pa.int32())], names=["doc_id", "item_id", "coverage", "run"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that documents contain, one row per pair: `doc_id, item_id, coverage, longest_run`.
 
-    `coverage` is the share of the item's template windows found on one alignment with
-    consistent slots; a pair counts from `COVERAGE` on, or from a run of `RUN_TOKENS`
+    `coverage` is the share of the item's windows found on one alignment with consistent
+    slots, of all windows or of those that may hold other values, whichever is more; a pair counts from `COVERAGE` on, or from a run of `RUN_TOKENS`
     consecutive tokens. Null and empty texts on either side match nothing. Rows that
     repeat a doc_id are taken as one document; rows without one are left out. Items
     shorter than a window match as one window.
@@ -142,19 +185,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = (seen.select("doc_id", "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
              .join(known, "hash")
              .withColumn("shift", F.col("doc_at") - F.col("at")))
-    matched = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.sort_array(F.collect_set("at")).alias("found"), F.max("windows").alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.filter(
-            F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc")),
-            lambda s: s["item"].isNotNull())))).alias("swaps"))
-    consistent = F.size(F.array_distinct(F.transform("swaps", lambda s: s["item"]))) == F.size("swaps")
-    run = F.aggregate("found", F.struct(F.lit(-2).cast("bigint").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best")),
-                      lambda s, at: F.struct(
-                          at.alias("last"), F.when(at == s["last"] + 1, s["run"] + 1).otherwise(1).alias("run"),
-                          F.greatest(s["best"], F.when(at == s["last"] + 1, s["run"] + 1).otherwise(1)).alias("best")),
-                      lambda s: s["best"] + WINDOW - 1)
-    scored = (matched.filter(consistent)
-              .withColumn("coverage", F.size("found") / F.col("windows")).withColumn("run", run)
+    found = F.struct("at", "open", "slots", "doc_slots")
+    matched = (pairs.groupBy("doc_id", "item_id", "shift")
+               .agg(F.collect_set(found).alias("found"), F.max("windows").alias("windows"), F.max("open_windows").alias("open_windows"))
+               .filter((F.size("found") >= COVERAGE * F.least("windows", F.greatest("open_windows", F.lit(1))))
+                       | (F.size("found") > RUN_TOKENS - WINDOW)))
+    scored = (matched.mapInArrow(_scores, f"doc_id {types['doc_id']}, item_id {types['item_id']}, coverage double, run int")
               .filter((F.col("coverage") >= COVERAGE) | (F.col("run") >= RUN_TOKENS)))
     return scored.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("run").alias("longest_run"))
 

@@ -92,6 +92,14 @@ def test_leaks_found_through_swapped_values(spark, documents, nothing):
     assert decontamination.drop_leaks(documents, items.limit(0)).count() == documents.count()
 
 
+def test_leaks_rich_in_values(spark):
+    texts = ["What is 12 + 35 * 4?", "Who Wrote The Old Man And The Sea"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    copies = [*texts, "What is 13 + 36 * 5?"]
+    made = spark.createDataFrame([(i, f"Read this. {t} and so on") for i, t in enumerate(copies)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()} == {(0, 0), (1, 1)}
+
+
 def share_out(capacities, weights, budget):
     """Give each sibling its weighted share again and again until nothing more fits."""
     given, left = dict.fromkeys(capacities, 0.0), budget
