@@ -155,8 +155,7 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shares, runs = [], []
         for row in batch.select(["found", "windows", "open_windows"]).to_pylist():
-            same = len(consistent(row["found"])) == len(row["found"])
-            kept = {w["at"]: w["open"] for w in row["found"] if same}
+            kept = {w["at"]: w["open"] for w in consistent(row["found"])}
             run = best = 0
             for at in sorted(kept):
                 run = run + 1 if at - 1 in kept else 1

@@ -92,12 +92,14 @@ def test_leaks_found_through_swapped_values(spark, documents, nothing):
     assert decontamination.drop_leaks(documents, items.limit(0)).count() == documents.count()
 
 
-def test_leaks_rich_in_values(spark):
-    texts = ["What is 12 + 35 * 4?", "Who Wrote The Old Man And The Sea"]
+def test_leaks_rich_in_values_or_with_one_changed_value(spark):
+    long_item = ("A baker takes 12 eggs from the cold shelf and stirs them slowly into the flour while the oven heats up and "
+                 "then puts 12 small loaves on a tray")
+    texts = ["What is 12 + 35 * 4?", "Who Wrote The Old Man And The Sea", long_item]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    copies = [*texts, "What is 13 + 36 * 5?"]
+    copies = [*texts[:2], long_item.replace("12 small", "15 small"), "What is 13 + 36 * 5?"]
     made = spark.createDataFrame([(i, f"Read this. {t} and so on") for i, t in enumerate(copies)], "doc_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()} == {(0, 0), (1, 1)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()} == {(0, 0), (1, 1), (2, 2)}
 
 
 def share_out(capacities, weights, budget):
