@@ -21,7 +21,11 @@ SLICES = 1 << 16
 
 
 def count_tokens(text: Column) -> Column:
-    """Words, numbers and punctuation marks of a text, a close bound on its tokens; 0 for null."""
+    """Words, numbers and punctuation marks of a text; 0 for null.
+
+    Subword tokenizers make more tokens of them, and not equally many in each language. For
+    exact shares of tokens, give `mix_sources` their real counts as `tokens`.
+    """
     return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+")), F.lit(0)).cast("bigint")
 
 
