@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import (decontamination, language, line_chunks, mixing, near_duplicates, neighbours, pseudonyms, quality,
-                            token_files)
+                            token_files, url_filters)
+from changeflow.llm.url_filters import Rule
 from changeflow.streaming.jobs import new_work_dir
 
 #: Share of training tokens per level of the domain, language and source tree; unlisted values weigh 1.
@@ -16,6 +17,9 @@ MIX_WEIGHTS = {"domain": {"long": 0.6, "short": 0.4}, "lang": {"en": 0.55, "de":
 #: Words from which a text belongs to the long-form domain.
 LONG_TEXT = 300
 END_ID = 0
+#: Sites that editors have allowed or blocked, with all their subdomains.
+SITE_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +95,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "documents-2026") -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced under `key`; keep a real key secret."""
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), key)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl every page: by the editors' rules, else by trees that learnt from the pages under those rules."""
+    pages = _table(spark, folder, "pages")
+    model = url_filters.fit_url_filter(url_filters.labelled_by_rules(pages, SITE_RULES))
+    return url_filters.filter_urls(pages, SITE_RULES, model)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeflow.streaming.jobs import new_work_dir
 
@@ -86,3 +87,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def finite_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
+    """The rows whose vector has no null or non-finite component and the length that most such vectors have."""
+    whole = rows.filter(F.col(column).isNotNull()).filter(
+        F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+    usual = whole.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return whole.filter(F.size(column) == (usual["n"] if usual else 0))
+
+
+def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long lists as the rows of a matrix, in the type of their items."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
