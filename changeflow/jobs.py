@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from changeflow import schemas
 from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
-from changeflow.plans import notify, rentals, shop, topics
+from changeflow.plans import demand, notify, outreach, rentals, shop, topics
 from changeflow.plans.rentals import DEFAULT_ACTOR, ShopFeeds
-from changeflow.sinks import outputs, stored
+from changeflow.sinks import outputs, personal, stored
 from changeflow.sources.records import read_records, read_table_files
 from changeflow.streaming import jobs as streams
 
@@ -122,6 +122,18 @@ def tap_record_counts(spark: SparkSession, folder: str, rows: int = 20) -> DataF
     return passed
 
 
+def audit_change_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that do not start from the row that the change before them left, counted per table and operation.
+
+    Each of them is written to the table `broken` with its position and problem.
+    """
+    work = streams.new_work_dir(spark, "change-chain")
+    parts = [topics.change_chain(read_records(spark, folder, t), t, _topic(t)) for t in CAPTURED]
+    checked = stored.keep(parts[0].unionByName(parts[1]).unionByName(parts[2]), f"{work}/checked")
+    outputs.archive(checked.where(F.col("problem").isNotNull()), f"{work}/broken")
+    return topics.chain_summary(checked)
+
+
 # Current tables and versions --------------------------------------------------
 
 def fold_latest_table(spark: SparkSession, folder: str, table: str = "movie") -> DataFrame:
@@ -149,6 +161,24 @@ def apply_changes_to_table(spark: SparkSession, folder: str, cut: str = "2026-03
     return stored.write_version(tables.apply_changes(stored.write_version(before, path), changes, "movie"), path)
 
 
+def run_column_updates(spark: SparkSession, folder: str, cut: str = "2026-03-01 00:00:00") -> DataFrame:
+    """The movie table stored before `cut` after a script that repeats, column by column, the updates received from `cut` on."""
+    path = f"{streams.new_work_dir(spark, 'movies')}/table"
+    before, changes = shop.table_and_changes(_feeds(spark, folder), "movie", cut)
+    updated = tables.apply_column_updates(stored.write_version(before, path), tables.column_updates(changes, "movie"), "movie")
+    return stored.write_version(updated, path)
+
+
+def undo_script_updates(spark: SparkSession, folder: str, since: str = "2026-03-19 09:00:00",
+                        until: str = "2026-03-19 09:10:00") -> DataFrame:
+    """What a script did to the movie table in a period, undone in the stored table where nothing has changed since."""
+    work, feeds = streams.new_work_dir(spark, "movies"), _feeds(spark, folder)
+    done = stored.keep(shop.script_updates(feeds, since, until), f"{work}/updates")
+    movies = stored.write_version(feeds.current("movie"), f"{work}/table")
+    stored.write_version(shop.undo_updates(movies, done), f"{work}/table")
+    return done
+
+
 def rekey_table_by_field(spark: SparkSession, folder: str, new_key: str = "customer_id",
                          keep_deleted: bool = False) -> DataFrame:
     """Per customer, the rental row changed most recently."""
@@ -236,6 +266,24 @@ def accept_rental_requests(spark: SparkSession, folder: str, rental_table: str |
     return decisions
 
 
+def peak_copies_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """The most rentals of each movie that were out at the same time: the copies that the shop needs."""
+    return demand.peak_copies(_feeds(spark, folder).current("rental"))
+
+
+def rank_actors_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Main actors ranked by the rentals of their movies in each week."""
+    feeds = _feeds(spark, folder)
+    return demand.actors_by_week(feeds.current("rental"), feeds.current("movie"))
+
+
+def measure_outreach_effect(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR, days: int = 14) -> DataFrame:
+    """How often customers rent again within `days` of a rental that triggered a contact, against all other rentals."""
+    feeds = _feeds(spark, folder)
+    contacted = rentals.enrich_as_of(feeds, actor).select(F.col("rental.id").alias("rental_id"))
+    return demand.outreach_effect(feeds.current("rental"), contacted, days)
+
+
 # Enrichment ----------------------------------------------------------------------
 
 def _published(spark: SparkSession, enriched: DataFrame, target: str | None) -> DataFrame:
@@ -333,6 +381,25 @@ def upsert_crm_contacts(spark: SparkSession, folder: str, suffix: str = "@exampl
     return stored.upsert_version(updates, contact_table or f"{work}/table", "email")
 
 
+def outreach_from_requests(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR, suffix: str = "@example.com",
+                           work: str | None = None, client: Callable[[], object] | None = None) -> DataFrame:
+    """Rental requests taken through the whole chain: saved rental, contact and message for each match.
+
+    Give the same folder `work` again to continue there: requests that it has decided are not repeated.
+    """
+    return outreach.run_outreach(_feeds(spark, folder), read_table_files(spark, folder, "rental_requests"),
+                                 read_table_files(spark, folder, "fact_files"), work or streams.new_work_dir(spark, "outreach"),
+                                 actor, suffix, client)
+
+
+def redact_deleted_customers(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
+    """Enriched rentals archived by customer, with the names and handles of customers since deleted taken out."""
+    feeds, archive = _feeds(spark, folder), streams.new_work_dir(spark, "customer-archive")
+    personal.archive_by_customer(rentals.enrich_as_of(feeds, actor), archive)
+    personal.redact_customers(spark, archive, shop.deleted_customers(feeds))
+    return personal.read_archive(spark, archive)
+
+
 def reply_to_chat_updates(spark: SparkSession, folder: str, text: str = DEFAULT_REPLY,
                           client: Callable[[], object] | None = None) -> DataFrame:
     """A fixed reply to each distinct inbound chat update, sent through `client` when given."""

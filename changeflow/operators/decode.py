@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow import schemas
 from changeflow.functions.json import key_id
@@ -55,21 +56,17 @@ def _any_not_null(cols: list[Column]) -> Column:
 
 def parse_values(records: DataFrame, table: str, value: str = "value", before: list[str] | None = None) -> DataFrame:
     """Add `_w`, the value parsed against the wire schema of `table`, and `form`."""
-    wire = schemas.wire_schema(table, before)
-    w = F.from_json(F.col(value), wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                                         "allowSingleQuotes": "false"})
+    # In a list with a last element after it, text that follows the first JSON value is an error or one element more.
+    values = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(",null]")), T.ArrayType(schemas.wire_schema(table, before)),
+                         {"allowSingleQuotes": "false"})
     # The parse sits in a one-element explode: filters on decoded fields cannot be
     # pushed below a generator, so they never copy the parse into the filter and
     # each value is parsed exactly once.
-    out = records.select("*", F.explode(F.array(w)).alias("_w"))
+    out = records.select("*", F.explode(F.array(values)).alias("_w")).withColumn("_w", F.when(F.size("_w") == 2, F.col("_w")[0]))
     w = F.col("_w")
     raw = F.col(value)
     is_tombstone = raw.isNull() | (F.trim(raw) == "null")
-    # The parser stops at the end of the first JSON value, so text after it has to be looked for.
-    text = F.rtrim(raw, F.lit(" \t\r\n"))
-    # A field of another type than expected is flagged too, such as a flat row's text field named `source`.
-    is_json = F.try_parse_json(raw).isNotNull()
-    is_malformed = w.isNull() | (w["_corrupt"].isNotNull() & ~is_json) | ~(text.endswith("}") | text.endswith("]"))
+    is_malformed = w.isNull()
     is_bare = _any_not_null([w["op"], w["source"], w["after"], w["before"]])
     is_flat = _any_not_null([w[c] for c in schemas.columns(table)] + [w[schemas.EVENT_TYPE_FIELD]])
     form = (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow import schemas
+from changeflow.sinks.stored import keep, new_work_dir
 
 
 def _log_order() -> Column:
@@ -57,6 +58,49 @@ def apply_changes(table: DataFrame, changes: DataFrame, table_name: str, key: st
     )
 
 
+def column_updates(changes: DataFrame, table: str) -> DataFrame:
+    """What an update script set: for each update with a row, the columns `changed` against its before image.
+
+    `changes` needs whole before images; a missing one counts as all null. Text compares exactly. The id is
+    what an update is found by, so it is never among the changed columns.
+    """
+    names = [c for c in schemas.columns(table) if c != "id"]
+    changed = F.array_compact(F.array(*[F.when(~F.col("before")[c].eqNullSafe(F.col("row")[c]), F.lit(c)) for c in names]))
+    return (changes.where((F.col("op") == "u") & F.col("row").isNotNull() & F.col("entity_id").isNotNull())
+            .select("entity_id", "partition", "offset", "row", changed.alias("changed")))
+
+
+def apply_column_updates(table: DataFrame, updates: DataFrame, table_name: str, order: Column | None = None) -> DataFrame:
+    """Set single columns of stored rows, each to the value of the last update that changed it.
+
+    `updates` has `entity_id, row` and the names of the `changed` columns. Other columns and rows keep their
+    values, updates of unknown ids do nothing, and the same updates again give the same table. The
+    last writers are found map-side, so an id updated very often sends one row per task.
+    """
+    order = order if order is not None else _log_order()
+    names = [c for c in table.columns if c in schemas.columns(table_name) and c != "id"]
+    last = updates.groupBy(F.col("entity_id").alias("_k")).agg(
+        *[F.max_by(F.struct(F.col("row")[c].alias("value")), F.when(F.array_contains("changed", c), order)).alias(f"_new_{c}") for c in names])
+    joined = table.join(last, table["id"] == last["_k"], "left")
+    return joined.select(*[F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}")["value"]).otherwise(table[c]).alias(c)
+                           if c in names else table[c] for c in table.columns])
+
+
+def previous_rows(changes: DataFrame, span: int = 10_000) -> DataFrame:
+    """Changes with `found`, the row that the id's change before left (null after a delete), and `is_first`.
+
+    A row changed very often must not land in one task, so offsets are cut into spans: within a
+    span a window looks back, and each span's last row is handed on over the small table of spans.
+    """
+    spans = changes.withColumn("_span", F.floor(F.col("offset") / span)).repartition("entity_id", "_span")
+    here = Window.partitionBy("entity_id", "_span").orderBy("partition", "offset")
+    left = spans.groupBy("entity_id", "_span").agg(F.max_by(F.struct("row"), _log_order()).alias("_left"))
+    carried = left.select("entity_id", "_span", F.lag("_left").over(Window.partitionBy("entity_id").orderBy("_span")).alias("_carried"))
+    before = F.coalesce("_here", "_carried")
+    return (spans.withColumn("_here", F.lag(F.struct("row")).over(here)).join(carried, ["entity_id", "_span"])
+            .select(*changes.columns, before["row"].alias("found"), before.isNull().alias("is_first")))
+
+
 def merge_into_table(changes: DataFrame, target: str, table_name: str, key: str = "entity_id",
                      order: Column | None = None) -> None:
     """Merge changes into a catalog table in place: the last change per key inserts,
@@ -251,14 +295,15 @@ def number_rows(df: DataFrame, order: list[str], name: str = "_row_number") -> D
 
     Rows are range-partitioned and sorted on the order columns, each partition
     counts its rows, the counts are summed over the small table of partitions, and
-    every row adds its partition's base to its place in the partition.
+    every row adds its partition's base to its place in the partition. Rows and counts
+    have to agree on the partitions, whose bounds Spark samples anew for each plan, so the
+    partitioned rows are written once, below `spark.checkpoint.dir`.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_part"),
-                           F.monotonically_increasing_id().alias("_mono"))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        F.struct("*").alias("_row"), F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+    tagged = keep(ranged, new_work_dir(df.sparkSession, "numbered-rows"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    return tagged.join(F.broadcast(bases), "_part").select(
-        "*", (F.col("_base") + F.col("_mono") - F.col("_first") + 1).alias(name)
-    ).drop("_part", "_mono", "_first", "_base")
+    return tagged.join(bases, "_part").select(
+        "_row.*", (F.col("_base") + F.col("_mono") - F.col("_first") + 1).alias(name))

@@ -9,7 +9,7 @@ run once per partition (`sinks.delivery`), never per row on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators import decode, joins
@@ -78,6 +78,12 @@ def addressed(messages: DataFrame, method: str = "POST", destination: str = "cha
         F.lit("method"), F.lit(method), F.lit("destination"), F.lit(destination)))
 
 
+def contact_email(handle: Column, suffix: str = "@example.com") -> Column:
+    """The email behind a chat handle: without one leading '@', and with `suffix`; null when nothing is left."""
+    local = F.regexp_replace(handle, "^@", "")
+    return F.when(local != "", F.concat(local, F.lit(suffix)))
+
+
 def contacts(enriched: DataFrame, suffix: str = "@example.com", keep_position: bool = False) -> DataFrame:
     """CRM contacts by email from the enriched rows, the last row per email winning.
 
@@ -87,9 +93,7 @@ def contacts(enriched: DataFrame, suffix: str = "@example.com", keep_position: b
     customer with many rentals is never gathered in one task. With `keep_position`
     the last row's `position` is kept, so contacts of several batches can be merged.
     """
-    handle = F.col("customer.twitter_handle")
-    local = F.regexp_replace(handle, "^@", "")
-    email = F.when(local != "", F.concat(local, F.lit(suffix)))
+    email = contact_email(F.col("customer.twitter_handle"), suffix)
     order = F.struct("file", "pos", "row_no", "partition", "offset")
     contact = F.struct(
         F.col("customer.id").alias("customer_id"),

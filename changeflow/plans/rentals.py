@@ -58,9 +58,10 @@ class ShopFeeds:
     def topic(self, table: str) -> str:
         return decode.topic_name(self.server, self.database, table)
 
-    def changes(self, table: str) -> DataFrame:
-        """Decoded, well-formed changes of one table's topic (repeats kept), before images cut to their id."""
-        return decode.good_changes(decode.decode_changes(self.records(table), table, self.topic(table), before=["id"]))
+    def changes(self, table: str, whole_before: bool = False) -> DataFrame:
+        """Decoded, well-formed changes of one table's topic (repeats kept), before images cut to their id by default."""
+        before = None if whole_before else ["id"]
+        return decode.good_changes(decode.decode_changes(self.records(table), table, self.topic(table), before=before))
 
     def current(self, table: str) -> DataFrame:
         return tables.latest_table(self.changes(table), table)
@@ -98,12 +99,16 @@ def enrich_latest(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
     One row per rental record (a verbatim repeat counts once), keyed by customer id.
     Repeats are removed last, when the actor filter has made the rows few.
     """
-    movies = feeds.current("movie").where(F.col("main_actor") == actor)
-    customers = feeds.current("customer")
-    events = _rental_events(feeds)
-    matched = joins.enrich(events, movies, "_movie_id", "movie")
+    return decode.distinct_records(
+        latest_rows(_rental_events(feeds), feeds.current("movie"), feeds.current("customer"), actor), OUTPUT_KEY)
+
+
+def latest_rows(events: DataFrame, movies: DataFrame, customers: DataFrame, actor: str = DEFAULT_ACTOR,
+                extra: list[str] | None = None) -> DataFrame:
+    """Current-table enrichment of rental events, with their columns `extra`."""
+    matched = joins.enrich(events, movies.where(F.col("main_actor") == actor), "_movie_id", "movie")
     matched = joins.enrich(matched, customers, "_customer_id", "customer")
-    return decode.distinct_records(_output(matched), OUTPUT_KEY)
+    return _output(matched, extra)
 
 
 def _movie_candidates(history: DataFrame, actor: str) -> DataFrame:

@@ -49,13 +49,43 @@ def diff_versions(feeds: ShopFeeds, table: str = "movie",
 
 def table_and_changes(feeds: ShopFeeds, table: str = "movie",
                       cut: str = "2026-03-01 00:00:00") -> tuple[DataFrame, DataFrame]:
-    """The table as its changes before `cut` left it, and the changes received from `cut` on."""
-    changes = feeds.changes(table)
+    """The table as its changes before `cut` left it, and the changes received from `cut` on, with whole before images."""
+    changes = feeds.changes(table, whole_before=True)
     cut_ts = F.to_timestamp(F.lit(cut))
     before = tables.latest_table(changes.where(F.col("timestamp") < cut_ts), table)
     return before, changes.where(F.col("timestamp") >= cut_ts)
 
 
+def script_updates(feeds: ShopFeeds, since: str, until: str, table: str = "movie") -> DataFrame:
+    """What updates received from `since` to before `until` did to each column of each row, and whether it still stands.
+
+    One row per `id` and `field` whose value before the first of them differs from that after the last.
+    `status` is 'deleted' when the row is gone, 'overwritten' when the field has changed since, else 'undone',
+    as `undo_updates` then sets it back. Values are given as text.
+    """
+    first, last = (F.struct("partition", "offset"),) * 2
+    updates = (feeds.changes(table, whole_before=True)
+               .where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("row").isNotNull() & F.col("entity_id").isNotNull()
+                      & (F.col("timestamp") >= F.to_timestamp(F.lit(since))) & (F.col("timestamp") < F.to_timestamp(F.lit(until))))
+               .groupBy(F.col("entity_id").alias("_k")).agg(F.min_by("before", first).alias("old"), F.max_by("row", last).alias("new")))
+    current = feeds.current(table)
+    joined = updates.join(current, updates["_k"] == current["id"], "left")
+    fields = [F.struct(F.lit(c).alias("field"), F.col("old")[c].cast("string").alias("old_value"), F.col("new")[c].cast("string").alias("new_value"),
+                       F.when(F.col("id").isNull(), "deleted").when(~F.col(c).eqNullSafe(F.col("new")[c]), "overwritten").otherwise("undone")
+                       .alias("status")) for c in schemas.columns(table) if c != "id"]
+    return (joined.select(F.col("_k").alias("id"), F.explode(F.array(*fields)).alias("f")).select("id", "f.*")
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def undo_updates(table: DataFrame, undone: DataFrame, name: str = "movie") -> DataFrame:
+    """`table` with every field that `script_updates` reports as undone set back to its old value."""
+    types = dict(schemas.TABLE_COLUMNS[name])
+    values = undone.where(F.col("status") == "undone").groupBy(F.col("id").alias("entity_id")).agg(
+        F.collect_set("field").alias("changed"), F.map_from_entries(F.collect_set(F.struct("field", "old_value"))).alias("old"))
+    row = F.struct(*[F.col("old")[c].cast(types[c]).alias(c) for c in schemas.columns(name) if c != "id"])
+    return tables.apply_column_updates(table, values.select("entity_id", "changed", row.alias("row")), name, order=F.lit(1))
+
+
 def rekey_rentals(feeds: ShopFeeds, new_key: str = "customer_id", keep_deleted: bool = False) -> DataFrame:
     """Per value of `new_key`, the rental row changed most recently.
 
@@ -222,8 +252,8 @@ def check_requests(feeds: ShopFeeds, requests: DataFrame) -> DataFrame:
         "movie_id_ok", "movie_ok").withColumnRenamed("customer_id_ok", "customer_ok")
 
 
-def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7,
-                    rented: DataFrame | None = None) -> DataFrame:
+def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7, rented: DataFrame | None = None,
+                    customers: DataFrame | None = None, movies: DataFrame | None = None) -> DataFrame:
     """Validate rental requests and give accepted ones new rental ids.
 
     Web requests find their customer by login; REST requests name it. A request is
@@ -231,10 +261,11 @@ def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7
     that order. Accepted web requests start when received and last `web_duration`
     days; REST requests keep their own values. New ids are consecutive from the
     highest rental id in the records and in the stored rentals `rented`, numbered in
-    request id order without a single-task window (see `tables.number_rows`).
+    request id order without a single-task window (see `tables.number_rows`). The current
+    tables are folded from the records unless given.
     """
-    customers = feeds.current("customer")
-    movies = feeds.current("movie")
+    customers = customers if customers is not None else feeds.current("customer")
+    movies = movies if movies is not None else feeds.current("movie")
     logins = joins.resolve_unique(requests, customers, "login", "first_name", collation=ROW_COLLATION)
     cust_ids = customers.select(F.col("id").alias("_cust"))
     movie_ids = movies.select(F.col("id").alias("_movie"))
@@ -275,11 +306,21 @@ def accept_requests(feeds: ShopFeeds, requests: DataFrame, web_duration: int = 7
                       "start_date", "rental_duration")
 
 
+def deleted_customers(feeds: ShopFeeds) -> DataFrame:
+    """Ids of customers that have records but no current row."""
+    seen = feeds.changes("customer").where(F.col("entity_id").isNotNull()).select(F.col("entity_id").alias("customer_id")).distinct()
+    return seen.join(feeds.current("customer").select(F.col("id").alias("customer_id")), "customer_id", "left_anti")
+
+
+def rental_columns() -> list[Column]:
+    """The columns of the rental table, taken from an accepted request."""
+    return [F.col("rental_id").alias("id"), F.col("rental_duration"), F.unix_millis("start_date").alias("start_date"),
+            F.col("customer_id"), F.col("movie_id")]
+
+
 def accepted_rentals(decisions: DataFrame) -> DataFrame:
     """Accepted requests as new rental rows, ready to append to the rental table."""
-    return decisions.where(F.col("status") == "accepted").select(
-        F.col("rental_id").alias("id"), "rental_duration",
-        F.unix_millis("start_date").alias("start_date"), "customer_id", "movie_id")
+    return decisions.where(F.col("status") == "accepted").select(*rental_columns())
 
 
 def append_rows(rows: DataFrame, path: str) -> None:

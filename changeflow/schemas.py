@@ -98,5 +98,4 @@ def wire_schema(table: str, before: list[str] | None = None) -> T.StructType:
     fields += [f for f in envelope if f.name not in flat_names]
     fields += [T.StructField(name, T.StringType()) for name in columns(table)]
     fields.append(T.StructField(EVENT_TYPE_FIELD, T.StringType()))
-    fields.append(T.StructField("_corrupt", T.StringType()))
     return T.StructType(fields)

@@ -1,4 +1,4 @@
-"""Tables on shared storage: rows kept for several outputs, and tables replaced version by version.
+"""Tables on shared storage: rows kept for several outputs, tables that grow part by part, and tables replaced version by version.
 
 A new version is a complete folder written beside the old ones. It counts once its
 write is committed, so readers never meet a half-written table and a failed run
@@ -7,6 +7,7 @@ leaves the last version in force. One writer at a time may add versions.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.sinks.outputs import upsert_by_key
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    When it is not set, a session on one machine gets a temporary folder; on a cluster it is an error.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise ValueError("spark.checkpoint.dir must name a folder shared by the driver and all executors")
+    return root.rstrip("/")
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _committed(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a pattern whose last write was committed, in order of their names."""
     markers = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
@@ -54,3 +74,30 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
 def upsert_version(updates: DataFrame, path: str, key: str) -> DataFrame:
     """Upsert stored `updates` into a table by key; the same updates again give the same table."""
     return write_version(upsert_by_key(latest_version(updates.sparkSession, path), updates, key), path)
+
+
+def add_part(df: DataFrame, path: str) -> None:
+    """Append rows to a table as one part, which counts from the moment its write is committed."""
+    number = len(part_names(df.sparkSession, path)) + 1
+    df.write.parquet(f"{path}/p{number:09d}-{uuid.uuid4().hex[:12]}")
+
+
+def part_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's committed parts, oldest first."""
+    return [p.rsplit("/", 1)[1] for p in _committed(spark, f"{path}/p*")]
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame | None:
+    """All committed parts of a table; None before the first."""
+    names = part_names(spark, path)
+    return spark.read.parquet(*[f"{path}/{n}" for n in names]) if names else None
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write rows to `path` unless an earlier run has done so, and return what it holds.
+
+    What a run that was stopped has left there unfinished is replaced.
+    """
+    if not is_complete(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -177,14 +177,13 @@ def read_catalog(bodies: DataFrame, name_col: str = "file_name", body_col: str =
     elements and is reported with the reason; an element that is not an object has
     null fields.
     """
-    body = F.trim(F.col(body_col), F.lit(" \t\r\n"))
+    # In a list with a last element after it, text that follows the array is an error or one element more.
     parsed = bodies.select(
         F.col(name_col).alias("file_name"),
-        F.from_json(body, "ARRAY<STRING>", {"allowSingleQuotes": "false"}).alias("_items"),
-        (body.startswith("[") & body.endswith("]")).alias("_is_array"),
-    )
-    # from_json returns null for text that is not a complete JSON array.
-    ok = F.col("_items").isNotNull() & F.col("_is_array")
+        F.from_json(F.concat(F.lit("["), F.col(body_col), F.lit(",null]")), "ARRAY<ARRAY<STRING>>",
+                    {"allowSingleQuotes": "false"}).alias("_bodies"),
+    ).withColumn("_items", F.when(F.size("_bodies") == 2, F.col("_bodies")[0]))
+    ok = F.col("_items").isNotNull()
     elements = parsed.where(ok).select("file_name", F.posexplode("_items").alias("position", "_text"))
     elements = elements.withColumn("_e", F.from_json("_text", "MAP<STRING, STRING>"))
     date = F.col("_e")["date"]

@@ -7,13 +7,11 @@ left and writes its own results under its own id, so when Spark replays a batch
 after a failure the rewrite replaces the first attempt instead of adding to it.
 
 Working folders must be on storage that every executor and the driver share;
-`checkpoint_root` takes the one named by `spark.checkpoint.dir`.
+`new_work_dir` makes one under the folder named by `spark.checkpoint.dir`.
 """
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,30 +23,11 @@ from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
 from changeflow.plans import rentals
 from changeflow.sinks.outputs import count_bytes
-from changeflow.sinks.stored import is_complete
+from changeflow.sinks.stored import is_complete, new_work_dir
 
 VERSION_COLUMNS = ["entity_id", "file", "pos", "row_no", "partition", "offset", "row"]
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
-
-    When it is not set, a session on one machine gets a temporary folder; on a cluster it is an error.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.split("[")[0] == "local":
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir must name a folder shared by the driver and all executors")
-    return root.rstrip("/")
-
-
-def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def _start(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
            trigger: dict | None, name: str | None = None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

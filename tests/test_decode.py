@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json import key_id
 from changeflow.operators import decode
+from changeflow.sources.records import read_catalog
 from records import envelope, key, records
 
 MOVIE = {"id": 1, "main_actor": "A", "title": "T", "year": 2000}
@@ -114,3 +115,16 @@ def test_text_fields_named_like_envelope_blocks_are_ignored(spark):
     ]
     d = _decoded(spark, rows)
     assert [(d[i]["form"], d[i]["row"].asDict()) for i in range(3)] == [("flat", MOVIE)] * 3
+
+
+def test_text_after_the_first_json_value_is_malformed(spark):
+    good, tails = json.dumps(MOVIE), ["}", " " + json.dumps(MOVIE), " x}", "," + json.dumps(MOVIE), "]", "] }"]
+    d = _decoded(spark, [(key(1), good + tail, 0, i) for i, tail in enumerate([*tails, " \n"])])
+    assert {i: r["form"] for i, r in d.items()} == {**dict.fromkeys(range(len(tails)), "malformed"), len(tails): "flat"}
+
+
+def test_catalogues_are_one_whole_array(spark):
+    bodies = ['[{"id": "1"}]', '[{"id": "1"}] junk]', '[{"id": "1"}]]', '[{"id": "1"}],[]', '{"id": "1"}', " [ ] ", "[1]", '[{"id": "1"}']
+    rows, failed = read_catalog(spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "file_name string, body string"))
+    assert sorted((r.file_name, r.id) for r in rows.collect()) == [("0", "1"), ("6", None)]
+    assert {r.file_name for r in failed.collect()} == {"1", "2", "3", "4", "7"}
