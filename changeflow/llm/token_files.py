@@ -9,6 +9,7 @@ their indexes let it skip to a range of documents.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,55 +23,72 @@ from tokenizers import Tokenizer
 
 from changeflow.llm.tables import REMEMBERED_WORDS
 
-#: Spaces that do not start a token of their own only where no other white space surrounds them.
-_WIDE_SPACE = re.compile(r"\s \s")
+_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: White space of which more than the last character may go into one token.
+_WIDE_SPACE = re.compile(rf"{_SPACE}{{3}}|{_SPACE}{{2}}\Z")
+_PIECE_START = re.compile(f"(?={_SPACE}{_OTHER})")
+
+
+def pieces_of(text: str) -> list[str]:
+    """The text cut before the last white-space character in front of each word.
+
+    A byte-level tokenizer starts a token at each of these places, so pieces can be encoded apart.
+    """
+    if "\x00" not in text:
+        pieces = text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
+        if not (" " in pieces or "\n" in pieces) or not _WIDE_SPACE.search(text):
+            return pieces
+    return _PIECE_START.split(text)
 
 
 class Encoder:
-    """Token ids of whole texts, equal to the tokenizer's own, with the pieces between spaces remembered.
+    """Token ids of whole texts, equal to the tokenizer's own, with the ids of pieces remembered.
 
-    A byte-level tokenizer always starts a token at a single space, so such pieces
-    can be encoded apart. Texts with wider white space, and tokenizers of other
-    kinds, are encoded whole. Control tokens spelt out in a text stay ordinary text.
+    When the memory is full, pieces not met again since it was half full are forgotten. Texts that spell out
+    a control token, and all texts for tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and not parts.get("normalizer"))
-        self.pieces: dict[str, bytes] = {}
+        self.control = [token["content"] for token in parts.get("added_tokens", [])]
         newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.newline = newline[0] if len(newline) == 1 else None
-        self.by_piece = self.by_piece and self.newline is not None
+        self.pieces: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces that follow a space, all plain ones encoded in one call, a line each."""
-        plain = [p for p in pieces if p and "\n" not in p and not p[0].isspace() and not p[-1].isspace()]
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + "\n ".join(plain) + "\n"], add_special_tokens=False)[0].ids, np.int32)
-            stops = np.flatnonzero(ids == self.newline)
-            raw = ids.tobytes()
-            self.pieces.update(zip(plain, (raw[a:b] for a, b in zip([0, *(4 * stops[:-1] + 4).tolist()], (4 * stops).tolist()))))
-        for piece in pieces.difference(plain):
-            self.pieces[piece] = self._whole(" " + piece)
+        if len(self.pieces) > REMEMBERED_WORDS // 2:
+            self.older, self.pieces = self.pieces, {"": b""}
+        unknown = []
+        for piece in pieces.difference(self.pieces):
+            ids = self.older.get(piece)
+            if ids is None:
+                unknown.append(piece)
+            else:
+                self.pieces[piece] = ids
+        # Pieces that start with a space can share one text, a line each; that halves the time.
+        lines = [p for p in unknown if self.newline is not None and p[0] == " " and "\n" not in p and not p[-1].isspace()]
+        if lines:
+            ids = np.frombuffer(self._encode(["\n".join(lines) + "\n"])[0], np.int32)
+            stops, raw = 4 * np.flatnonzero(ids == self.newline), ids.tobytes()
+            self.pieces.update(zip(lines, (raw[a:b] for a, b in zip([0, *(stops[:-1] + 4).tolist()], stops.tolist()))))
+        others = [p for p in unknown if p not in self.pieces]
+        self.pieces.update(zip(others, self._encode(others)))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers in the machine's byte order."""
-        if not self.by_piece:
-            return [self._whole(t) for t in texts]
-        split = [None if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        known = self.pieces
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        self._learn({piece for parts in split if parts for piece in parts[1:] if piece not in known})
-        return [b"".join([self._whole(parts[0]), *map(known.__getitem__, parts[1:])]) if parts else self._whole(text)
-                for text, parts in zip(texts, split)]
+        split = [pieces_of(t) if self.by_piece and not any(c in t for c in self.control) else None for t in texts]
+        self._learn(set().union(*filter(None, split)))
+        ids = self.pieces.__getitem__
+        return [self._encode([text])[0] if parts is None else b"".join(map(ids, parts)) for text, parts in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)
