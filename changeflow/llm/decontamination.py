@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, so a benchmark question is found again after its numbers, people
 or units were swapped. Windows of five template tokens are hash-joined between
 documents and benchmark. Windows with placeholders are joined on their own words too,
-so exact copies match however many numbers and names they hold.
+so exact copies match however many numbers and names they hold. Wording that several
+items share, such as an instruction, is no evidence for any of them.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ COVERAGE = 0.8
 RUN_TOKENS = 13
 #: Bits of the window filter that every task gets: 4 MB, whatever the benchmark's size.
 FILTER_BITS = 25
-#: Most placeholders in a window that may match with other values in them.
-MOST_SLOTS = 2
+#: Items shorter than a window are looked for at their own length from this many tokens on, else only as whole texts.
+SHORTEST = 3
+#: Windows that no other item holds, from which an item is judged by these alone.
+OWN_WINDOWS = 3
 
 # Units of measure and money that may follow a number.
 UNITS = ("mm cm m km in inch inches ft foot feet yard yards mile miles g kg mg lb lbs pound pounds ounce ounces oz ton tons "
@@ -74,20 +77,25 @@ def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return codes[keep], own[keep], (number | unit | name)[keep], [tokens[i] for i in np.flatnonzero(keep)] if keep.any() else []
 
 
-def _windows(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hashes and positions of a text's windows, which windows may hold other values, the placeholder flags and the tokens.
+def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Hashes and positions of a text's windows, whether a hash is of the text's own words, the placeholder flags and the tokens.
 
-    A window with placeholders has a hash of its own words, and one of its template if that has few.
+    A window with placeholders has a hash of its own words, and one of its template if that has other words
+    too. Windows of the lengths `short` come on top of those of the usual length.
     """
     codes, own, slots, tokens = template(text, words)
-    size = min(WINDOW, len(codes))
-    if not size:
+    total, parts = np.concatenate([[0], np.cumsum(slots)]), []
+    for size in {min(WINDOW, len(codes)), *(s for s in short if s < len(codes))} - {0}:
+        filled = total[size:] - total[:-size]
+        some, open_ = np.flatnonzero(filled), np.flatnonzero((filled > 0) & (filled < size))
+        plain = window_hashes(own, size)
+        parts += [(plain, np.arange(len(plain)), True)]
+        if len(some):
+            parts += [(window_hashes(codes, size)[open_], open_, False)]
+    if not parts:
         return codes, np.empty(0, np.int64), np.empty(0, bool), slots, tokens
-    total = np.concatenate([[0], np.cumsum(slots)])
-    filled = total[size:] - total[:-size]
-    few, some = np.flatnonzero(filled <= MOST_SLOTS), np.flatnonzero(filled)
-    hashes = np.concatenate([window_hashes(codes, size)[few], window_hashes(own, size)[some]])
-    return hashes, np.concatenate([few, some]), filled <= MOST_SLOTS, slots, tokens
+    return (np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]),
+            np.concatenate([np.full(len(p[0]), p[2]) for p in parts]), slots, tokens)
 
 
 def _values(at: int, slots: np.ndarray | None, tokens: list[str]) -> list[str | None]:
@@ -95,31 +103,57 @@ def _values(at: int, slots: np.ndarray | None, tokens: list[str]) -> list[str |
     return [tokens[i].lower() if slots is None or slots[i] else None for i in range(at, min(at + WINDOW, len(tokens)))]
 
 
-def _rows(key: str, id_type: str, bits: np.ndarray | None):
+def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...] = ()):
     """A mapInArrow function that emits the template windows of (key, text) rows that pass the filter."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
         for batch in batches:
-            ids, hashes, places, values, sizes, open_sizes, opens = [], [], [], [], [], [], []
+            ids, hashes, places, values, plain, whole, sizes = [], [], [], [], [], [], []
             for item, text in zip(batch.column(key), batch.column("text")):
-                found, at, few, slots, tokens = _windows(text.as_py() or "", words)
+                found, at, own, slots, tokens = _windows(text.as_py() or "", words, short)
                 if bits is not None:
                     spot = found >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero(bits[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
-                    found, at = found[hit], at[hit]
+                    found, at, own = found[hit], at[hit], own[hit]
+                else:
+                    codes = template(text.as_py() or "", words)[0]
+                    whole += window_hashes(codes, len(codes)).view(np.int64).tolist() * len(found) if len(codes) else []
                 ids += [item.as_py()] * len(found)
                 hashes += found.view(np.int64).tolist()
                 places += at.tolist()
+                plain += own.tolist()
+                sizes += [len(tokens)] * len(found)
                 values += [_values(i, slots if bits is None else None, tokens) for i in at.tolist()]
-                sizes += [len(few)] * len(found)
-                open_sizes += [int(few.sum())] * len(found)
-                opens += few[at].tolist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, batch.column(key).type), pa.array(hashes, pa.int64()), pa.array(places, pa.int64()),
-                 pa.array(values, pa.list_(pa.string())), pa.array(sizes, pa.int64()),
-                 pa.array(open_sizes, pa.int64()), pa.array(opens, pa.bool_())],
-                names=[key, "hash", "at", "slots", "windows", "open_windows", "open"])
-    return emit, f"{key} {id_type}, hash bigint, at bigint, slots array<string>, windows bigint, open_windows bigint, open boolean"
+                 pa.array(values, pa.list_(pa.string())), pa.array(plain, pa.bool_()),
+                 pa.array(whole if bits is None else [None] * len(ids), pa.int64()), pa.array(sizes, pa.int32())],
+                names=[key, "hash", "at", "slots", "own", "whole", "tokens"])
+    return emit, f"{key} {id_type}, hash bigint, at bigint, slots array<string>, own boolean, whole bigint, tokens int"
+
+
+def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """The windows to look for, with `windows`, how many places of its item they cover.
+
+    Equal texts count as their smallest item. Items that differ only in their values share their template
+    windows, which stand for the smallest of them. Places whose words stand in other items too are left
+    out, unless the item has hardly any others.
+    """
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
+    emit, schema = _rows("item_id", id_type, None)
+    items = benchmark.filter("item_id is not null and text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    rows = stored(items.select("item_id", "text").mapInArrow(emit, schema), "benchmark-windows")
+    shared = rows.filter("own").groupBy("hash").agg(F.countDistinct("item_id").alias("n")).filter("n > 1").select("hash")
+    common = rows.filter("own").join(shared, "hash").select("item_id", "at", F.lit(True).alias("common")).distinct()
+    counts = (rows.select("item_id", "at").distinct().join(common, ["item_id", "at"], "left").groupBy("item_id")
+              .agg(F.count("at").alias("all"), F.count_if(F.col("common").isNull()).alias("apart")))
+    first = rows.groupBy("whole").agg(F.min("item_id").alias("first"))
+    known = (rows.join(first, "whole").filter(F.col("own") | (F.col("item_id") == F.col("first")))
+             .join(common, ["item_id", "at"], "left").join(counts, "item_id"))
+    enough = F.col("apart") >= OWN_WINDOWS
+    return stored(known.filter(F.col("common").isNull() | ~enough)
+                  .select("item_id", "hash", "at", "slots", "tokens", F.when(enough, F.col("apart")).otherwise(F.col("all")).alias("windows")),
+                  "benchmark-windows-to-find")
 
 
 def _window_filter(windows: DataFrame) -> np.ndarray:
@@ -154,13 +188,13 @@ def consistent(windows: list[dict]) -> list[dict]:
 def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shares, runs = [], []
-        for row in batch.select(["found", "windows", "open_windows"]).to_pylist():
-            kept = {w["at"]: w["open"] for w in consistent(row["found"])}
+        for row in batch.select(["found", "windows"]).to_pylist():
+            kept = {w["at"] for w in consistent(row["found"])}
             run = best = 0
             for at in sorted(kept):
                 run = run + 1 if at - 1 in kept else 1
                 best = max(best, run)
-            shares.append(max(len(kept) / row["windows"], sum(kept.values()) / max(1, row["open_windows"])))
+            shares.append(len(kept) / row["windows"])
             runs.append(best + WINDOW - 1 if best else 0)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(shares, pa.float64()),
                                           pa.array(runs, pa.int32())], names=["doc_id", "item_id", "coverage", "run"])
@@ -169,27 +203,30 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items that documents contain, one row per pair: `doc_id, item_id, coverage, longest_run`.
 
-    `coverage` is the share of the item's windows found on one alignment with consistent
-    slots, of all windows or of those that may hold other values, whichever is more; a pair counts from `COVERAGE` on, or from a run of `RUN_TOKENS`
-    consecutive tokens. Null and empty texts on either side match nothing. Rows that
-    repeat a doc_id are taken as one document; rows without one are left out. Items
-    shorter than a window match as one window.
+    `coverage` is the share of the item's windows found on one alignment with consistent slots; a pair
+    counts from `COVERAGE` on, or from a run of `RUN_TOKENS` consecutive tokens. Windows that other items
+    hold too do not count, unless the item has hardly any others. Of items with equal texts, and for
+    copies with other values of items with equal templates, the smallest item_id is named. Windows of
+    nothing but values match only as they are. Items shorter than a window are found from `SHORTEST` tokens
+    on, and shorter ones as whole documents. Whole texts of any length are read. Null and empty
+    texts and empty tables on either side match nothing. Rows that repeat a doc_id are taken as
+    one document; rows without one are left out.
     """
-    types = {c: t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id"))}
-    emit, schema = _rows("item_id", types["item_id"], None)
-    known = stored(benchmark.select("item_id", "text").filter("item_id is not null").mapInArrow(emit, schema), "benchmark-windows")
-    emit, schema = _rows("doc_id", types["doc_id"], _window_filter(known))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    known = _benchmark_windows(benchmark)
+    short = tuple(r.tokens for r in known.filter(F.col("tokens").between(SHORTEST, WINDOW - 1)).select("tokens").distinct().collect())
+    emit, schema = _rows("doc_id", id_type, _window_filter(known), short)
     seen = documents.select("doc_id", "text").filter("doc_id is not null").mapInArrow(emit, schema)
 
     pairs = (seen.select("doc_id", "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
              .join(known, "hash")
              .withColumn("shift", F.col("doc_at") - F.col("at")))
-    found = F.struct("at", "open", "slots", "doc_slots")
+    found = F.struct("at", "slots", "doc_slots")
     matched = (pairs.groupBy("doc_id", "item_id", "shift")
-               .agg(F.collect_set(found).alias("found"), F.max("windows").alias("windows"), F.max("open_windows").alias("open_windows"))
-               .filter((F.size("found") >= COVERAGE * F.least("windows", F.greatest("open_windows", F.lit(1))))
-                       | (F.size("found") > RUN_TOKENS - WINDOW)))
-    scored = (matched.mapInArrow(_scores, f"doc_id {types['doc_id']}, item_id {types['item_id']}, coverage double, run int")
+               .agg(F.collect_set(found).alias("found"), F.max("windows").alias("windows"))
+               .filter((F.size("found") >= COVERAGE * F.col("windows")) | (F.size("found") > RUN_TOKENS - WINDOW)))
+    item_type = benchmark.schema["item_id"].dataType.simpleString()
+    scored = (matched.mapInArrow(_scores, f"doc_id {id_type}, item_id {item_type}, coverage double, run int")
               .filter((F.col("coverage") >= COVERAGE) | (F.col("run") >= RUN_TOKENS)))
     return scored.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("run").alias("longest_run"))
 

@@ -97,9 +97,42 @@ def test_leaks_rich_in_values_or_with_one_changed_value(spark):
                  "then puts 12 small loaves on a tray")
     texts = ["What is 12 + 35 * 4?", "Who Wrote The Old Man And The Sea", long_item]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    copies = [*texts[:2], long_item.replace("12 small", "15 small"), "What is 13 + 36 * 5?"]
+    copies = [*texts[:2], long_item.replace("12 small", "15 small"), "What is 13 + 36 * 5?", "What is 12 + 35 * 12?"]
     made = spark.createDataFrame([(i, f"Read this. {t} and so on") for i, t in enumerate(copies)], "doc_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()} == {(0, 0), (1, 1), (2, 2), (3, 0), (4, 0)}
+
+
+def leaks(spark, items, texts):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(made, items).collect()}
+
+
+def test_short_items_and_parts_of_items(spark):
+    items = ["What is 2 + 2?", "Barack Obama Met Angela Merkel in the city of", "What is 12 + 35 * 4 - 7?", "Yes"]
+    texts = ["He asked: What is 2 + 2? Nobody knew the answer", "I saw Peter Pan in the city of London", "Tell me. What is 13 + 36 * 5 - 8? Good",
+             "What is 2 + 3? he said to her", "Yes it is so and will be", "Yes"]
+    assert leaks(spark, items, texts) == {(0, 0), (2, 2), (5, 3)}
+
+
+def test_shared_instructions_are_no_leak(spark):
+    instruction = "Read the following question with care and then choose the one best answer from the list below"
+    items = [f"{instruction}: {q}" for q in ("which river runs through the old town of the north", "why do leaves change their colour when autumn comes")]
+    texts = [f"Our rules say: {instruction}. Thank you", f"{items[0]} and more", items[1]]
+    assert leaks(spark, [*items, items[0]], texts) == {(1, 0), (2, 1)}
+
+
+def test_random_copies_are_found_and_nothing_else(spark):
+    pick = random.Random(4)
+    items = [" ".join(f"{pick.choice(WORDS)}{pick.randrange(9)}" .replace("0", "") for _ in range(pick.randrange(5, 30))) for _ in range(40)]
+    texts, expected = [], set()
+    for i in range(120):
+        body = [prose(5000 + 3 * i, 40), prose(5001 + 3 * i, 40)]
+        if i % 2:
+            body.insert(1, items[i % 40])
+            expected.add((i, i % 40))
+        texts.append("\n".join(body))
+    assert leaks(spark, items, texts) == expected
 
 
 def share_out(capacities, weights, budget):
@@ -157,10 +190,14 @@ def test_token_files_round_trip(spark, documents, nothing, work_dir):
 
 
 def test_pieces_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = token_files.Encoder(file.read())
-    texts = ["", " ", "a  b   c", "x \n y\n\n z", "\n a", " a b ", "tab\t a b", "né it's 3.4,5 <|endoftext|> a", "a.. b", "　 x   y", "w\n w\x1d q"]
-    assert encoder.encode_all(texts) == [encoder._whole(t) for t in texts]
+        definition = file.read()
+    encoder, plain, pick = token_files.Encoder(definition), Tokenizer.from_str(definition), random.Random(1)
+    marks = [" ", " ", "\n", "\t", "a", "B", "'s", ".", "é", "1", "\x00", "<|endoftext|>", "\u3000", "\x85", "字", "\r\n", "  ", "\x1c"]
+    texts = ["".join(pick.choices(marks, k=pick.randrange(14))) for _ in range(5_000)]
+    assert encoder.encode_all(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, np.int32).tobytes() for t in texts]
 
 
 def test_languages_held_out_and_rejected(spark, nothing):
