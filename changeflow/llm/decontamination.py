@@ -59,31 +59,34 @@ class _Words(WordHashes):
         return value
 
 
-def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Codes of a text's template tokens and of its own words, which are placeholders, and the tokens themselves.
+def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
+    """Codes of a text's template tokens and of its own words, which are placeholders, and all tokens with the places of these.
 
     A capitalised word is a name unless it opens a sentence or line; a unit is one only after a number.
     """
     tokens = _TOKENS.findall(text)
     raw = words.of(tokens)
-    kind = (raw & np.uint64(15)).astype(np.int64)
-    before = np.concatenate([[_STOP], kind[:-1]]) if len(kind) else kind
+    kind = (raw & np.uint64(15)).astype(np.int8)
+    before = np.empty_like(kind)
+    before[:1], before[1:] = _STOP, kind[:-1]
     number = (kind & _DIGITS) > 0
     unit = ((kind & _MEASURE) > 0) & ((before & _DIGITS) > 0)
-    name = ((kind & _CAPITAL) > 0) & ((before & _STOP) == 0) & ~unit
+    slots = number | unit | (((kind & _CAPITAL) > 0) & ((before & _STOP) == 0))
     own = raw & ~np.uint64(15)
-    codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], own)
-    keep = (kind & _STOP) == 0
-    return codes[keep], own[keep], (number | unit | name)[keep], [tokens[i] for i in np.flatnonzero(keep)] if keep.any() else []
+    codes = own
+    if slots.any():
+        codes = np.where(slots, np.where(number, _NUMBER, np.where(unit, _UNIT, _NAME)), own)
+    places = np.flatnonzero((kind & _STOP) == 0)
+    return codes[places], own[places], slots[places], tokens, places
 
 
-def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Hashes and positions of a text's windows, whether a hash is of the text's own words, the placeholder flags and the tokens.
+def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple:
+    """Hashes and positions of a text's windows, whether a hash is of its own words, and then `slots, tokens, places` of `template`.
 
     A window with placeholders has a hash of its own words, and one of its template if that has other words
     too. Windows of the lengths `short` come on top of those of the usual length.
     """
-    codes, own, slots, tokens = template(text, words)
+    codes, own, slots, tokens, places = template(text, words)
     total, parts = np.concatenate([[0], np.cumsum(slots)]), []
     for size in {min(WINDOW, len(codes)), *(s for s in short if s < len(codes))} - {0}:
         filled = total[size:] - total[:-size]
@@ -93,14 +96,14 @@ def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple[np.
         if len(some):
             parts += [(window_hashes(codes, size)[open_], open_, False)]
     if not parts:
-        return codes, np.empty(0, np.int64), np.empty(0, bool), slots, tokens
+        return codes, np.empty(0, np.int64), np.empty(0, bool), slots, tokens, places
     return (np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]),
-            np.concatenate([np.full(len(p[0]), p[2]) for p in parts]), slots, tokens)
+            np.concatenate([np.full(len(p[0]), p[2]) for p in parts]), slots, tokens, places)
 
 
-def _values(at: int, slots: np.ndarray | None, tokens: list[str]) -> list[str | None]:
-    """The tokens of the window at `at`; with `slots`, null for those that are no placeholders."""
-    return [tokens[i].lower() if slots is None or slots[i] else None for i in range(at, min(at + WINDOW, len(tokens)))]
+def _values(at: int, slots: np.ndarray | None, tokens: list[str], places: np.ndarray) -> list[str | None]:
+    """The words of the window at `at`; with `slots`, null for those that are no placeholders."""
+    return [tokens[places[i]].lower() if slots is None or slots[i] else None for i in range(at, min(at + WINDOW, len(places)))]
 
 
 def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...] = ()):
@@ -110,7 +113,7 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...
         for batch in batches:
             ids, hashes, places, values, plain, whole, sizes = [], [], [], [], [], [], []
             for item, text in zip(batch.column(key), batch.column("text")):
-                found, at, own, slots, tokens = _windows(text.as_py() or "", words, short)
+                found, at, own, slots, tokens, places_of = _windows(text.as_py() or "", words, short)
                 if bits is not None:
                     spot = found >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero(bits[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
@@ -122,8 +125,8 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...
                 hashes += found.view(np.int64).tolist()
                 places += at.tolist()
                 plain += own.tolist()
-                sizes += [len(tokens)] * len(found)
-                values += [_values(i, slots if bits is None else None, tokens) for i in at.tolist()]
+                sizes += [len(places_of)] * len(found)
+                values += [_values(i, slots if bits is None else None, tokens, places_of) for i in at.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, batch.column(key).type), pa.array(hashes, pa.int64()), pa.array(places, pa.int64()),
                  pa.array(values, pa.list_(pa.string())), pa.array(plain, pa.bool_()),
