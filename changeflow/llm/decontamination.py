@@ -11,15 +11,17 @@ items share, such as an instruction, is no evidence for any of them.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import WordHashes, stored, window_hashes
+from changeflow.llm.tables import REMEMBERED_WORDS, stored, window_hashes
 
 WINDOW = 5
 #: Share of an item's windows that a document must hold.
@@ -43,29 +45,30 @@ _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
 _STOP, _DIGITS, _CAPITAL, _MEASURE = 1, 2, 4, 8
 
 
-class _Words(WordHashes):
-    """Hash of a token's lower-cased form with its kind in the four lowest bits."""
+class _Words(dict):
+    """The tokens of a piece of text as 8 bytes each: a hash of the lower-cased word with its kind in the four lowest bits."""
 
     units = frozenset(UNITS)
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        value = self[piece] = b"".join(map(self._code, _TOKENS.findall(piece)))
+        return value
+
+    def _code(self, word: str) -> bytes:
         low = word.lower()
         kind = _STOP if word in ".!?:\n" else _DIGITS if word[0].isdecimal() else 0
         kind |= _CAPITAL * (word[0].isupper() and len(word) > 1) | _MEASURE * (low in self.units)
-        value = super().__missing__(word)
-        if low != word:
-            value = WordHashes.__missing__(WordHashes(), low)
-        self[word] = value = value & ~15 | kind
-        return value
+        return (xxhash.xxh3_64_intdigest(low.encode("utf-8", "replace")) & ~15 | kind).to_bytes(8, sys.byteorder)
 
 
-def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str], np.ndarray]:
-    """Codes of a text's template tokens and of its own words, which are placeholders, and all tokens with the places of these.
+def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of a text's template tokens and of its own words, which are placeholders, and their places among all tokens.
 
     A capitalised word is a name unless it opens a sentence or line; a unit is one only after a number.
     """
-    tokens = _TOKENS.findall(text)
-    raw = words.of(tokens)
+    raw = np.frombuffer(b"".join(map(words.__getitem__, text.replace("\n", " \n ").split(" "))), np.uint64)
     kind = (raw & np.uint64(15)).astype(np.int8)
     before = np.empty_like(kind)
     before[:1], before[1:] = _STOP, kind[:-1]
@@ -77,16 +80,16 @@ def template(text: str, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarr
     if slots.any():
         codes = np.where(slots, np.where(number, _NUMBER, np.where(unit, _UNIT, _NAME)), own)
     places = np.flatnonzero((kind & _STOP) == 0)
-    return codes[places], own[places], slots[places], tokens, places
+    return codes[places], own[places], slots[places], places
 
 
 def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple:
-    """Hashes and positions of a text's windows, whether a hash is of its own words, and then `slots, tokens, places` of `template`.
+    """Hashes and positions of a text's windows, whether a hash is of its own words, and then `slots, places` of `template`.
 
     A window with placeholders has a hash of its own words, and one of its template if that has other words
     too. Windows of the lengths `short` come on top of those of the usual length.
     """
-    codes, own, slots, tokens, places = template(text, words)
+    codes, own, slots, places = template(text, words)
     total, parts = np.concatenate([[0], np.cumsum(slots)]), []
     for size in {min(WINDOW, len(codes)), *(s for s in short if s < len(codes))} - {0}:
         filled = total[size:] - total[:-size]
@@ -96,9 +99,9 @@ def _windows(text: str, words: _Words, short: tuple[int, ...] = ()) -> tuple:
         if len(some):
             parts += [(window_hashes(codes, size)[open_], open_, False)]
     if not parts:
-        return codes, np.empty(0, np.int64), np.empty(0, bool), slots, tokens, places
+        return codes, np.empty(0, np.int64), np.empty(0, bool), slots, places
     return (np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]),
-            np.concatenate([np.full(len(p[0]), p[2]) for p in parts]), slots, tokens, places)
+            np.concatenate([np.full(len(p[0]), p[2]) for p in parts]), slots, places)
 
 
 def _values(at: int, slots: np.ndarray | None, tokens: list[str], places: np.ndarray) -> list[str | None]:
@@ -113,7 +116,7 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...
         for batch in batches:
             ids, hashes, places, values, plain, whole, sizes = [], [], [], [], [], [], []
             for item, text in zip(batch.column(key), batch.column("text")):
-                found, at, own, slots, tokens, places_of = _windows(text.as_py() or "", words, short)
+                found, at, own, slots, kept = _windows(text.as_py() or "", words, short)
                 if bits is not None:
                     spot = found >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero(bits[(spot >> np.uint64(3)).astype(np.int64)] >> (spot & np.uint64(7)).astype(np.uint8) & 1)
@@ -125,8 +128,9 @@ def _rows(key: str, id_type: str, bits: np.ndarray | None, short: tuple[int, ...
                 hashes += found.view(np.int64).tolist()
                 places += at.tolist()
                 plain += own.tolist()
-                sizes += [len(places_of)] * len(found)
-                values += [_values(i, slots if bits is None else None, tokens, places_of) for i in at.tolist()]
+                sizes += [len(kept)] * len(found)
+                tokens = _TOKENS.findall(text.as_py() or "") if len(found) else []
+                values += [_values(i, slots if bits is None else None, tokens, kept) for i in at.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, batch.column(key).type), pa.array(hashes, pa.int64()), pa.array(places, pa.int64()),
                  pa.array(values, pa.list_(pa.string())), pa.array(plain, pa.bool_()),
