@@ -116,10 +116,10 @@ def capture_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def tap_record_counts(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """Rental records passed through unchanged, showing a few and reporting the count of all."""
-    records = read_records(spark, folder, "rental")
-    passed, _ = outputs.tap(records, rows)
-    print(f"{records.count()} records")
-    return passed
+    passed, seen = outputs.tap(read_records(spark, folder, "rental"), rows)
+    kept = stored.keep(passed, f"{streams.new_work_dir(spark, 'passed-records')}/records")
+    print(f"{seen.get['records']} records")
+    return kept
 
 
 def audit_change_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,7 +480,7 @@ def enrich_rentals_stream(spark: SparkSession, folder: str, actor: str = DEFAULT
     def publish(batch: DataFrame, batch_id: int) -> None:
         outputs.write_topic(rentals.encode_enriched(batch), OUTPUT_TOPIC, f"{work}/topic/batch_id={batch_id}", "overwrite")
 
-    for query in streams.fan_out(spark, f"{work}/output", output.schema, {"topic": publish}, f"{work}/consumers"):
+    for query in streams.fan_out(spark, work, output.schema, {"topic": publish}, f"{work}/consumers"):
         _await(query)
     return output
 
@@ -516,7 +516,7 @@ def archive_enriched_rentals(spark: SparkSession, folder: str, actor: str = DEFA
         encoded = batch.select("partition", "offset", "customer_id", rentals.enriched_json().alias("value"))
         outputs.archive(encoded, f"{work}/archive", batch_id=batch_id)
 
-    queries = streams.fan_out(spark, f"{work}/output", schema, {"archive": to_archive}, f"{work}/consumers")
+    queries = streams.fan_out(spark, work, schema, {"archive": to_archive}, f"{work}/consumers")
     for q in queries:
         _await(q)
     return spark.read.parquet(f"{work}/archive").drop("batch_id")
@@ -542,7 +542,7 @@ def fan_out_enriched_stream(spark: SparkSession, folder: str, actor: str = DEFAU
         outputs.archive(notify.outbox(batch, facts), f"{work}/outbox", batch_id=batch_id)
 
     consumers = {"archive": archive_consumer, "contacts": contact_consumer, "notifications": notification_consumer}
-    for q in streams.fan_out(spark, f"{work}/output", schema, consumers, f"{work}/consumers"):
+    for q in streams.fan_out(spark, work, schema, consumers, f"{work}/consumers"):
         _await(q)
     contact_deltas = spark.read.parquet(f"{work}/contacts")
     contacts = contact_deltas.groupBy("email").agg(F.max_by(F.struct("customer_id", "last_rental_id"), "position"))

@@ -101,3 +101,18 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not is_complete(df.sparkSession, path):
         df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def announce(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Tell the followers of `folder` that a batch is committed: one file with its number, made whole and only once."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    announced = hadoop.Path(f"{folder}/{batch_id:012d}")
+    files = announced.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(announced):
+        return
+    # Names that start with an underscore are hidden from readers.
+    draft = hadoop.Path(f"{folder}/_{batch_id}-{uuid.uuid4().hex[:12]}")
+    out = files.create(draft)
+    out.write(f"{batch_id}\n".encode())
+    out.close()
+    files.rename(draft, announced)

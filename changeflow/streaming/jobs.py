@@ -12,18 +12,19 @@ Working folders must be on storage that every executor and the driver share;
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from changeflow import schemas
 from changeflow.functions.text import tokenize
 from changeflow.operators import decode, tables
 from changeflow.plans import rentals
 from changeflow.sinks.outputs import count_bytes
-from changeflow.sinks.stored import is_complete, new_work_dir
+from changeflow.sinks.stored import announce, is_complete, new_work_dir
 
 VERSION_COLUMNS = ["entity_id", "file", "pos", "row_no", "partition", "offset", "row"]
 
@@ -105,17 +106,53 @@ def read_kept_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 # Continuous enrichment ----------------------------------------------------
 
+def runs_of(batches: int, fan_in: int) -> list[tuple[int, int]]:
+    """The stored runs that together hold the first `batches` batches, as (level, number), largest first.
+
+    A run of a level holds `fan_in` times as many batches as one of the level below, so there are fewer
+    than `fan_in` runs of each level, and their number grows with the logarithm of the batches.
+    """
+    level, done, runs = 0, 0, []
+    while fan_in ** (level + 1) <= batches:
+        level += 1
+    for size in (fan_in ** k for k in range(level, -1, -1)):
+        while done + size <= batches:
+            runs.append((level, done // size))
+            done += size
+        level -= 1
+    return runs
+
+
+def _read_runs(spark: SparkSession, path: str, table: str, runs: list[tuple[int, int]]) -> DataFrame:
+    names = [f"{path}/level={level}/run={run}" for level, run in runs]
+    return spark.read.schema(_version_schema(table)).option("basePath", path).parquet(*names).drop("level", "run")
+
+
+def _merge_runs(spark: SparkSession, path: str, table: str, batch_id: int, fan_in: int) -> None:
+    """Merge the runs that `batch_id` completes into one of the next level, sorted by id so that readers skip most of it."""
+    level = 1
+    while (batch_id + 1) % fan_in ** level == 0:
+        number = (batch_id + 1) // fan_in ** level - 1
+        parts = _read_runs(spark, path, table, [(level - 1, number * fan_in + k) for k in range(fan_in)])
+        (parts.repartition("bucket").sortWithinPartitions("bucket", "entity_id")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/level={level}/run={number}"))
+        level += 1
+
+
 def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAULT_ACTOR,
                    server: str = "shopdb", database: str = "inventory",
-                   trigger: dict | None = None, buckets: int = 16, partitions: int | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, buckets: int = 16, partitions: int | None = None, fan_in: int = 8,
+                   on_output: Callable[[int], None] | None = None) -> StreamingQuery:
     """Run the as-of actor enrichment over one stream of all three topics.
 
     Each batch stores its movie and customer versions (changes with a source
-    position) under `versions/<table>/batch_id=<n>`, split into `buckets` folders
-    by a hash of the id. It then joins its rental changes to the versions of
+    position) as a run of their own, split into `buckets` folders by a hash of the id.
+    Every `fan_in` runs of one size are merged into one of the next, so a batch finds all earlier
+    versions in few runs (see `runs_of`). It joins its rental changes to the versions of
     batches up to and including its own, reading only the id buckets its rentals
-    name (a set of at most `buckets` numbers), and writes the rows to
-    `output/batch_id=<n>`. Rows already written are never revisited: a replayed
+    name (a set of at most `buckets` numbers), writes the rows to
+    `output/batch_id=<n>` and announces them under `announced`, where `fan_out` follows.
+    `on_output`, when given, is then called with the batch id. Rows already written are never revisited: a replayed
     batch whose output is complete is skipped, so consumers of the output folder
     never see its rows in new files, and an incomplete one overwrites its own
     folders. `partitions`, when given, is the number of tasks over which each batch
@@ -129,6 +166,7 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if is_complete(spark, f"{work_dir}/output/batch_id={batch_id}"):
+            announce(spark, f"{work_dir}/announced", batch_id)
             return
         batch = (batch.repartition(partitions) if partitions else batch).persist()
         try:
@@ -140,15 +178,16 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
                 (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
                  .repartition("entity_id")
                  .write.mode("overwrite").partitionBy("bucket")
-                 .parquet(f"{work_dir}/versions/{table}/batch_id={batch_id}"))
+                 .parquet(f"{work_dir}/versions/{table}/level=0/run={batch_id}"))
+                _merge_runs(spark, f"{work_dir}/versions/{table}", table, batch_id, fan_in)
             rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"], before=["id"]))
             events = rentals.positioned_rentals(rental_changes).persist()
             histories = {}
             for table, key in (("movie", "_movie_id"), ("customer", "_customer_id")):
                 wanted = events.select(F.col(key).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
                 needed = [r[0] for r in wanted.select(bucket_of(F.col("entity_id"))).distinct().collect()]
-                stored = spark.read.schema(_version_schema(table)).parquet(f"{work_dir}/versions/{table}").where(
-                    (F.col("batch_id") <= batch_id) & F.col("bucket").isin(needed)).drop("bucket")
+                stored = _read_runs(spark, f"{work_dir}/versions/{table}", table, runs_of(batch_id + 1, fan_in)).where(
+                    F.col("bucket").isin(needed)).drop("bucket")
                 stored = stored.join(wanted, "entity_id", "left_semi")
                 histories[table] = tables.version_history(stored, table)
             rows = rentals.as_of_rows(events, histories["movie"], histories["customer"], actor, keep_position=True)
@@ -156,6 +195,9 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
             events.unpersist()
         finally:
             batch.unpersist()
+        announce(spark, f"{work_dir}/announced", batch_id)
+        if on_output is not None:
+            on_output(batch_id)
 
     return _start(records, process, f"{work_dir}/checkpoint", trigger, "enrichment")
 
@@ -168,7 +210,7 @@ def _version_schema(table: str):
         T.StructField("pos", T.LongType()), T.StructField("row_no", T.IntegerType()),
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("row", schemas.row_type(table)),
-        T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+        T.StructField("bucket", T.IntegerType()),
     ])
 
 
@@ -239,15 +281,66 @@ def archive_updates(updates: DataFrame, path: str, checkpoint: str, key: str = "
     return archive_stream(updates.dropDuplicates([key]), path, checkpoint, trigger=trigger)
 
 
-def fan_out(spark: SparkSession, source_path: str, schema, consumers: dict[str, Callable[[DataFrame, int], None]],
+def fan_out(spark: SparkSession, work_dir: str, schema, consumers: dict[str, Callable[[DataFrame, int], None]],
             checkpoint_root_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Feed one stored stream of results to several consumers, each with its own checkpoint.
+    """Feed the output of `run_enrichment` in `work_dir` to several consumers, each with its own checkpoint.
+
+    Consumers follow the announcements of committed batches and read those batches only, so what a
+    stopped run has left half written never reaches them. Each progresses, fails and restarts on its own.
+    """
+    def follow(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        def read_announced(announced: DataFrame, batch_id: int) -> None:
+            names = [f"{work_dir}/output/batch_id={int(r.value)}" for r in announced.collect()]
+            if names:
+                process(announced.sparkSession.read.schema(schema).parquet(*names), batch_id)
+        return read_announced
+
+    return [_start(spark.readStream.text(f"{work_dir}/announced"), follow(process), f"{checkpoint_root_dir}/{name}", trigger, name)
+            for name, process in consumers.items()]
+
+
+class _Taps(StreamingQueryListener):
+    """Hands on what the observation `tap` has counted in each batch of one query."""
+
+    def __init__(self, report: Callable[[int, dict], None]) -> None:
+        self.report, self.query, self.ended = report, None, threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == "tap":
+            self.query = event.id
+
+    def onQueryProgress(self, event) -> None:
+        seen = event.progress.observedMetrics.get("tap")
+        if event.progress.id == self.query and seen is not None:
+            self.report(event.progress.batchId, seen.asDict())
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.id == self.query:
+            self.ended.set()
+
+
+def watch_stream(stream: DataFrame, target: str, checkpoint: str, report: Callable[[int, dict], None], rows: int = 20,
+                 show: Callable[[str], None] = print, trigger: dict | None = None) -> None:
+    """Pass a stream of records on to the folder `target` unchanged, show up to `rows` of each batch, and count all of them.
 
-    Every consumer reads the result folder as a file stream and progresses, fails
-    and restarts on its own.
+    `report` is called after each batch with its number and `records, first, last`: how many passed and the
+    span of their timestamps, counted as they are written. Returns when the stream ends.
     """
-    queries = []
-    for name, process in consumers.items():
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_path)
-        queries.append(_start(stream, process, f"{checkpoint_root_dir}/{name}", trigger, name))
-    return queries
+    spark, taps = stream.sparkSession, _Taps(report)
+    counted = stream.observe("tap", F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        path = f"{target}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        for row in spark.read.schema(batch.schema).parquet(path).limit(rows).collect():
+            show(str(row.asDict()))
+
+    spark.streams.addListener(taps)
+    try:
+        _start(counted, pass_on, checkpoint, trigger, "tap").awaitTermination()
+        taps.ended.wait(60)
+    finally:
+        spark.streams.removeListener(taps)

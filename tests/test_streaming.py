@@ -44,7 +44,7 @@ def test_stream_enrichment_equals_as_of_across_restart(spark, data_dir, work_dir
     landing = f"{work_dir}/landing"
     for before in (True, False):
         _land(spark, source, landing, ["rental", "movie", "customer"], before)
-        streams.run_enrichment(_stream(spark, landing), work_dir, ACTOR).awaitTermination()
+        streams.run_enrichment(_stream(spark, landing), work_dir, ACTOR, fan_in=2).awaitTermination()
     streamed = streams.read_enrichment_output(spark, work_dir)
     batch = jobs.enrich_rentals_as_of(spark, source, ACTOR)
     cols = ["partition", "offset", "customer_id", "rental", "movie", "customer"]
@@ -83,7 +83,7 @@ def test_replayed_batch_reaches_consumers_once(spark, data_dir, work_dir):
         outputs.archive(batch, f"{work_dir}/archive", batch_id=batch_id)
 
     def consume():
-        for query in streams.fan_out(spark, f"{work_dir}/output", schema, {"archive": archive}, f"{work_dir}/consumers"):
+        for query in streams.fan_out(spark, work_dir, schema, {"archive": archive}, f"{work_dir}/consumers"):
             query.awaitTermination()
         return spark.read.parquet(f"{work_dir}/archive").count()
 
@@ -127,3 +127,29 @@ def test_tap_stream_counts_records(spark, data_dir, work_dir):
     q.awaitTermination()
     counted = sum(p["observedMetrics"]["tap"]["records"] for p in q.recentProgress if p.get("observedMetrics"))
     assert counted == read_records(spark, source, "rental").count()
+
+
+def test_runs_hold_every_batch_once_and_stay_few():
+    for fan_in in (2, 8):
+        for batches in range(1, 300):
+            runs = streams.runs_of(batches, fan_in)
+            held = [b for level, run in runs for b in range(run * fan_in ** level, (run + 1) * fan_in ** level)]
+            assert held == list(range(batches))
+            assert len(runs) <= (fan_in - 1) * (1 + sum(fan_in ** k <= batches for k in range(1, 9)))
+
+
+def test_half_written_batches_do_not_reach_consumers(spark, work_dir):
+    from changeflow.sinks import stored
+
+    got = []
+    for batch_id in range(3):
+        spark.range(batch_id, batch_id + 1).write.parquet(f"{work_dir}/output/batch_id={batch_id}")
+        if batch_id != 1:
+            stored.announce(spark, f"{work_dir}/announced", batch_id)
+            stored.announce(spark, f"{work_dir}/announced", batch_id)
+    consumers = {"all": lambda batch, _: got.extend(r.id for r in batch.collect())}
+    for expected in ([0, 2], [0, 1, 2]):
+        for query in streams.fan_out(spark, work_dir, "id long", consumers, f"{work_dir}/consumers"):
+            query.awaitTermination()
+        assert sorted(got) == expected
+        stored.announce(spark, f"{work_dir}/announced", 1)
