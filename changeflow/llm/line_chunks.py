@@ -1,9 +1,14 @@
 """Removal of passages that stand in an earlier document, found as content-defined chunks of lines.
 
+A rolling hash over the hashes of neighbouring lines chooses the boundaries: wherever
+`PASSAGE_WORDS` words of whole lines follow each other, the place with the smallest hash is
+one. The choice depends on nothing but these lines, so a shared passage has the same
+boundaries wherever it stands, whatever was inserted before it. Only around boundaries that
+occur more than once are texts compared further.
+
 A passage is a run of lines with `PASSAGE_WORDS` words or more. From every line on, and
-up to every line, the shortest run of that many words is one chunk. Its ends depend on
-nothing but its own lines, so a shared passage holds the same chunks wherever it stands,
-and they cover all of its lines. Chunks are removed everywhere but at their first
+up to every line, the shortest run of that many words is one chunk; the chunks over a repeated
+boundary extend it to all equal lines around. Chunks are removed everywhere but at their first
 occurrence once their bytes are known to be equal. The first occurrence of a line is
 never removed, as no earlier chunk can hold it.
 """
@@ -47,15 +52,49 @@ def line_chunks(lines: list[str], hashes: WordHashes) -> tuple[np.ndarray, np.nd
     return first, stop, mix((sums[stop] - sums[first]) * _powers(INVERSE, len(lines))[first])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def boundaries(codes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The boundary inside each chunk: the smallest rolling hash over two neighbouring lines, or the hash of its only line.
+
+    `codes` are the hashes of the text's lines.
+    """
+    chosen = codes[first]
+    several = stop - first > 1
+    if several.any():
+        rolling = np.append(mix(codes[:-1] * np.uint64(FACTOR) + codes[1:]), np.uint64(0))
+        ends = np.stack([first[several], stop[several] - 1], axis=1).ravel()
+        chosen[several] = np.minimum.reduceat(rolling, ends)[::2]
+    return chosen
+
+
+def _boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text and boundary, with the chunks over it and whether two of them are alike."""
     hashes = WordHashes()
     for batch in batches:
-        found = [line_chunks(text.as_py().split("\n"), hashes) for text in batch.column("text")]
-        rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        first, stop, codes = (np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3))
+        rows, chosen, sizes, again, parts = [], [], [], [], []
+        for row, text in enumerate(batch.column("text")):
+            lines = text.as_py().split("\n")
+            first, stop, codes = line_chunks(lines, hashes)
+            if not len(first):
+                continue
+            places = boundaries(hashes.of(lines), first, stop)
+            order = np.argsort(places, kind="stable")
+            values, starts, counts = np.unique(places[order], return_index=True, return_counts=True)
+            _, which, times = np.unique(codes, return_inverse=True, return_counts=True)
+            again.append(np.logical_or.reduceat((times[which] > 1)[order], starts))
+            rows.append(np.full(len(values), row))
+            chosen.append(values)
+            sizes.append(counts)
+            parts.append((first[order], stop[order], codes[order]))
+        if not rows:
+            continue
+        first, stop, codes = (np.concatenate([p[k] for p in parts]) for k in range(3))
+        chunks = pa.StructArray.from_arrays([pa.array(first.astype(np.int32)), pa.array(stop.astype(np.int32)), pa.array(codes.view(np.int64))],
+                                            names=["first_line", "stop_line", "hash"])
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(first.astype(np.int32)),
-             pa.array(stop.astype(np.int32)), pa.array(codes.view(np.int64))], names=["doc_id", "first_line", "stop_line", "hash"])
+            [batch.column("doc_id").take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(chosen).view(np.int64)),
+             pa.array(np.concatenate(again)), pa.ListArray.from_arrays(pa.array(offsets), chunks)],
+            names=["doc_id", "boundary", "again", "chunks"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +118,17 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """`doc_id, first_line, hash` of every chunk that repeats an earlier one byte for byte.
 
     The first occurrence is that with the smallest (doc_id, line); chunks that overlap it
-    are no repeats. Hashes alone travel until it is known which repeat; only those chunks'
-    texts are then compared. Repeats grow with the documents, so joins with them sort and
-    merge at every size.
+    are no repeats. Hashes alone travel until it is known which repeat: first the boundaries,
+    then the chunks over repeated ones, and only repeated chunks' texts are then compared.
+    Repeats grow with the documents, so joins with them sort and merge at every size.
     """
     texts = documents.filter("doc_id is not null and text is not null").select("doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    chunks = stored(texts.mapInArrow(_chunks, f"doc_id {id_type}, first_line int, stop_line int, hash bigint"), "chunks")
+    placed = stored(texts.mapInArrow(_boundaries, f"doc_id {id_type}, boundary bigint, again boolean, "
+                                     "chunks array<struct<first_line:int,stop_line:int,hash:bigint>>"), "boundaries")
+    repeated = placed.groupBy("boundary").agg(F.count("*").alias("n"), F.max("again").alias("again")).filter("n > 1 or again")
+    chunks = stored(placed.join(repeated.select("boundary").hint("merge"), "boundary", "left_semi")
+                    .select("doc_id", F.inline("chunks")), "chunks")
     firsts = (chunks.groupBy("hash")
               .agg(F.min(F.struct("doc_id", "first_line", "stop_line")).alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("hash", "first"))

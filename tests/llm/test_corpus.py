@@ -282,6 +282,38 @@ def test_passages_of_short_lines_are_cut_whole(spark):
     assert got[902].text == rows[-1][1]
 
 
+def cut_by_hand(texts):
+    """`texts` without the lines of every run of 50 words that stands earlier, run by run."""
+    runs = []
+    for doc_id, text in sorted(texts.items()):
+        lines = text.split("\n")
+        words = [len(line.split()) for line in lines]
+        full = {(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if words[a] and words[b - 1] and sum(words[a:b]) >= 50}
+        ends, starts = {}, {}
+        for a, b in full:
+            ends[a], starts[b] = min(b, ends.get(a, b)), max(a, starts.get(b, a))
+        runs += [(doc_id, a, b, "\n".join(lines[a:b])) for a, b in sorted({*ends.items(), *((a, b) for b, a in starts.items())})]
+    first, gone = {}, {}
+    for doc_id, a, b, run in runs:
+        seen = first.setdefault(run, (doc_id, b))
+        if seen[0] != doc_id or a >= seen[1]:
+            gone.setdefault(doc_id, set()).update(range(a, b))
+    return {d: "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone.get(d, ())) for d, t in texts.items()}
+
+
+def test_passages_match_brute_force(spark):
+    pick = random.Random(8)
+    stock = [prose(7000 + i, pick.choice([1, 3, 8, 14, 30, 55])) for i in range(60)]
+    texts = {}
+    for i in range(150):
+        a = pick.randrange(50)
+        middle = stock[a:a + pick.randrange(1, 9)] * pick.choice([1, 1, 1, 2])
+        texts[i] = "\n".join([prose(8000 + i, 6), *middle, pick.choice(stock), prose(8500 + i, 6)])
+    got = line_chunks.remove_repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    want = cut_by_hand(texts)
+    assert {r.doc_id: r.text for r in got} == want and 40 < sum(want[i] != texts[i] for i in texts) < 150
+
+
 def test_pseudonyms_keep_format_and_links(spark, nothing):
     # Made-up personal values, valid and invalid ones.
     good = ["4929348385146306", "4929-3483-8514-6306", "1987-05-23", "23/05/1987", "+1 (017) 555-7713", "97.51.17.173", "078-05-1120", "a.b7@example.com", "0f" * 20]
