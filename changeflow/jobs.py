@@ -13,14 +13,17 @@ unless a parameter names another target.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import schemas
+from changeflow.functions.json import encode_json
 from changeflow.functions.text import tokenize
+from changeflow.functions.time import utc_day
 from changeflow.operators import decode, tables
-from changeflow.plans import demand, notify, outreach, rentals, shop, topics
+from changeflow.plans import daily, demand, notify, outreach, rentals, shop, topics
 from changeflow.plans.rentals import DEFAULT_ACTOR, ShopFeeds
 from changeflow.sinks import outputs, personal, stored
 from changeflow.sources.records import read_records, read_table_files
@@ -321,6 +324,32 @@ def enrich_rentals_db_lookup(spark: SparkSession, folder: str, actor: str = DEFA
     return rows
 
 
+def maintain_enriched_view(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR, work: str | None = None,
+                           last: date | None = None) -> DataFrame:
+    """What each day changed in the view of the actor's current rentals with their movie and customer.
+
+    The view is stored, and the changes are published to the output topic, keyed by rental. Give the same
+    folder `work` again to add the days since. `last` is the last day to publish, by default that of the last
+    record; while records still arrive, give the last day that is over.
+    """
+    work, feeds = work or streams.new_work_dir(spark, "enriched-view"), _feeds(spark, folder)
+    last = last or max((day for t in CAPTURED if (day := daily.log_days(feeds.records(t), _topic(t))[1])), default=None)
+    changes = [feeds.changes(t) for t in CAPTURED]
+    if last is not None:
+        changes = [c.where(utc_day(F.unix_millis("timestamp")) <= F.lit(last)) for c in changes]
+    states = stored.keep(daily.view_states(*changes, actor), f"{streams.new_work_dir(spark, 'view-states')}/states")
+    if last is None:
+        return daily.view_changes(states)
+    rows = stored.add_days(daily.view_changes(states), f"{work}/changes", "day", last)
+    stored.write_once(states.where(F.col("until") == F.lit(daily.OPEN)).select("rental", "movie", "customer"), f"{work}/view/p{last}")
+    for part in stored.part_names(spark, f"{work}/changes"):
+        if not stored.is_complete(spark, f"{work}/topic/{part}"):
+            published = spark.read.parquet(f"{work}/changes/{part}")
+            outputs.write_topic(published.select(rentals.publish_key(F.col("rental_id")).alias("key"), encode_json(F.struct(*published.columns)).alias("value")),
+                                OUTPUT_TOPIC, f"{work}/topic/{part}", "overwrite")
+    return rows
+
+
 def late_dimension_misses(spark: SparkSession, folder: str, actor: str = DEFAULT_ACTOR) -> DataFrame:
     """Rental records that only one enrichment mode emits, with the reason."""
     return rentals.late_dimension_misses(_feeds(spark, folder), actor)
@@ -400,6 +429,28 @@ def redact_deleted_customers(spark: SparkSession, folder: str, actor: str = DEFA
     return personal.read_archive(spark, archive)
 
 
+def remind_due_rentals(spark: SparkSession, folder: str, work: str | None = None, client: Callable[[], object] | None = None) -> DataFrame:
+    """Reminders of rentals on the day they are due back, as the rental table stood when that day began.
+
+    Each has a message in the outbox, sent through `client` when given. Give the same folder `work` again to
+    continue there: only the days since are added, and only messages not known to be sent go out.
+    """
+    work, feeds = work or streams.new_work_dir(spark, "reminders"), _feeds(spark, folder)
+    changes = stored.keep(feeds.changes("rental").select("entity_id", "partition", "offset", "timestamp", "row"),
+                          f"{streams.new_work_dir(spark, 'rental-changes')}/changes")
+    reminders = daily.due_reminders(changes)
+    first, last = daily.log_days(feeds.records("rental"), _topic("rental"))
+    if last is None:
+        return reminders.limit(0)
+    rows = stored.add_days(reminders.where(F.col("due_day") > F.lit(first)), f"{work}/reminders", "due_day", last)
+    for part in stored.part_names(spark, f"{work}/reminders"):
+        messages = stored.write_once(daily.reminder_messages(spark.read.parquet(f"{work}/reminders/{part}")), f"{work}/messages/{part}")
+        if client is not None and not stored.is_complete(spark, f"{work}/messages-sent/{part}"):
+            outputs.deliver(notify.addressed(messages), client)
+            stored.write_once(messages.limit(0), f"{work}/messages-sent/{part}")
+    return rows
+
+
 def reply_to_chat_updates(spark: SparkSession, folder: str, text: str = DEFAULT_REPLY,
                           client: Callable[[], object] | None = None) -> DataFrame:
     """A fixed reply to each distinct inbound chat update, sent through `client` when given."""

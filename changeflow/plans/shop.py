@@ -15,6 +15,7 @@ from changeflow import schemas
 from changeflow.functions.time import utc_day
 from changeflow.operators import decode, joins, tables
 from changeflow.plans.rentals import ShopFeeds
+from changeflow.sinks import stored
 
 ROW_COLLATION = "UTF8_LCASE_RTRIM"
 
@@ -117,14 +118,33 @@ def _sort_key(df: DataFrame, column: str) -> Column:
     return col
 
 
+def _deep_rows(table: DataFrame, keys: list[Column], start: int, size: int) -> DataFrame:
+    """Rows `start` to `start + size` in the order of `keys`, read from the few sorted ranges that hold them.
+
+    The table is written once, split into ranges of the order. The row counts of the ranges, one number
+    for each, then tell which of them to read.
+    """
+    ranges = stored.keep(table.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()),
+                         f"{stored.new_work_dir(table.sparkSession, 'sorted-ranges')}/rows", split_by="_range")
+    before, skipped, wanted = 0, 0, []
+    for part, count in sorted(ranges.groupBy("_range").count().collect()):
+        if before + count <= start:
+            skipped = before + count
+        elif before < start + size:
+            wanted.append(part)
+        before += count
+    return ranges.where(F.col("_range").isin(wanted)).drop("_range").orderBy(*keys).offset(start - skipped).limit(size)
+
+
 def page(feeds: ShopFeeds, sort: list[tuple[str, bool]] | None = None, number: int = 0, size: int = 20,
-         table: str = "movie") -> DataFrame:
+         table: str = "movie", deep: int = 10_000) -> DataFrame:
     """One page of a current table sorted by the given fields, then by id, with totals.
 
-    Text sorts ignoring case and trailing spaces. The page is taken with a sorted
-    offset and limit, which Spark runs as a per-partition top-k and a merge, so no
-    task sorts the whole table; the rank inside the page is numbered on the page's
-    few rows. The row count is one scalar aggregate.
+    Text sorts ignoring case and trailing spaces. A page among the first `deep` rows is
+    taken with a sorted offset and limit, which Spark runs as a per-partition top-k and a
+    merge; for later pages only the sorted ranges that hold them are read. So no task sorts
+    the whole table; the rank inside the page is numbered on the page's few rows. The row
+    count is one scalar aggregate.
     """
     sort = sort or [("title", True)]
     current = feeds.current(table)
@@ -133,7 +153,8 @@ def page(feeds: ShopFeeds, sort: list[tuple[str, bool]] | None = None, number: i
         key = _sort_key(current, name)
         keys.append(key.asc_nulls_first() if ascending else key.desc_nulls_last())
     keys.append(F.col("id").asc())
-    rows = current.orderBy(*keys).offset(number * size).limit(size)
+    start = number * size
+    rows = current.orderBy(*keys).offset(start).limit(size) if start + size <= deep else _deep_rows(current, keys, start, size)
     total = current.count()
     pages = -(-total // size) if size > 0 else 0
     in_page = Window.orderBy(*keys)

@@ -10,7 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.sinks.outputs import upsert_by_key
 
@@ -103,6 +106,18 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def add_days(df: DataFrame, path: str, column: str, last: date) -> DataFrame:
+    """Store the rows of all days up to `last` that a table does not have yet, and return the whole table.
+
+    A run adds one part, named for its last day. The same run again adds nothing.
+    """
+    names = part_names(df.sparkSession, path)
+    if not names or names[-1] < f"p{last}":
+        fresh = df.where(F.col(column) > F.lit(names[-1][1:]).cast("date")) if names else df
+        write_once(fresh.where(F.col(column) <= F.lit(last)), f"{path}/p{last}")
+    return read_parts(df.sparkSession, path)
+
+
 def announce(spark: SparkSession, folder: str, batch_id: int) -> None:
     """Tell the followers of `folder` that a batch is committed: one file with its number, made whole and only once."""
     hadoop = spark._jvm.org.apache.hadoop.fs

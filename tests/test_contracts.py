@@ -9,6 +9,7 @@ import pytest
 from brute import (COLUMNS, current, decode, event_type, has_pos, in_force, key_id, load, raw, table_rows,
                    versions)
 from changeflow import jobs
+from changeflow.plans import shop
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -129,8 +130,6 @@ def test_version_history(spark, data_dir, folder):
 def test_diff_apply_and_snapshot_round_trips(spark, data_dir, folder):
     from changeflow.operators import tables
     from changeflow.plans.rentals import ShopFeeds
-    from changeflow.plans import shop
-
     path = _path(data_dir, folder)
     feeds = ShopFeeds.load(spark, path)
     changes = feeds.changes("movie")
@@ -363,6 +362,15 @@ def test_catalog_and_facts(spark, data_dir, folder):
             assert p["index"] == index and p["fact_id"] == catalog[index][0]
 
 
+def test_deep_pages_hold_the_same_rows(spark, data_dir):
+    feeds = jobs._feeds(spark, f"{data_dir}/sf0.001")
+    total = feeds.current("movie").count()
+    for sort, size, number in (([("title", True)], 7, 3), ([("year", False), ("main_actor", True)], total // 2 + 1, 1), (None, 10, total)):
+        near, far = (shop.page(feeds, sort, number, size, deep=deep).collect() for deep in (10 * total * size, 0))
+        assert sorted(near, key=lambda r: r.rank) == sorted(far, key=lambda r: r.rank)
+        assert len(near) == max(0, min(size, total - number * size))
+
+
 def test_page_descending_puts_nulls_last(spark, data_dir):
     path = _path(data_dir, "odd")
     cm = current(load(path, "movie"))
