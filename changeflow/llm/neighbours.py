@@ -3,9 +3,10 @@
 The two halves of every vector are quantised separately, so K centroids per half
 give K x K cells. A query visits the cells in the order of its summed distance to
 their centroid pairs, taken from a heap, until they hold enough vectors, and these
-are ranked by their exact distance. The last cell's distance is all that a query has
-to carry: blocks of queries meet blocks of the index, and each pair of blocks ranks
-the entries within reach and returns only its nearest. Equal vectors share one entry.
+are ranked by their exact distance. The index is stored in blocks of neighbouring cells.
+A query is sent only to the blocks that hold a cell it visits, with the distance of the
+last cell; each block ranks its entries within reach and returns only the nearest. Equal
+vectors share one entry.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.tables import stored
 
 CENTROIDS = 128
-#: Queries and index entries that one comparison holds in memory.
+#: Queries and index entries that one comparison holds in memory, on average.
 QUERY_BLOCK, INDEX_BLOCK = 2_000, 20_000
 
 
@@ -56,21 +57,31 @@ def visiting_order(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int,
             heapq.heappush(heap, (first[a[i + 1]] + second[b[0]], i + 1, 0))
 
 
+def cell_blocks(sizes: dict[int, int], block: int) -> dict[int, tuple[int, int]]:
+    """First and last block of each cell when cells, in their order, fill blocks of `block` entries; large ones take several."""
+    blocks, before = {}, 0
+    for cell, size in sorted(sizes.items()):
+        blocks[cell] = before // block, (before + size - 1) // block
+        before += size
+    return blocks
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 10, candidate_share: float = 0.4,
-                       sample_size: int = 20_000) -> DataFrame:
+                       sample_size: int = 20_000, least_candidates: int = 1000, index_block: int = INDEX_BLOCK) -> DataFrame:
     """For every query row its nearest other rows found: `query_id, rank, vec_id, score`.
 
     `score` is the Euclidean distance of the original vectors in double precision; ties go to
     the smaller vec_id. Centroids are fitted on up to `sample_size` vectors picked by hash; all
     vectors are indexed, and a query ranks the nearest cells' entries until they are
-    `candidate_share` of all, or 1000. Vectors in clear clusters need a far smaller share than
-    evenly spread ones for the same recall. Null and zero vectors, vectors with null or non-finite components and vectors whose
+    `candidate_share` of all and at least `least_candidates`. Vectors in clear clusters need a far
+    smaller share than evenly spread ones for the same recall, and a smaller share reads less of the index. Null and zero vectors, vectors with null or non-finite components and vectors whose
     length is not the table's usual one take no part. Rows without a vec_id are left out; rows
-    that repeat a vec_id with the same vector count once.
+    that repeat a vec_id with the same vector count once. Other columns are ignored, and a table
+    without valid vectors gives no rows.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     valid = (vectors.filter("vec_id is not null").filter(finite).filter(F.exists("embedding", lambda x: x != 0))
@@ -98,20 +109,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     index = stored(entries.mapInArrow(place, f"embedding {item_type}, ids array<{id_type}>, cell int"), "multi-index")
     held = dict(index.groupBy("cell").count().toPandas().itertuples(index=False))
     entry_count = sum(held.values())
-    least = max(1000, candidate_share * entry_count)
+    least = max(least_candidates, candidate_share * entry_count)
+    blocks = cell_blocks(held, index_block)
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            limits = []
+            limits, visited = [], []
             for x in _matrix(batch.column("wanted")):
                 (first,), (second,) = (square_distances(x[None, part], book) for part, book in zip((slice(half), slice(half, None)), books))
-                found = 0
+                found, met = 0, set()
                 for a, b in visiting_order(first, second):
-                    found += held.get(a * width + b, 0)
+                    if size := held.get(a * width + b):
+                        found += size
+                        met.add(blocks[a * width + b])
                     if found >= least:
                         break
                 limits.append(first[a] + second[b])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limits, pa.float64())], names=[*batch.schema.names, "limit"])
+                visited.append(sorted({block for low, high in met for block in range(low, high + 1)}))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(limits, pa.float64()), pa.array(visited, pa.list_(pa.int32()))],
+                                             names=[*batch.schema.names, "limit", "blocks"])
 
     def rank_blocks(found: pa.Table, asked: pa.Table) -> pa.Table:
         x, cells = _matrix(found.column("embedding").combine_chunks()), found.column("cell").to_numpy()
@@ -133,15 +149,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 1
     queries = (valid.filter("_query").select(F.col("vec_id").alias("query_id"), "embedding")
                .join(entries, "embedding").select("query_id", F.col("ids")[0].alias("first_id"), "embedding"))
     wanted = queries.select("first_id", F.col("embedding").alias("wanted")).dropDuplicates(["first_id"])
-    asked = stored(wanted.mapInArrow(reach, f"first_id {id_type}, wanted {item_type}, limit double"), "queries")
-    index_blocks, query_blocks = -(-entry_count // INDEX_BLOCK) or 1, -(-asked.count() // QUERY_BLOCK) or 1
-
-    def dealt(rows: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>"))).groupBy("i", "q"))
-
-    ranked = (dealt(index, "embedding", "i", index_blocks, "q", query_blocks)
-              .cogroup(dealt(asked, "first_id", "q", query_blocks, "i", index_blocks))
+    asked = stored(wanted.mapInArrow(reach, f"first_id {id_type}, wanted {item_type}, limit double, blocks array<int>"), "queries")
+
+    # Each block meets its queries in parts of bounded size, and is read once for each part.
+    sent = asked.select("first_id", "wanted", "limit", F.explode("blocks").alias("block"))
+    parts = sent.groupBy("block").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("parts"))
+    places = vectors.sparkSession.createDataFrame([(c, low, high) for c, (low, high) in blocks.items()], "cell int, low int, high int")
+    block = F.col("low") + F.pmod(F.xxhash64("embedding"), F.col("high") - F.col("low") + 1).cast("int")
+    entries_by_part = (index.join(F.broadcast(places), "cell").select("embedding", "ids", "cell", block.alias("block")).join(parts, "block")
+                       .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    queries_by_part = (sent.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int")).drop("parts"))
+    ranked = (entries_by_part.groupBy("block", "part").cogroup(queries_by_part.groupBy("block", "part"))
               .applyInArrow(rank_blocks, f"first_id {id_type}, ids array<{id_type}>, score double"))
     nearest = Window.partitionBy("first_id").orderBy("score", F.col("ids")[0])
     ranked = ranked.withColumn("_n", F.row_number().over(nearest)).filter(F.col("_n") <= neighbours + 1)
