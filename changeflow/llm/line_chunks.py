@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import WordHashes, mix, stored
+from changeflow.llm.tables import WordHashes, mix, stored, unused_name
 
 PASSAGE_WORDS = 50
 #: Odd factor between the places of a chunk's lines in its hash, and its inverse modulo 2**64.
@@ -168,21 +168,24 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     Every run of equal lines with `PASSAGE_WORDS` words or more that stands in an earlier
     document, or earlier in the same one, is cut. Null and empty texts, and rows without a
-    doc_id, stay as they are. A column named `removed_chunks` is replaced.
+    doc_id, stay as they are; rows that repeat a doc_id count as one document.
+    An empty table gives an empty one, and a text is read whole in one task, however long. A
+    column named `removed_chunks` is replaced; all others are kept.
     """
+    gone_lines = unused_name(documents, "removed")
     removed = (repeated_passages(documents).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("first_line", "hash")).alias("_removed")))
+               .agg(F.collect_list(F.struct("first_line", "hash")).alias(gone_lines)))
     fields = [f for f in documents.schema.fields if f.name != "removed_chunks"]
     names = [f.name for f in fields]
     joined = (documents.select(*names).join(stored(removed, "removed-chunks").hint("merge"), "doc_id", "left")
-              .select(*names, "_removed"))
+              .select(*names, gone_lines))
     schema = documents.select(*names, F.lit(0).alias("removed_chunks")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             texts, counts = [], []
-            for text, gone in zip(batch.column("text").to_pylist(), batch.column("_removed").to_pylist()):
+            for text, gone in zip(batch.column("text").to_pylist(), batch.column(gone_lines).to_pylist()):
                 count = 0
                 if gone and text is not None:
                     text, count = without_chunks(text, {(g["first_line"], g["hash"]) for g in gone}, hashes)

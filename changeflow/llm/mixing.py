@@ -70,7 +70,8 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
     is taken at most `most_epochs` times. Returns the columns of `documents` and `epoch`, the
     pass that took the row, from 0; a column of that name is replaced. A leaf's last pass
     stops with the document that reaches its share. Documents without tokens are never taken.
-    Rows alike in id and text are taken or left together.
+    Rows alike in id and text are taken or left together. An empty table gives an empty one, and
+    a text is never split, however long, so a leaf may exceed its share by its last document.
     """
     def named(value: str) -> str:
         return f"={value}"
@@ -79,8 +80,9 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
     slice_of = F.shiftrightunsigned("_rank", 48).cast("int")
     names = {level: f"_level{i}" for i, level in enumerate(levels)}
     keys = list(names.values())
+    kept = [c for c in documents.columns if c != "epoch"]
     marked = documents.select(
-        "*", *[F.coalesce(F.concat(F.lit(named("")), value.cast("string")), F.lit("")).alias(names[level])
+        F.struct(*kept).alias("_row"), *[F.coalesce(F.concat(F.lit(named("")), value.cast("string")), F.lit("")).alias(names[level])
                for level, value in levels.items()],
         rank.alias("_rank"), (count_tokens(F.col("text")) if tokens is None else tokens).alias("_tokens"))
     sizes = stored(marked.select(*keys, "_rank", "_tokens").filter("_tokens > 0"), "document-sizes")
@@ -110,5 +112,4 @@ def mix_sources(documents: DataFrame, levels: Mapping[str, Column], weights: Map
     before_end = (slice_of < F.col("_edge")) | ((slice_of == F.col("_edge")) & (F.col("_rank") <= F.col("_last")))
     passes = F.col("_whole") + F.when(before_end, 1).otherwise(0)
     taken = marked.filter("_tokens > 0").join(plan, keys).withColumn("_passes", passes).filter("_passes > 0")
-    kept = [c for c in documents.columns if c != "epoch"]
-    return taken.select(*kept, F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)).alias("epoch"))
+    return taken.select("_row.*", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)).alias("epoch"))

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import WordHashes, mix, stored, whole_groups, window_hashes
+from changeflow.llm.tables import WordHashes, mix, stored, unused_name, whole_groups, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -307,7 +307,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     `class_id` is the smallest doc_id of the class, null when none of its rows has one; a
     document like no other is a class of its own. A null text counts as empty, and all
     empty texts are exact copies. Texts without words link only to exact copies. Rows that
-    repeat a doc_id are kept and classed by their own text. Other columns are ignored.
+    repeat a doc_id are kept and classed by their own text. Other columns are ignored, and an
+    empty table gives an empty one. A text is read whole in one task, however long.
+
+    Signatures propose the links, so a few are missed: of pairs that are exactly 0.8 alike, one
+    in 20,000 shares no band and one in 3,000 has too low an estimate in all it shares. Both
+    chances fall fast with the similarity, and other links of the class often make up for a missed one.
     """
     classed = _rooted(documents)
     named = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
@@ -321,7 +326,8 @@ def keep_one_per_class(documents: DataFrame) -> DataFrame:
     have none, are all kept. Rows that repeat both id and text count once.
     """
     first = _rooted(documents).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
-    text_id = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    marked = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).withColumn("_text", text_id)
-    first = first.select(F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias("_id"), F.col("first.node").alias("_text"))
-    return marked.join(first, ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    name, text_id = key = [unused_name(documents, "name"), unused_name(documents, "text_id")]
+    marked = documents.withColumns({name: F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
+                                    text_id: F.unhex(F.md5(F.coalesce("text", F.lit(""))))})
+    first = first.select(F.coalesce(F.col("first.doc_id").cast("string"), F.lit("")).alias(name), F.col("first.node").alias(text_id))
+    return marked.join(first, key, "left_semi").dropDuplicates(key).drop(*key)

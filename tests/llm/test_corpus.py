@@ -250,6 +250,38 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_in_clusters_are_found_in_few_blocks(spark):
+    pick = np.random.default_rng(5)
+    centres = pick.normal(size=(20, 8)) * 20
+    x = np.float32(centres[np.arange(3000) % 20] + pick.normal(size=(3000, 8))).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0, candidate_share=0.05, least_candidates=100, index_block=200).collect()
+    found = 0
+    for query in range(0, 3000, 100):
+        distances = np.sqrt(((x - x[query]) ** 2).sum(axis=1))
+        distances[query] = np.inf
+        mine = [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == query]
+        assert len(mine) == 10
+        found += len(set(mine) & set(np.argsort(distances, kind="stable")[:10].tolist()))
+    assert found >= 0.9 * 300
+
+
+def test_large_cells_take_several_blocks():
+    assert neighbours.cell_blocks({7: 25, 2: 5, 4: 5, 9: 1}, 10) == {2: (0, 0), 4: (0, 0), 7: (1, 3), 9: (3, 3)}
+
+
+def test_columns_of_the_caller_survive(spark):
+    # Made-up documents whose columns are named like the operators' own.
+    own = ["_id", "_text", "_rank", "_tokens", "_level0", "_passes", "_row", "_removed", "_result", "name", "text_id", "removed", "result"]
+    table = spark.createDataFrame([(i, prose(i, 60), "en", *[f"{c}{i}" for c in own]) for i in range(4)],
+                                  ", ".join(["doc_id long, text string, source string", *[f"{c} string" for c in own]]))
+    before = sorted(table.collect())
+    assert sorted(near_duplicates.keep_one_per_class(table).select(table.columns).collect()) == before
+    assert sorted(line_chunks.remove_repeated_passages(table).drop("removed_chunks").collect()) == before
+    assert sorted(pseudonyms.pseudonymise(table, "k").drop("replaced_values").collect()) == before
+    assert sorted(mixing.mix_sources(table, {"source": F.col("source")}, {}, most_epochs=1).drop("epoch").collect()) == before
+
+
 def test_repeated_passages_stay_once(spark, documents, nothing):
     passage = "\n".join(prose(500 + i, 12) for i in range(12))
     long_line = prose(600, 60)
@@ -330,6 +362,22 @@ def test_pseudonyms_keep_format_and_links(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "k").count() == 0
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    # Made-up personal values.
+    texts = ["05/23/1987", "5/23/1987", "5/3/1987", "3.5.1987", "05/03/1987", "+49 170 5557713", "+491705557713", "+49 (170) 555-7713",
+             "Jürgen.müller@example.com", "jürgen.müller@example.com", "иван7@example.com", "info@münchen.example"]
+    new = {r.text: r.new for r in pseudonyms.pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.col("text").alias("old")), "k")
+           .select(F.col("old").alias("text"), F.col("text").alias("new")).collect()}
+    assert all(new[t] != t for t in texts)
+    month, day, year = new["05/23/1987"].split("/")
+    assert int(day) > 12 >= int(month) and new["5/23/1987"] == f"{int(month)}/{day}/{year}"
+    assert [int(x) for x in new["5/3/1987"].split("/")] == [int(x) for x in new["05/03/1987"].split("/")]
+    phones = {new[t].translate(str.maketrans("", "", " ()-")) for t in texts if t[0] == "+"}
+    assert len(phones) == 1 and phones.pop().startswith("+49")
+    assert new["Jürgen.müller@example.com"] == new["jürgen.müller@example.com"] and "ü" not in new["Jürgen.müller@example.com"]
+    assert new["иван7@example.com"].isascii() and new["info@münchen.example"].endswith("@münchen.example")
+
+
 def test_upper_case_keys_get_upper_case_pseudonyms(spark):
     # Made-up keys.
     low = "9233a8ec" * 5
