@@ -1,10 +1,10 @@
 """Joins of change events to dimension tables.
 
-All joins are equi-joins on one id. None forces a broadcast: Spark's adaptive
-execution turns a join into a broadcast hash join when the dimension side
-proves small at run time (for example after an actor filter), and otherwise
-splits skewed partitions of the event side (one movie may appear in a tenth of
-all rentals) across several tasks.
+All joins are equi-joins on one id. Those of decoded events to their dimensions
+sort and merge: Spark estimates decoded records from their compressed files, many
+times too small, so it would collect whole tables in the driver to broadcast
+them. Adaptive execution splits skewed partitions of the event side (one movie
+may appear in a tenth of all rentals) across several tasks.
 
 The as-of join does not sort each key's events in a window: it turns the
 dimension's changelog into validity intervals (from a version's position up to
@@ -28,7 +28,7 @@ def keyed(table: DataFrame, name: str, key: str = "id") -> DataFrame:
 
 def enrich(events: DataFrame, table: DataFrame, on: str, name: str, how: str = "inner") -> DataFrame:
     """Join each event to the current row with id `on`; inner drops misses, left keeps them."""
-    dim = keyed(table, name)
+    dim = keyed(table, name).hint("merge")
     return events.join(dim, events[on] == dim[f"_k_{name}"], how).drop(f"_k_{name}")
 
 
@@ -58,7 +58,7 @@ def enrich_as_of(events: DataFrame, history: DataFrame, on: str, name: str, how:
         *[F.col(c).alias(f"{p}{c}") for c in ("file", "pos", "row_no", "next_file", "next_pos", "next_row_no")],
         F.col("is_delete").alias(f"{p}is_delete"),
         F.col("row").alias(f"{p}row"),
-    )
+    ).hint("merge")
     cond = (events[on] == h[f"{p}id"]) & _in_force(event_pos, h, p)
     joined = events.join(h, cond, "left" if how == "left" else "inner")
     if how != "left":
