@@ -218,7 +218,8 @@ def version_history(changes: DataFrame, table: str) -> DataFrame:
         F.lead("file").over(across).alias("_next_file"),
         F.lead("_first").over(across).alias("_next_first"),
     )
-    joined = versions.join(following, ["id", "file"], "left")
+    # Merged, not broadcast: there is a row for every id and file, far more than Spark expects of compressed records.
+    joined = versions.join(following.hint("merge"), ["id", "file"], "left")
     same_file = F.col("_next_pos").isNotNull()
     return joined.select(
         "id", "file", "pos", "row_no",

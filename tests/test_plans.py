@@ -28,3 +28,11 @@ def test_current_tables_are_never_broadcast_on_an_estimate(spark, work_dir, caps
     enriched = rentals.enrich_latest(_feeds(spark, work_dir), ACTOR)
     assert "SortMergeJoin" in (plan := _plan(enriched, capsys)) and "Broadcast" not in plan
     assert [r.customer_id for r in enriched.collect()] == [2]
+
+
+def test_versions_are_never_broadcast_on_an_estimate(spark, work_dir, capsys):
+    feeds = _feeds(spark, work_dir)
+    found = joins.enrich_as_of(rentals.positioned_rentals(feeds.changes("rental")), tables.version_history(feeds.changes("movie"), "movie"),
+                               "_movie_id", "movie")
+    assert "SortMergeJoin" in (plan := _plan(found, capsys)) and "Broadcast" not in plan
+    assert [r.movie.title for r in found.collect()] == ["A"]
