@@ -114,10 +114,10 @@ def latest_rows(events: DataFrame, movies: DataFrame, customers: DataFrame, acto
 def _movie_candidates(history: DataFrame, actor: str) -> DataFrame:
     """Version history of the movies that had `actor` in some version.
 
-    The ids are a small distinct set, semi-joined to the history, so the as-of
+    The ids are a distinct set, semi-joined to the history, so the as-of
     join's dimension side holds only the movies that can match.
     """
-    ids = history.where(F.col("row.main_actor") == actor).select(F.col("id").alias("_cand")).distinct()
+    ids = history.where(F.col("row.main_actor") == actor).select(F.col("id").alias("_cand")).distinct().hint("merge")
     return history.join(ids, history["id"] == ids["_cand"], "left_semi")
 
 
@@ -164,7 +164,7 @@ def rental_outcomes(feeds: ShopFeeds, actor: str = DEFAULT_ACTOR) -> DataFrame:
     """
     starred = feeds.changes("movie").where(F.col("row.main_actor") == actor).select(
         F.explode(F.array("entity_id", "row.id")).alias("_movie_id"))
-    events = _rental_events(feeds).join(starred.distinct(), "_movie_id", "left_semi")
+    events = _rental_events(feeds).join(starred.distinct().hint("merge"), "_movie_id", "left_semi")
     has_pos = F.col("file").isNotNull() & F.col("pos").isNotNull() & F.col("row_no").isNotNull()
     now = joins.enrich(events, feeds.current("movie"), "_movie_id", "movie_now", how="left")
     now = joins.enrich(now, feeds.current("customer"), "_customer_id", "customer_now", how="left")

@@ -36,3 +36,9 @@ def test_versions_are_never_broadcast_on_an_estimate(spark, work_dir, capsys):
                                "_movie_id", "movie")
     assert "SortMergeJoin" in (plan := _plan(found, capsys)) and "Broadcast" not in plan
     assert [r.movie.title for r in found.collect()] == ["A"]
+
+
+def test_compaction_broadcasts_no_movie_ids_on_an_estimate(spark, work_dir, capsys):
+    last = rentals.compact_enriched(rentals.enrich_as_of(_feeds(spark, work_dir), ACTOR, keep_position=True))
+    assert "SortMergeJoin" in (plan := _plan(last, capsys)) and "Broadcast" not in plan
+    assert [(r.customer_id, r.rental.id) for r in last.collect()] == [(2, 3)]
