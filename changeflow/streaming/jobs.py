@@ -156,7 +156,8 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
     batch whose output is complete is skipped, so consumers of the output folder
     never see its rows in new files, and an incomplete one overwrites its own
     folders. `partitions`, when given, is the number of tasks over which each batch
-    is dealt before its records are decoded.
+    is dealt before its records are decoded. Each topic of a batch is read from the source on its own and only
+    decoded columns are kept: raw values hold long schema texts, of which a task would keep a whole file's.
     """
     topic = {t: decode.topic_name(server, database, t) for t in ("rental", "movie", "customer")}
 
@@ -168,33 +169,32 @@ def run_enrichment(records: DataFrame, work_dir: str, actor: str = rentals.DEFAU
         if is_complete(spark, f"{work_dir}/output/batch_id={batch_id}"):
             announce(spark, f"{work_dir}/announced", batch_id)
             return
-        batch = (batch.repartition(partitions) if partitions else batch).persist()
+        batch = batch.repartition(partitions) if partitions else batch
+        for table in ("movie", "customer"):
+            changes = decode.good_changes(decode.decode_changes(batch, table, topic[table], before=["id"]))
+            positioned = changes.where(
+                F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
+                & F.col("row_no").isNotNull())
+            (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
+             .repartition("entity_id")
+             .write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{work_dir}/versions/{table}/level=0/run={batch_id}"))
+            _merge_runs(spark, f"{work_dir}/versions/{table}", table, batch_id, fan_in)
+        rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"], before=["id"]))
+        events = rentals.positioned_rentals(rental_changes).persist()
         try:
-            for table in ("movie", "customer"):
-                changes = decode.good_changes(decode.decode_changes(batch, table, topic[table], before=["id"]))
-                positioned = changes.where(
-                    F.col("entity_id").isNotNull() & F.col("file").isNotNull() & F.col("pos").isNotNull()
-                    & F.col("row_no").isNotNull())
-                (positioned.select(*VERSION_COLUMNS).withColumn("bucket", bucket_of(F.col("entity_id")))
-                 .repartition("entity_id")
-                 .write.mode("overwrite").partitionBy("bucket")
-                 .parquet(f"{work_dir}/versions/{table}/level=0/run={batch_id}"))
-                _merge_runs(spark, f"{work_dir}/versions/{table}", table, batch_id, fan_in)
-            rental_changes = decode.good_changes(decode.decode_changes(batch, "rental", topic["rental"], before=["id"]))
-            events = rentals.positioned_rentals(rental_changes).persist()
             histories = {}
             for table, key in (("movie", "_movie_id"), ("customer", "_customer_id")):
                 wanted = events.select(F.col(key).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
                 needed = [r[0] for r in wanted.select(bucket_of(F.col("entity_id"))).distinct().collect()]
                 stored = _read_runs(spark, f"{work_dir}/versions/{table}", table, runs_of(batch_id + 1, fan_in)).where(
                     F.col("bucket").isin(needed)).drop("bucket")
-                stored = stored.join(wanted, "entity_id", "left_semi")
+                stored = stored.join(wanted.hint("merge"), "entity_id", "left_semi")
                 histories[table] = tables.version_history(stored, table)
             rows = rentals.as_of_rows(events, histories["movie"], histories["customer"], actor, keep_position=True)
             rows.write.mode("overwrite").parquet(f"{work_dir}/output/batch_id={batch_id}")
-            events.unpersist()
         finally:
-            batch.unpersist()
+            events.unpersist()
         announce(spark, f"{work_dir}/announced", batch_id)
         if on_output is not None:
             on_output(batch_id)

@@ -52,6 +52,16 @@ def test_stream_enrichment_equals_as_of_across_restart(spark, data_dir, work_dir
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
 
 
+def test_stream_enrichment_keeps_no_raw_values(spark, data_dir, work_dir, monkeypatch):
+    kind, kept = type(spark.range(1)), []
+    persist, cache = kind.persist, kind.cache
+    monkeypatch.setattr(kind, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    monkeypatch.setattr(kind, "cache", lambda self: kept.append(self.columns) or cache(self))
+    _land(spark, f"{data_dir}/sf0.001", f"{work_dir}/landing", ["rental", "movie", "customer"], True)
+    streams.run_enrichment(_stream(spark, f"{work_dir}/landing"), work_dir, ACTOR).awaitTermination()
+    assert kept and not [columns for columns in kept if "value" in columns]
+
+
 def test_running_counts_equal_batch(spark, data_dir, work_dir):
     source = f"{data_dir}/sf0.001"
     lines = read_table_files(spark, source, "text_lines")
