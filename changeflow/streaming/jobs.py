@@ -323,11 +323,13 @@ class _Taps(StreamingQueryListener):
 
 
 def watch_stream(stream: DataFrame, target: str, checkpoint: str, report: Callable[[int, dict], None], rows: int = 20,
-                 show: Callable[[str], None] = print, trigger: dict | None = None) -> None:
+                 show: Callable[[str], None] = print, trigger: dict | None = None,
+                 feed: Callable[[StreamingQuery], None] | None = None) -> None:
     """Pass a stream of records on to the folder `target` unchanged, show up to `rows` of each batch, and count all of them.
 
     `report` is called after each batch with its number and `records, first, last`: how many passed and the
-    span of their timestamps, counted as they are written. Returns when the stream ends.
+    span of their timestamps, counted as they are written. Returns when the stream ends. `feed`, when given, is
+    called with the running query to bring in its records; the stream ends when it returns.
     """
     spark, taps = stream.sparkSession, _Taps(report)
     counted = stream.observe("tap", F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
@@ -340,7 +342,13 @@ def watch_stream(stream: DataFrame, target: str, checkpoint: str, report: Callab
 
     spark.streams.addListener(taps)
     try:
-        _start(counted, pass_on, checkpoint, trigger, "tap").awaitTermination()
+        query = _start(counted, pass_on, checkpoint, {"processingTime": "0 seconds"} if feed and not trigger else trigger, "tap")
+        if feed:
+            try:
+                feed(query)
+            finally:
+                query.stop()
+        query.awaitTermination()
         taps.ended.wait(60)
     finally:
         spark.streams.removeListener(taps)
