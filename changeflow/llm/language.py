@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.tables import stored
+from changeflow.llm.tables import kept_in_worker, stored
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -113,7 +113,7 @@ class LanguageModels:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = _letter_table()
+    known = kept_in_worker(_letter_table)
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             codes = letters(text, known)
@@ -217,7 +217,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 500) -> Languag
     models = kneser_ney(languages, [counts[x] for x in languages])
 
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _letter_table()
+        known = kept_in_worker(_letter_table)
         for batch in batches:
             values = [float(models.entropy(t, known).min()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(values, pa.float64())], names=["lang", "h"])
@@ -241,7 +241,7 @@ def predict_languages(documents: DataFrame, models: LanguageModels) -> DataFrame
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _letter_table()
+        known = kept_in_worker(_letter_table)
         for batch in batches:
             rows: list[tuple] = []
             for text in batch.column("text"):
@@ -267,7 +267,7 @@ def keep_recognised(documents: DataFrame, models: LanguageModels) -> DataFrame:
     schema, fields = documents.schema, documents.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _letter_table()
+        known = kept_in_worker(_letter_table)
         for batch in batches:
             yield batch.select(fields).filter(pa.array(
                 [models.recognises(t.as_py(), known) for t in batch.column("text")], pa.bool_()))

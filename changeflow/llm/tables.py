@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(make: Callable[..., Any], *args: str) -> Any:
+    """`make(*args)`, kept by this Python worker from task to task until another thing is asked for.
+
+    Workers outlive a job, so what each operator kept for itself would add up and take memory from the next ones.
+    """
+    return make(*args)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, lengthened until `df` has no such column, for a column that must not replace one of the caller's."""
     taken = {c.lower() for c in df.columns}

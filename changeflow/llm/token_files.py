@@ -13,7 +13,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from changeflow.llm.tables import REMEMBERED_WORDS
+from changeflow.llm.tables import REMEMBERED_WORDS, kept_in_worker
 
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: White space of which more than the last character may go into one token.
@@ -91,12 +90,6 @@ class Encoder:
         return [self._encode([text])[0] if parts is None else b"".join(map(ids, parts)) for text, parts in zip(texts, split)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """The encoder of this Python worker, kept from task to task."""
-    return Encoder(definition)
-
-
 def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, files: int | None = None,
                       encoding: str = "dictionary", row_group_mb: int = 64, page_kb: int = 256) -> None:
     """Encode every text and write it with `end_id` appended to Parquet files under `path`.
@@ -111,7 +104,7 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start, end = _encoder(tokenizer_json), 0, np.int32(end_id).tobytes()
+        encoder, start, end = kept_in_worker(Encoder, tokenizer_json), 0, np.int32(end_id).tobytes()
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = [x + end for x in encoder.encode_all(part.column("text").to_pylist())]

@@ -2,14 +2,16 @@
 
 import os
 import random
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changeflow.llm import chat, decontamination, language, line_chunks, mixing, near_duplicates, neighbours, pseudonyms, quality, token_files
-from changeflow.llm.tables import WordHashes
+from changeflow.llm.tables import WordHashes, kept_in_worker
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = ["river", "stone", "light", "paper", "green", "house", "winter", "garden", "silver", "morning", "bridge", "window", "letter"]
@@ -200,6 +202,16 @@ def test_pieces_encode_like_whole_texts():
     assert encoder.encode_all(texts) == [np.array(plain.encode(t, add_special_tokens=False).ids, np.int32).tobytes() for t in texts]
 
 
+def test_no_tokenizer_stays_in_memory_during_other_work():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "file": [0], "lang": ["en"], "text": ["one more text"]})
+    encoder = weakref.ref(kept_in_worker(token_files.Encoder, definition))
+    assert kept_in_worker(token_files.Encoder, definition) is encoder()
+    assert list(language._count_ngrams(iter([batch])))
+    assert encoder() is None
+
+
 def test_languages_held_out_and_rejected(spark, nothing):
     other = ["fenster", "straße", "morgen", "brücke", "garten", "silber", "winterlich", "schreiben", "zwischen", "wasser"]
     rows = [(i, prose(i, 30), "en") for i in range(40)]
