@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,11 @@ _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: White space of which more than the last character may go into one token.
 _WIDE_SPACE = re.compile(rf"{_SPACE}{{3}}|{_SPACE}{{2}}\Z")
 _PIECE_START = re.compile(f"(?={_SPACE}{_OTHER})")
+#: How byte-level vocabularies write the byte of a space.
+_SPACE_BYTE = "\u0120"
+_MARKS = string.punctuation
+#: From here on, Unicode versions may disagree about which characters are letters.
+_LATER_SCRIPTS = "\u0530"
 
 
 def pieces_of(text: str) -> list[str]:
@@ -40,11 +46,35 @@ def pieces_of(text: str) -> list[str]:
     return _PIECE_START.split(text)
 
 
+class PieceIds(dict):
+    """Token ids by piece; a piece met for the first time gets an empty buffer, to be filled before it is read.
+
+    When half full, the memory starts anew and takes over only those of the earlier pieces that are met again.
+    """
+
+    def __init__(self) -> None:
+        super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
+        self.unfilled: dict[str, bytearray] = {}
+
+    def __missing__(self, piece: str) -> bytes | bytearray:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.unfilled[piece] = bytearray()
+        self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+            self[""] = b""
+
+
 class Encoder:
     """Token ids of whole texts, equal to the tokenizer's own, with the ids of pieces remembered.
 
-    When the memory is full, pieces not met again since it was half full are forgotten. Texts that spell out
-    a control token, and all texts for tokenizers of other kinds, are encoded whole.
+    Texts that spell out a control token, and all texts for tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,39 +85,48 @@ class Encoder:
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and not parts.get("normalizer"))
         self.control = [token["content"] for token in parts.get("added_tokens", [])]
-        newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.newline = newline[0] if len(newline) == 1 else None
-        self.pieces: dict[str, bytes] = {"": b""}
-        self.older: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.after_space[[n for token, n in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
+        self.pieces = PieceIds()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) > REMEMBERED_WORDS // 2:
-            self.older, self.pieces = self.pieces, {"": b""}
-        unknown = []
-        for piece in pieces.difference(self.pieces):
-            ids = self.older.get(piece)
-            if ids is None:
-                unknown.append(piece)
-            else:
-                self.pieces[piece] = ids
-        # Pieces that start with a space can share one text, a line each; that halves the time.
-        lines = [p for p in unknown if self.newline is not None and p[0] == " " and "\n" not in p and not p[-1].isspace()]
-        if lines:
-            ids = np.frombuffer(self._encode(["\n".join(lines) + "\n"])[0], np.int32)
-            stops, raw = 4 * np.flatnonzero(ids == self.newline), ids.tobytes()
-            self.pieces.update(zip(lines, (raw[a:b] for a, b in zip([0, *(stops[:-1] + 4).tolist()], stops.tolist()))))
-        others = [p for p in unknown if p not in self.pieces]
-        self.pieces.update(zip(others, self._encode(others)))
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of pieces whose only space is their first character: encoded as one text and cut at the spaces."""
+        ids = np.frombuffer(self._encode(["".join(words)])[0], np.int32)
+        starts, raw = (4 * np.flatnonzero(self.after_space[ids])).tolist(), ids.tobytes()
+        if len(starts) != len(words):
+            return self._encode(words)
+        return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
+
+    def _fill(self) -> None:
+        """Give all new pieces their ids. Marks behind a word are tokens of their own, so the word is looked up without them."""
+        pieces, new, marked, words, others = self.pieces, self.pieces.unfilled, [], [], []
+        for piece in list(new):
+            if not piece[-1].isalnum():
+                word = piece.rstrip(_MARKS)
+                if word != piece and word[-1:].isalnum() and word[-1] < _LATER_SCRIPTS:
+                    marked.append((new.pop(piece), pieces[word], pieces[piece[len(word):]]))
+        for piece in new:
+            (words if piece[0] == " " and piece.rfind(" ") == 0 and not piece[-1].isspace() else others).append(piece)
+        for some, encode in ((words, self._encode_words), (others, self._encode)):
+            for start in range(0, len(some), 200):
+                part = some[start:start + 200]
+                for piece, ids in zip(part, encode(part)):
+                    new[piece] += ids
+        for ids, word, marks in marked:
+            ids += word + marks
+        new.clear()
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers in the machine's byte order."""
-        split = [pieces_of(t) if self.by_piece and not any(c in t for c in self.control) else None for t in texts]
-        self._learn(set().union(*filter(None, split)))
+        self.pieces.forget()
         ids = self.pieces.__getitem__
-        return [self._encode([text])[0] if parts is None else b"".join(map(ids, parts)) for text, parts in zip(texts, split)]
+        found = [list(map(ids, pieces_of(t))) if self.by_piece and not any(c in t for c in self.control) else None for t in texts]
+        self._fill()
+        return [self._encode([text])[0] if parts is None else b"".join(parts) for text, parts in zip(texts, found)]
 
 
 def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, files: int | None = None,
