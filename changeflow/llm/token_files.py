@@ -10,71 +10,49 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import string
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changeflow.llm.tables import REMEMBERED_WORDS, kept_in_worker
 
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_SPACE, _OTHER = r"[\t-\r\x{85}\p{Z}]", r"[^\t-\r\x{85}\p{Z}]"
 #: White space of which more than the last character may go into one token.
-_WIDE_SPACE = re.compile(rf"{_SPACE}{{3}}|{_SPACE}{{2}}\Z")
-_PIECE_START = re.compile(f"(?={_SPACE}{_OTHER})")
+_WIDE_SPACE = rf"{_SPACE}{{3}}|{_SPACE}{{2}}\z"
+_LAST_SPACE, _FIRST_SPACE = f"({_SPACE})({_OTHER})", rf"([^\t-\r\x{{85}}\p{{Z}}\x00])({_SPACE})"
+#: A mark behind a letter or digit, of the scripts where all Unicode versions agree about what is a letter.
+_MARK_BEHIND_WORD = r"([0-9A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ])([!-/:-@\[-`{-~])"
+_CUT = "\x00"
+#: About how many bytes of text are encoded together, so that words which they share are looked up once.
+_TEXT_AT_ONCE = 2 << 20
 #: How byte-level vocabularies write the byte of a space.
 _SPACE_BYTE = "\u0120"
-_MARKS = string.punctuation
-#: From here on, Unicode versions may disagree about which characters are letters.
-_LATER_SCRIPTS = "\u0530"
 
 
-def pieces_of(text: str) -> list[str]:
-    """The text cut before the last white-space character in front of each word.
+def pieces_of(texts: pa.Array) -> pa.ListArray:
+    """Texts cut behind each word, before the last white-space character in front of the next, and between words and marks.
 
-    A byte-level tokenizer starts a token at each of these places, so pieces can be encoded apart.
+    A byte-level tokenizer starts a token at each of these places, so pieces can be encoded apart. Texts must not hold `_CUT`.
     """
-    if "\x00" not in text:
-        pieces = text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
-        if not (" " in pieces or "\n" in pieces) or not _WIDE_SPACE.search(text):
-            return pieces
-    return _PIECE_START.split(text)
-
-
-class PieceIds(dict):
-    """Token ids by piece; a piece met for the first time gets an empty buffer, to be filled before it is read.
-
-    When half full, the memory starts anew and takes over only those of the earlier pieces that are met again.
-    """
-
-    def __init__(self) -> None:
-        super().__init__({"": b""})
-        self.older: dict[str, bytes] = {}
-        self.unfilled: dict[str, bytearray] = {}
-
-    def __missing__(self, piece: str) -> bytes | bytearray:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = self.unfilled[piece] = bytearray()
-        self[piece] = ids
-        return ids
-
-    def forget(self) -> None:
-        if len(self) > REMEMBERED_WORDS // 2:
-            self.older = dict(self)
-            self.clear()
-            self[""] = b""
+    cut = pc.replace_substring(pc.replace_substring(texts, " ", f"{_CUT} "), "\n", f"{_CUT}\n{_CUT}")
+    wide = pc.match_substring_regex(texts, _WIDE_SPACE)
+    if pc.any(wide).as_py():
+        spaced = pc.replace_substring_regex(texts.filter(wide), _LAST_SPACE, rf"{_CUT}\1\2")
+        spaced = pc.replace_substring(spaced, f"{_CUT}\n", f"{_CUT}\n{_CUT}")
+        cut = pc.replace_with_mask(cut, wide, pc.replace_substring_regex(spaced, _FIRST_SPACE, rf"\1{_CUT}\2"))
+    return pc.split_pattern(pc.replace_substring_regex(cut, _MARK_BEHIND_WORD, rf"\1{_CUT}\2"), _CUT)
 
 
 class Encoder:
     """Token ids of whole texts, equal to the tokenizer's own, with the ids of pieces remembered.
 
-    Texts that spell out a control token, and all texts for tokenizers of other kinds, are encoded whole.
+    Texts that hold a control token or `_CUT`, and all texts for tokenizers of other kinds, are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -84,11 +62,11 @@ class Encoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and not parts.get("normalizer"))
-        self.control = [token["content"] for token in parts.get("added_tokens", [])]
+        self.control = [_CUT, *(token["content"] for token in parts.get("added_tokens", []))]
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.after_space[[n for token, n in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
-        self.pieces = PieceIds()
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -101,32 +79,36 @@ class Encoder:
             return self._encode(words)
         return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]
 
-    def _fill(self) -> None:
-        """Give all new pieces their ids. Marks behind a word are tokens of their own, so the word is looked up without them."""
-        pieces, new, marked, words, others = self.pieces, self.pieces.unfilled, [], [], []
-        for piece in list(new):
-            if not piece[-1].isalnum():
-                word = piece.rstrip(_MARKS)
-                if word != piece and word[-1:].isalnum() and word[-1] < _LATER_SCRIPTS:
-                    marked.append((new.pop(piece), pieces[word], pieces[piece[len(word):]]))
-        for piece in new:
-            (words if piece[0] == " " and piece.rfind(" ") == 0 and not piece[-1].isspace() else others).append(piece)
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        ids: dict[str, bytes] = {}
+        words = [p for p in pieces if p[:1] == " " and p.rfind(" ") == 0 and not p[-1].isspace()]
+        others = list(set(pieces).difference(words))
         for some, encode in ((words, self._encode_words), (others, self._encode)):
             for start in range(0, len(some), 200):
                 part = some[start:start + 200]
-                for piece, ids in zip(part, encode(part)):
-                    new[piece] += ids
-        for ids, word, marks in marked:
-            ids += word + marks
-        new.clear()
+                ids.update(zip(part, encode(part)))
+        return [ids[piece] for piece in pieces]
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces. Only new ones are encoded; of all pieces, those met last are remembered."""
+        places = pc.index_in(pieces, value_set=self.known)
+        is_new = places.is_null()
+        new = self._encode_pieces(pieces.filter(is_new).to_numpy(zero_copy_only=False).tolist())
+        ids = pc.replace_with_mask(self.known_ids.take(places), is_new, pa.array(new, pa.large_binary()))
+        unmet = np.ones(len(self.known), bool)
+        unmet[places.drop_null().to_numpy()] = False
+        self.known = pa.concat_arrays([pieces, self.known.filter(pa.array(unmet))])[:REMEMBERED_WORDS]
+        self.known_ids = pa.concat_arrays([ids, self.known_ids.filter(pa.array(unmet))])[:REMEMBERED_WORDS]
+        return ids
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers in the machine's byte order."""
-        self.pieces.forget()
-        ids = self.pieces.__getitem__
-        found = [list(map(ids, pieces_of(t))) if self.by_piece and not any(c in t for c in self.control) else None for t in texts]
-        self._fill()
-        return [self._encode([text])[0] if parts is None else b"".join(parts) for text, parts in zip(texts, found)]
+        whole = [not self.by_piece or any(c in text for c in self.control) for text in texts]
+        pieces = pieces_of(pa.array(["" if alone else text for text, alone in zip(texts, whole)], pa.large_string()))
+        words = pieces.values.dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
+        return [self._encode([text])[0] if alone else found for text, alone, found in zip(texts, whole, joined)]
 
 
 def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, files: int | None = None,
@@ -145,7 +127,8 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start, end = kept_in_worker(Encoder, tokenizer_json), 0, np.int32(end_id).tobytes()
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            rows = max(1, batch.num_rows * _TEXT_AT_ONCE // max(1, batch.nbytes))
+            for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
                 ids = [x + end for x in encoder.encode_all(part.column("text").to_pylist())]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])

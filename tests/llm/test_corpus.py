@@ -213,6 +213,17 @@ def test_known_words_are_not_encoded_again_with_marks_behind_them():
     assert seen and not any("winterstone" in t for t in seen)
 
 
+def test_known_words_are_not_encoded_again_beside_line_breaks_and_marks():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    encoder.encode_all(["winterstone and winterstone"])
+    encode, seen = encoder._encode, []
+    encoder._encode = lambda texts: seen.extend(texts) or encode(texts)
+    text = "one\nwinterstone\n\nwinterstone's winterstone.more\n    winterstone\n"
+    assert np.frombuffer(encoder.encode_all([text])[0], np.int32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert seen and not any("winterstone" in t for t in seen)
+
+
 def test_no_tokenizer_stays_in_memory_during_other_work():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
